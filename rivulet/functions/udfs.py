@@ -11,10 +11,13 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import udtf
 
+from rivulet.session import ship_package
 
-@F.pandas_udf("int")
+
+@F.pandas_udf(T.IntegerType())
 def string_length(s: pd.Series) -> pd.Series:
     """Number of characters (code points) of each string; null stays null."""
     return s.str.len().astype("Int32")
@@ -32,7 +35,7 @@ def java_split(value: str | None, sep: str) -> list[str]:
     return parts
 
 
-@udtf(returnType="word: string", useArrow=True)
+@udtf(returnType=T.StructType([T.StructField("word", T.StringType())]), useArrow=True)
 class SplitParts:
     """Table function: one row per underscore-separated part of its argument."""
 
@@ -41,7 +44,7 @@ class SplitParts:
             yield (part,)
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def weighted_mean(values: pd.Series, weights: pd.Series) -> float:
     """Mean of ``values`` each counted ``weights`` times (accumulate + finish of an average).
 
@@ -57,6 +60,7 @@ def weighted_mean(values: pd.Series, weights: pd.Series) -> float:
 
 def register_functions(spark: SparkSession) -> None:
     """Register the user functions for SQL under their public names."""
+    ship_package(spark)
     spark.udf.register("id_length", string_length)
     spark.udf.register("weighted_mean", weighted_mean)
     spark.udtf.register("split_parts", SplitParts)
@@ -71,6 +75,8 @@ def flat_map_with_setup(df: DataFrame, fn: Callable[[pd.DataFrame, object], pd.D
     call; ``teardown(resource)`` runs once when the task's input ends, also
     on failure.
     """
+    ship_package(df.sparkSession)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         resource = setup()
         try:

@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.operators.scan import Scan
+from rivulet.session import ship_package
 
 ALERT_SCHEMA = "id string, alert_ts long"
 
@@ -135,6 +136,7 @@ def rising_alerts(readings: DataFrame, policy: str = "single", delay: int = 5000
                   key: str = "id", time_col: str = "ts", value: str = "vc", seq: str = "seq",
                   segments: int | None = None) -> DataFrame:
     """Alerts (key, alert_ts) of the rising-level detector; see the module doc."""
+    ship_package(readings.sparkSession)
     rows = (readings.where(F.col(value).isNotNull())
                     .select(F.col(key).alias("id"), F.col(time_col).alias("ts"),
                             F.col(value).alias("vc"), F.col(seq).alias("seq")))
@@ -149,7 +151,7 @@ def rising_alerts(readings: DataFrame, policy: str = "single", delay: int = 5000
         step2 = (Scan(step1, ["id"], order, segments)
                  .sum("_after_fall", (~F.col("_rise")).cast("long"), inclusive=False)
                  .sum("_gaps", F.col("_gap").cast("long")).build())
-        chunk = F.col("_after_fall") + F.col("_gaps")
+        chunk = F.coalesce(F.col("_after_fall"), F.lit(0)) + F.col("_gaps")
     elif policy == "each":
         step2 = (Scan(step1, ["id"], order, segments)
                  .prev("_pr", F.struct(F.col("_rise").alias("v"))).build())

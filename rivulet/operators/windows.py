@@ -53,8 +53,8 @@ def timestamp_windowed_agg(df: DataFrame, keys: Sequence[str], time_col: str, si
               .withColumn("window_end", F.col("_w.end")).drop("_w"))
 
 
-def gap_sessions(df: DataFrame, keys: Sequence[str], time_col: str, tie: str, gap: int,
-                 session: str = "session_no", segments: int | None = None) -> DataFrame:
+def gap_sessions(df: DataFrame, keys: Sequence[str], time_col: str, tie: str | Sequence[str],
+                 gap: int, session: str = "session_no", segments: int | None = None) -> DataFrame:
     """Number each key's rows into gap sessions of an integer time.
 
     Rows are taken in (time, tie) order; a row starts a new session when it
@@ -62,11 +62,12 @@ def gap_sessions(df: DataFrame, keys: Sequence[str], time_col: str, tie: str, ga
     The session number is the running count of starts, so sessions that
     span segment boundaries are still numbered correctly.
     """
-    prev = (Scan(df, list(keys), [time_col, tie], segments)
+    order = [time_col, *([tie] if isinstance(tie, str) else tie)]
+    prev = (Scan(df, list(keys), order, segments)
             .prev("_pt", F.struct(F.col(time_col).alias("v"))).build())
     starts = prev.withColumn(
         "_start", (F.col("_pt").isNull() | ((F.col(time_col) - F.col("_pt.v")) > gap)).cast("long"))
-    numbered = Scan(starts.drop("_pt"), list(keys), [time_col, tie], segments).sum(session, F.col("_start")).build()
+    numbered = Scan(starts.drop("_pt"), list(keys), order, segments).sum(session, F.col("_start")).build()
     return numbered.drop("_start")
 
 

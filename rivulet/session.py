@@ -51,3 +51,31 @@ def fresh_path(spark: SparkSession, name: str) -> str:
 def int_conf(spark: SparkSession, key: str, default: int) -> int:
     value = spark.conf.get(key, None)
     return int(value) if value not in (None, "") else default
+
+
+_SHIPPED_KEY = "spark.rivulet.shippedPyFile"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``rivulet`` importable by Python workers of this session.
+
+    Operators that run Python on executors (pandas functions, user functions,
+    partition writers) call this first.  It zips the installed package once
+    per session and adds it with ``addPyFile``, which is what ``--py-files``
+    does at submit time; when the package is already importable from a zip
+    or the session has it, nothing happens.
+    """
+    import os
+    import shutil
+    import tempfile
+
+    if spark.conf.get(_SHIPPED_KEY, None):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    if not os.path.isdir(package_dir):
+        return
+    target = tempfile.mkdtemp(prefix="rivulet-pyfile-")
+    archive = shutil.make_archive(os.path.join(target, "rivulet"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="rivulet")
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_KEY, archive)
