@@ -22,7 +22,7 @@ def split_tokens(col: Column | str, sep: str = " ") -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     esc = re.escape(sep)
-    stripped = F.regexp_replace(c, f"(?:{esc})+$", "")
+    stripped = F.regexp_replace(c, f"(?:{esc})+\\z", "")
     return (F.when(c.isNull(), F.lit(None))
              .when((F.length(c) > 0) & (F.length(stripped) == 0), F.array().cast("array<string>"))
              .otherwise(F.split(stripped, esc, -1)))
