@@ -65,9 +65,13 @@ def scalar_function_id_length(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def split_ids_udtf(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per underscore-separated id part, by a table function registered for SQL."""
+    """One row per underscore-separated id part, by a table function registered for SQL.
+
+    Written as ``JOIN LATERAL ... ON TRUE`` so that Catalyst decorrelates it:
+    the function runs once per distinct id and the parts are joined back.
+    """
     register_functions(spark)
-    return spark.sql("SELECT r.seq, r.id, p.word FROM {r} AS r, LATERAL split_parts(r.id) AS p",
+    return spark.sql("SELECT r.seq, r.id, p.word FROM {r} AS r JOIN LATERAL split_parts(r.id) AS p ON TRUE",
                      r=read_table(spark, base_dir, "water_readings"))
 
 
