@@ -126,12 +126,17 @@ def _chunk_runner(policy: str, delay: int):
                 out_id.extend([id_] * len(fired))
                 out_ts.extend(fired)
             if len(out_id) >= 10_000:
-                yield pd.DataFrame({"id": out_id, "alert_ts": out_ts})
+                yield _alerts_frame(out_id, out_ts)
                 out_id, out_ts = [], []
         close()
-        yield pd.DataFrame({"id": out_id, "alert_ts": pd.Series(out_ts, dtype="int64")})
+        if out_id:
+            yield _alerts_frame(out_id, out_ts)
     return run
 
+
+def _alerts_frame(ids: list, times: list) -> pd.DataFrame:
+    return pd.DataFrame({"id": pd.Series(ids, dtype="object"), "alert_ts": pd.Series(times, dtype="int64")})
+
 def rising_alerts(readings: DataFrame, policy: str = "single", delay: int = 5000,
                   key: str = "id", time_col: str = "ts", value: str = "vc", seq: str = "seq",
                   segments: int | None = None) -> DataFrame:
