@@ -1,0 +1,148 @@
+"""Stateful streams whose state survives a stop and restart.
+
+State is kept in tables written per micro-batch below the job's output
+folder (``<out>/<state>/batch_id=<n>``) and each batch reads only state
+written by earlier batches.  A batch replayed after a restart therefore
+recomputes and overwrites exactly its own rows, and the stream checkpoint
+decides which input a batch holds.  Each batch runs the same JVM-side batch
+operators as the batch jobs, so stream and batch results agree by
+construction; the state is read and written as ordinary partitioned tables,
+so it scales with the cluster rather than with a Python state client.
+
+Arrival positions (``seq``) must grow from batch to batch, as offsets do.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rivulet.operators.joins import reconcile
+from rivulet.operators.running import first_per_value
+from rivulet.operators.scan import Scan
+
+
+def _earlier(spark: SparkSession, folder: str, batch_id: int, schema: str) -> DataFrame:
+    """Rows of a per-batch state table written before ``batch_id`` (empty at the start)."""
+    try:
+        return spark.read.parquet(folder).where(F.col("batch_id") < batch_id).drop("batch_id")
+    except AnalysisException:
+        # The first batch finds no state table yet.
+        return spark.createDataFrame([], schema)
+
+
+def _latest_snapshot(spark: SparkSession, folder: str, batch_id: int, schema: str) -> DataFrame:
+    """The newest snapshot written before ``batch_id`` (empty at the start)."""
+    try:
+        written = spark.read.parquet(folder).where(F.col("batch_id") < batch_id)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    last = written.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return spark.createDataFrame([], schema)
+    return written.where(F.col("batch_id") == last).drop("batch_id")
+
+
+WAITING_SCHEMA = "side string, seq long, tx_id string, order_id long, pay_channel string, event_time long"
+
+
+def reconcile_batches(out_dir: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch body for consume-once payment/receipt matching.
+
+    Input rows carry ``side`` ('order' or 'receipt'), seq, tx_id, order_id,
+    pay_channel and event_time.  Rows still waiting after a batch form the
+    state snapshot; the next batch prepends them (their seq is smaller) and
+    runs the batch reconciliation.  Matches go to ``<out>/result``.
+    """
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        state_dir = f"{out_dir}/waiting"
+        waiting = _latest_snapshot(spark, state_dir, batch_id, WAITING_SCHEMA)
+        rows = batch.select("side", "seq", "tx_id", "order_id", "pay_channel", "event_time").unionByName(waiting)
+        payments = rows.where(F.col("side") == "order").select("seq", "tx_id", "order_id", "event_time")
+        receipts = rows.where(F.col("side") == "receipt").select("seq", "tx_id", "pay_channel", "event_time")
+        done = reconcile(payments, receipts, "tx_id", "seq").persist()
+        is_order = F.col("side") == "order"
+
+        def order_side(name):
+            return F.when(is_order, F.col(name)).otherwise(F.col(f"partner.{name}"))
+
+        def receipt_side(name):
+            return F.when(is_order, F.col(f"partner.{name}")).otherwise(F.col(name))
+
+        (done.where(F.col("status") == "closed")
+             .select("tx_id", order_side("order_id").alias("order_id"), order_side("seq").alias("order_seq"),
+                     order_side("event_time").alias("order_time"), receipt_side("seq").alias("receipt_seq"),
+                     receipt_side("pay_channel").alias("pay_channel"),
+                     receipt_side("event_time").alias("receipt_time"))
+             .write.mode("overwrite").parquet(f"{out_dir}/result/batch_id={batch_id}"))
+        (done.where(F.col("status") == "waiting")
+             .select("side", "seq", "tx_id", "order_id", "pay_channel", "event_time")
+             .write.mode("overwrite").parquet(f"{state_dir}/batch_id={batch_id}"))
+        done.unpersist()
+    return run
+
+
+def reconcile_stream_input(payments: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Tag and merge payment and receipt streams; empty and null transaction ids are dropped."""
+    valid = F.col("tx_id").isNotNull() & (F.col("tx_id") != "")
+    return (payments.where(valid).select(F.lit("order").alias("side"), "seq", "tx_id", "order_id",
+                                         F.lit(None).cast("string").alias("pay_channel"), "event_time")
+            .unionByName(receipts.where(valid).select(F.lit("receipt").alias("side"), "seq", "tx_id",
+                                                      F.lit(None).cast("long").alias("order_id"),
+                                                      "pay_channel", "event_time")))
+
+
+FIRST_LEVEL_SCHEMA = "id string, vc int, seq long, ts long"
+
+
+def first_levels_batches(out_dir: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch body: first reading of every (id, level) never seen before.
+
+    The batch's own first row per (id, level) comes from a grouped minimum;
+    levels seen by earlier batches are removed with an anti-join against the
+    seen table, which is also the result (``<out>/seen``).
+    """
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        seen_dir = f"{out_dir}/seen"
+        seen = _earlier(spark, seen_dir, batch_id, FIRST_LEVEL_SCHEMA).select("id", "vc")
+        firsts = first_per_value(batch.where(F.col("vc").isNotNull()), ["id"], "vc", "seq", ["ts"])
+        (firsts.join(seen, ["id", "vc"], "left_anti").select("id", "vc", "seq", "ts")
+               .write.mode("overwrite").parquet(f"{seen_dir}/batch_id={batch_id}"))
+    return run
+
+
+def running_visitors_batches(out_dir: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch body for the running distinct-visitor count over page-view rows.
+
+    The visitor set is a table of first visits written per micro-batch
+    (``<out>/visitors``); a batch counts the visitors of earlier batches,
+    flags its own first visits of new visitors, and adds their running count.
+    Rows go to ``<out>/result``.
+    """
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        views = batch.where(F.col("behavior") == "pv").select("seq", "user_id").persist()
+        visitors_dir = f"{out_dir}/visitors"
+        known = _earlier(spark, visitors_dir, batch_id, "user_id long, seq long").select("user_id")
+        known_count = known.count()
+        firsts = (views.join(known, "user_id", "left_anti")
+                       .groupBy("user_id").agg(F.min("seq").alias("seq")))
+        firsts.write.mode("overwrite").parquet(f"{visitors_dir}/batch_id={batch_id}")
+        flagged = views.join(firsts.withColumn("_new", F.lit(1)), ["user_id", "seq"], "left")
+        counted = Scan(flagged, [], ["seq"]).sum("_uv", F.coalesce(F.col("_new"), F.lit(0))).build()
+        (counted.select("seq", "user_id", (F.lit(known_count) + F.col("_uv")).cast("long").alias("uv_count"))
+                .write.mode("overwrite").parquet(f"{out_dir}/result/batch_id={batch_id}"))
+        views.unpersist()
+    return run
+
+
+def start_batches(frame: DataFrame, body: Callable[[DataFrame, int], None], checkpoint: str,
+                  trigger: dict | None = None):
+    """Start a stream whose micro-batches run ``body``; ``availableNow`` unless a trigger is given."""
+    return (frame.writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(body).trigger(**(trigger or {"availableNow": True})).start())
