@@ -37,17 +37,36 @@ ROWS_PER_SEGMENT_KEY = "spark.rivulet.scan.rowsPerSegment"
 MAX_SEGMENTS_KEY = "spark.rivulet.scan.maxSegments"
 
 
+_STATS: dict[tuple[int, str], tuple[int, int, int]] = {}
+
+
+def column_stats(df: DataFrame, lead_col: str) -> tuple[int, int, int]:
+    """(rows, low, high) of ``lead_col``: one aggregate over one column.
+
+    Remembered per (plan, column), so several scans over the same input (or
+    inputs that differ only in added columns) read the column once.
+    """
+    key = (df.select(lead_col).semanticHash(), lead_col)
+    if key not in _STATS:
+        row = df.agg(F.count(F.lit(1)).alias("n"), F.min(lead_col).alias("lo"),
+                     F.max(lead_col).alias("hi")).first()
+        if row is None or row["n"] == 0 or row["lo"] is None:
+            _STATS[key] = (0, 0, 0)
+        else:
+            _STATS[key] = (int(row["n"]), int(row["lo"]), int(row["hi"]))
+    return _STATS[key]
+
+
 def choose_segments(df: DataFrame, lead_col: str) -> tuple[int, int, int]:
-    """(segments, low, high) for ``lead_col``; one aggregate over one column."""
+    """(segments, low, high) for ``lead_col`` from the row count and the settings."""
     spark = df.sparkSession
     per_segment = max(1, int_conf(spark, ROWS_PER_SEGMENT_KEY, 2_000_000))
     cap = max(1, int_conf(spark, MAX_SEGMENTS_KEY, 8192))
-    row = df.agg(F.min(lead_col).alias("lo"), F.max(lead_col).alias("hi"),
-                 F.count(F.lit(1)).alias("n")).first()
-    if row is None or row["n"] == 0 or row["lo"] is None:
+    n, lo, hi = column_stats(df, lead_col)
+    if n == 0:
         return 1, 0, 0
-    wanted = -(-row["n"] // per_segment)
-    return max(1, min(cap, wanted)), int(row["lo"]), int(row["hi"])
+    wanted = -(-n // per_segment)
+    return max(1, min(cap, wanted)), lo, hi
 
 
 def with_segments(df: DataFrame, lead_col: str, segments: int | None = None
@@ -60,7 +79,8 @@ def with_segments(df: DataFrame, lead_col: str, segments: int | None = None
     if segments <= 1:
         return df.withColumn(SEG, F.lit(0)), 1
     width = (hi - lo) // segments + 1
-    seg = F.floor((F.col(lead_col) - F.lit(lo)) / F.lit(width)).cast("int")
+    # Integer division: exact for 64-bit values, and monotone in lead_col.
+    seg = F.expr(f"CAST((`{lead_col}` - {lo}L) div {width}L AS INT)")
     return df.withColumn(SEG, seg), segments
 
 
