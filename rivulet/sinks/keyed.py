@@ -16,6 +16,7 @@ import os
 import uuid
 from collections.abc import Callable, Iterable
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,13 +29,22 @@ def latest_per_key(df: DataFrame, key: str, order: str, value: str) -> DataFrame
 
 
 class FileKeyedClient:
-    """Writes (key, value) pairs as JSON lines into one file per task under ``folder``."""
+    """Writes (key, value) pairs as JSON lines into one file per partition under ``folder``.
+
+    The file is named after the partition and appears only when the task
+    closes the client (written under a temporary name, then renamed), so a
+    retried task replaces the output of a failed attempt instead of adding
+    to it.  ``folder`` must be shared by all executors.
+    """
 
     def __init__(self, folder: str, batch_size: int = 1000):
         os.makedirs(folder, exist_ok=True)
-        self.path = os.path.join(folder, f"part-{uuid.uuid4().hex}.jsonl")
+        ctx = TaskContext.get()
+        part = ctx.partitionId() if ctx else 0
+        self.path = os.path.join(folder, f"part-{part:05d}.jsonl")
+        self.tmp = os.path.join(folder, f".part-{part:05d}-{uuid.uuid4().hex}.tmp")
         self.batch_size = batch_size
-        self.handle = open(self.path, "w", encoding="utf-8")
+        self.handle = open(self.tmp, "w", encoding="utf-8")
 
     def put_many(self, items: Iterable[tuple[str, str]]) -> None:
         for k, v in items:
@@ -43,6 +53,7 @@ class FileKeyedClient:
 
     def close(self) -> None:
         self.handle.close()
+        os.replace(self.tmp, self.path)
 
 
 def write_keyed(df: DataFrame, key: str, value: str, client_factory: Callable[[], object],
@@ -69,5 +80,5 @@ def write_keyed(df: DataFrame, key: str, value: str, client_factory: Callable[[]
 
 def read_file_keyed(spark, folder: str, key: str = "id", value: str = "value") -> DataFrame:
     """Content of a ``FileKeyedClient`` folder; the latest line per key wins."""
-    raw = spark.read.schema("key string, value string").json(folder)
+    raw = spark.read.schema("key string, value string").json(f"{folder}/part-*.jsonl")
     return raw.select(F.col("key").alias(key), F.col("value").alias(value))
