@@ -41,3 +41,13 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def write_routes(df: DataFrame, route_col: str, path: str) -> dict[str, str]:
+    """Write every route to its own output folder in one pass (``<path>/<route_col>=<name>``).
+
+    A single ``partitionBy`` write scans the input once however many routes
+    there are; each folder is a separate output that can be read on its own.
+    """
+    df.write.mode("overwrite").partitionBy(route_col).parquet(path)
+    return {"_all": path}

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from rivulet.functions.text import java_string
 from rivulet.operators import alerts, lateness, patterns, running, windows
 from rivulet.operators.joins import label_by_latest_control
-from rivulet.operators.routing import add_route, partition_by_key, rebalance
+from rivulet.operators.routing import add_route, partition_by_key, rebalance, write_routes
 from rivulet.operators.timers import timer_notices
 from rivulet.operators.topk import top_n_labelled
+from rivulet.session import fresh_path
 from rivulet.sources.tables import read_table
 
 SECOND = 1000
@@ -264,9 +265,14 @@ def rising_level_alerts_each(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def level_routes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Readings tagged 'main' (level at most 5) or 'warning'."""
+    """Readings routed to 'main' (level at most 5) or 'warning', each route written as its own output.
+
+    Returns both outputs read back, each row with its route.
+    """
     r = leveled(spark, base_dir).select("seq", "id", "ts", "vc")
-    return add_route(r, [("main", F.col("vc") <= 5)], "warning")
+    path = fresh_path(spark, "routes")
+    write_routes(add_route(r, [("main", F.col("vc") <= 5)], "warning"), "route", path)
+    return spark.read.parquet(path).select("seq", "id", "ts", "vc", "route")
 
 
 def control_labelled_readings(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.udfs import register_functions
 from rivulet.schemas import SENSOR_RECORD_DDL
+from rivulet.sources.files import csv_scan
 from rivulet.sources.tables import read_table
 
 READINGS_VIEW = "readings"
@@ -102,10 +103,5 @@ def count_by_id_from_csv(spark: SparkSession, path: str, view: str = "sensor_fil
 
     Whitespace is kept as written, so ids with spaces stay distinct.
     """
-    (spark.read.schema(SENSOR_RECORD_DDL)
-        .option("header", "false")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
-        .createOrReplaceTempView(view))
+    csv_scan(spark, path, SENSOR_RECORD_DDL).createOrReplaceTempView(view)
     return spark.sql(f"SELECT id, count(id) AS id_count FROM {view} GROUP BY id")

@@ -115,3 +115,25 @@ def test_control_labels(spark):
         control_messages=[(2, "1", at(0)), (4, " 1", at(1)), (6, "2", at(2))])
     got = [r.config for r in sensors.control_labelled_readings(spark, base).orderBy("seq").collect()]
     assert got == ["config_other", "config_1", "config_other", "config_2"]
+
+
+def test_keyed_fold_matches_running_max(spark):
+    from rivulet.operators.fold import keyed_fold
+
+    base = write_tables(spark, water_readings=readings([(1, 10), (2, 30), (3, 30), (4, 20)]))
+    r = sensors.readings(spark, base).select("seq", "id", "ts", "vc")
+
+    def keep_first_and_max(acc, row):
+        if acc is None:
+            return {"seq": row["seq"], "id": row["id"], "ts": row["ts"], "vc": row["vc"]}
+        return {"seq": row["seq"], "id": acc["id"], "ts": acc["ts"], "vc": max(acc["vc"], row["vc"])}
+
+    folded = keyed_fold(r, ["id"], ["seq"], keep_first_and_max, "seq long, id string, ts long, vc int")
+    assert sorted(tuple(x) for x in folded.collect()) == \
+        sorted(tuple(x) for x in sensors.running_max_level(spark, base).collect())
+
+
+def test_routes_are_separate_outputs(spark):
+    base = write_tables(spark, water_readings=readings([(1, 3), (2, 30)]))
+    got = {r.seq: r.route for r in sensors.level_routes(spark, base).collect()}
+    assert got == {1: "main", 2: "warning"}

@@ -92,3 +92,33 @@ def test_json_messages_count_equals_batch(spark):
     got = rows(jobs.latest_per_key(spark, out, ["id"], "id_count"))
     want = rows(read_table(spark, BASE, "water_readings").groupBy("id").agg(F.count("id")))
     assert got == want
+
+
+def test_sql_over_unregistered_stream_is_insert_only(spark):
+    from rivulet.plans.sql_jobs import sensor_1_rows
+
+    out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
+
+    def run(folders):
+        r = spark.readStream.schema(WATER_READINGS).parquet(folders["water_readings"])
+        jobs.run_to_end(jobs.start(sensor_1_rows(r), out, ckpt, "append"))
+
+    feed_in_two_steps(spark, ["water_readings"], run)
+    got = rows(jobs.appended(spark, out, ["seq", "id", "ts", "vc"]))
+    assert got == rows(read_table(spark, BASE, "water_readings").where("id = 'sensor_1'").select("seq", "id", "ts", "vc"))
+
+
+def test_processing_time_windows_on_a_stream_equal_batch(spark):
+    from rivulet.operators.windows import timestamp_windowed_agg
+
+    out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
+
+    def run(folders):
+        r = spark.readStream.schema(WATER_READINGS).parquet(folders["water_readings"])
+        agg = timestamp_windowed_agg(r.where("vc is not null"), ["id"], "arrived_at", "5 seconds",
+                                     [F.sum(F.col("vc").cast("long")).alias("vc_sum")])
+        jobs.run_to_end(jobs.start(agg, out, ckpt, "update"))
+
+    feed_in_two_steps(spark, ["water_readings"], run)
+    got = rows(jobs.latest_per_key(spark, out, ["id", "window_start", "window_end"], "vc_sum"))
+    assert got == rows(sensors.arrival_window_level_sums(spark, BASE))
