@@ -61,6 +61,20 @@ def behavior_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "marketing_events").groupBy("behavior").count()
 
 
+def marketing_counts_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Marketing events per (channel, behaviour) and per behaviour over all channels, in one scan.
+
+    ``GROUPING SETS`` expands each row once per level before one shared
+    aggregation; ``all_channels`` marks the per-behaviour rows (where channel
+    is null by construction, unlike a null channel group of the detailed level).
+    """
+    events = read_table(spark, base_dir, "marketing_events")
+    return spark.sql("""
+        SELECT channel, behavior, grouping(channel) = 1 AS all_channels, count(*) AS count
+        FROM {m}
+        GROUP BY GROUPING SETS ((channel, behavior), (behavior))""", m=events)
+
+
 def ad_clicks_by_province(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ad clicks per (province, ad) as stored; repeated clicks count again."""
     return read_table(spark, base_dir, "ad_clicks").groupBy("province", "ad_id").count()
