@@ -122,3 +122,27 @@ def test_processing_time_windows_on_a_stream_equal_batch(spark):
     feed_in_two_steps(spark, ["water_readings"], run)
     got = rows(jobs.latest_per_key(spark, out, ["id", "window_start", "window_end"], "vc_sum"))
     assert got == rows(sensors.arrival_window_level_sums(spark, BASE))
+
+
+@pytest.mark.parametrize("policy,job", [("single", sensors.rising_level_alerts),
+                                        ("each", sensors.rising_level_alerts_each)])
+def test_rising_alerts_stream_equals_batch(spark, policy, job):
+    import datetime as dt
+
+    from rivulet.streaming.alerts import rising_alerts_stream
+
+    out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
+    seen = {}
+
+    def run(folders):
+        seen.update(folders)
+        r = spark.readStream.schema(WATER_READINGS).parquet(folders["water_readings"])
+        jobs.run_to_end(jobs.start(rising_alerts_stream(r, policy), out, ckpt, "append"))
+
+    feed_in_two_steps(spark, ["water_readings"], run)
+    # A row far in the future of a key of its own ends the input (made up for the test).
+    spark.createDataFrame([(2**62, "end", 4102444800000, 0, dt.datetime(2100, 1, 1))], WATER_READINGS) \
+        .write.mode("append").parquet(seen["water_readings"])
+    run(seen)
+    got = rows(spark.read.parquet(out).where("id != 'end'").select("id", "alert_ts"))
+    assert got == rows(job(spark, BASE))
