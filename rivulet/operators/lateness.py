@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from rivulet.operators.scan import Scan
 from rivulet.operators.windows import assign_windows
+from rivulet.session import cut_lineage
 
 
 def with_watermark(df: DataFrame, time_col: str, seq_col: str, delay_ms: int,
@@ -46,7 +47,9 @@ def window_firings(df: DataFrame, keys: list[str], time_col: str, seq_col: str,
     count; every accepted-late row then fires it again, in arrival order,
     with the count of all rows accepted so far.
     """
-    rows = with_watermark(df, time_col, seq_col, delay_ms, "wm", segments)
+    # The watermark scan feeds three branches below; compute it once.
+    rows = cut_lineage(with_watermark(df.select(*keys, time_col, seq_col), time_col, seq_col,
+                                      delay_ms, "wm", segments))
     w = assign_windows(rows, time_col, size, slide)
     edge = F.col("window_end") - 1
     on_time = F.col("wm").isNull() | (F.col("wm") < edge)

@@ -11,34 +11,30 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.operators.scan import Scan
 
 
-def _cols(names: Sequence[str]) -> list[str]:
-    return list(names)
-
-
 def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                   out: str = "count", segments: int | None = None) -> DataFrame:
     """Rows so far per key, the current one included (1, 2, 3 ...)."""
-    return Scan(df, _cols(keys), _cols(order), segments).count(out).build()
+    return Scan(df, list(keys), list(order), segments).count(out).build()
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
                 out: str, segments: int | None = None) -> DataFrame:
     """Sum of ``value`` so far per key, as bigint (nulls skipped)."""
     expr = F.col(value).cast("long")
-    return Scan(df, _cols(keys), _cols(order), segments).sum(out, expr).build()
+    return Scan(df, list(keys), list(order), segments).sum(out, expr).build()
 
 
 def running_avg(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
                 out: str, segments: int | None = None) -> DataFrame:
     """Mean of ``value`` so far per key, as double."""
     present = F.col(value).isNotNull().cast("long")
-    built = (Scan(df, _cols(keys), _cols(order), segments)
+    built = (Scan(df, list(keys), list(order), segments)
              .sum("_rs", F.col(value).cast("long")).sum("_rn", present).build())
     return built.withColumn(out, F.col("_rs").cast("double") / F.col("_rn")).drop("_rs", "_rn")
 
@@ -52,7 +48,7 @@ def running_max_keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[s
     updates only the aggregated field of the first record it saw.  A fold that
     keeps the first record and the largest value gives the same result.
     """
-    scan = Scan(df, _cols(keys), _cols(order), segments).max("_rmax", F.col(value))
+    scan = Scan(df, list(keys), list(order), segments).max("_rmax", F.col(value))
     for c in keep:
         scan.first(f"_first_{c}", F.col(c))
     built = scan.build().withColumn(value, F.col("_rmax"))
@@ -75,7 +71,7 @@ def running_max_row(df: DataFrame, keys: Sequence[str], order_col: str, value: s
     tiebreak = -F.col(order_col) if ties == "first" else F.col(order_col)
     best = F.struct(F.col(value).alias("k1"), tiebreak.alias("k2"),
                     *[F.col(c).alias(c) for c in carry])
-    built = (Scan(df, _cols(keys), [order_col], segments)
+    built = (Scan(df, list(keys), [order_col], segments)
              .max("_best", F.when(F.col(value).isNotNull(), best)).build())
     for c in carry:
         built = built.withColumn(prefix + c, F.col("_best")[c])
@@ -85,14 +81,14 @@ def running_max_row(df: DataFrame, keys: Sequence[str], order_col: str, value: s
 def running_top3(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
                  out: str = "top3", segments: int | None = None) -> DataFrame:
     """The three largest ``value`` so far per key, descending, duplicates kept."""
-    return Scan(df, _cols(keys), _cols(order), segments).top3(out, F.col(value)).build()
+    return Scan(df, list(keys), list(order), segments).top3(out, F.col(value)).build()
 
 
 def previous_value(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
                    out: str = "previous", default: Column | None = None,
                    segments: int | None = None) -> DataFrame:
     """``value`` of the key's previous row (``default`` for its first row)."""
-    built = (Scan(df, _cols(keys), _cols(order), segments)
+    built = (Scan(df, list(keys), list(order), segments)
              .prev("_prev", F.struct(F.col(value).alias("v"))).build())
     prev = F.col("_prev")["v"]
     if default is not None:
@@ -135,7 +131,7 @@ def retract_changelog(df: DataFrame, keys: Sequence[str], order_col: str, value:
     it unchanged emits nothing.  Columns: keys, ``order_col``, step, is_add,
     ``out``.
     """
-    built = (Scan(df, _cols(keys), [order_col], segments)
+    built = (Scan(df, list(keys), [order_col], segments)
              .sum("_new", F.col(value).cast("long"))
              .sum("_old", F.col(value).cast("long"), inclusive=False)
              .count("_n").build())
@@ -163,8 +159,3 @@ def first_seen_running_distinct(df: DataFrame, order_col: str, item: str,
                  .withColumn("_new", (F.col(order_col) == F.col("_first")).cast("long")))
     built = Scan(flagged, [], [order_col], segments).sum(out, F.col("_new")).build()
     return built.drop("_first", "_new")
-
-
-def window_rank(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
-    """Row number within keys; only for already-small groups."""
-    return F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

@@ -30,7 +30,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.session import int_conf
+from rivulet.session import cut_lineage, int_conf
 
 SEG = "_seg"
 ROWS_PER_SEGMENT_KEY = "spark.rivulet.scan.rowsPerSegment"
@@ -153,7 +153,13 @@ class Scan:
 
     # -- evaluation -------------------------------------------------------
     def build(self) -> DataFrame:
-        df, n = with_segments(self.df, self.order[0], self.segments)
+        source = self.df
+        if _computed(source):
+            # The input is read up to three times (statistics, per-segment
+            # summary, main pass); save a computed input once instead of
+            # recomputing its whole lineage each time.
+            source = cut_lineage(source)
+        df, n = with_segments(source, self.order[0], self.segments)
         local = Window.partitionBy(*self.keys, SEG).orderBy(*self.order)
         if n > 1:
             df = self._join_carries(df)
@@ -272,6 +278,15 @@ class Scan:
         raise ValueError(s.kind)
 
 
+_COMPUTED = ("Window", "Aggregate", "Join", "MapInPandas", "Expand", "Generate", "Union")
+
+
+def _computed(df: DataFrame) -> bool:
+    """True when the optimized plan does more than scan, filter and project."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return any(node in plan for node in _COMPUTED)
+
+
 def _top3_of(arr: Column) -> Column:
     """The three largest elements of an array, descending (nulls dropped)."""
     return F.slice(F.sort_array(F.filter(arr, lambda x: x.isNotNull()), asc=False), 1, 3)

@@ -79,3 +79,14 @@ def ship_package(spark: SparkSession) -> None:
                                   root_dir=os.path.dirname(package_dir), base_dir="rivulet")
     spark.sparkContext.addPyFile(archive)
     spark.conf.set(_SHIPPED_KEY, archive)
+
+
+def cut_lineage(df):
+    """Save ``df`` reliably below the shared checkpoint folder and continue from the saved rows.
+
+    Used where one expensive intermediate result feeds several branches of a
+    plan: it is computed once, and a lost executor re-reads the saved rows
+    instead of recomputing the whole lineage.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
