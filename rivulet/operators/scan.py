@@ -69,19 +69,25 @@ def choose_segments(df: DataFrame, lead_col: str) -> tuple[int, int, int]:
     return max(1, min(cap, wanted)), lo, hi
 
 
-def with_segments(df: DataFrame, lead_col: str, segments: int | None = None
-                  ) -> tuple[DataFrame, int]:
+def segment_plan(df: DataFrame, lead_col: str, segments: int | None = None) -> tuple[int, int, int]:
+    """(segments, low, high): the segment count (forced or from the row count) and the range."""
+    chosen, lo, hi = choose_segments(df, lead_col)
+    n = chosen if segments is None else segments
+    return max(1, n), lo, hi
+
+
+def with_segments(df: DataFrame, lead_col: str, segments: int | None = None,
+                  plan: tuple[int, int, int] | None = None) -> tuple[DataFrame, int]:
     """Add the segment number ``_seg`` (equal-width ranges of ``lead_col``)."""
-    if segments is None:
-        segments, lo, hi = choose_segments(df, lead_col)
-    elif segments > 1:
-        _, lo, hi = choose_segments(df, lead_col)
-    if segments <= 1:
+    if plan is None:
+        plan = (1, 0, 0) if segments is not None and segments <= 1 else segment_plan(df, lead_col, segments)
+    n, lo, hi = plan
+    if n <= 1:
         return df.withColumn(SEG, F.lit(0)), 1
-    width = (hi - lo) // segments + 1
+    width = (hi - lo) // n + 1
     # Integer division: exact for 64-bit values, and monotone in lead_col.
     seg = F.expr(f"CAST((`{lead_col}` - {lo}L) div {width}L AS INT)")
-    return df.withColumn(SEG, seg), segments
+    return df.withColumn(SEG, seg), n
 
 
 @dataclass
@@ -154,12 +160,16 @@ class Scan:
     # -- evaluation -------------------------------------------------------
     def build(self) -> DataFrame:
         source = self.df
-        if _computed(source):
-            # The input is read up to three times (statistics, per-segment
-            # summary, main pass); save a computed input once instead of
+        if self.segments is not None and self.segments <= 1:
+            plan = (1, 0, 0)
+        else:
+            plan = segment_plan(source, self.order[0], self.segments)
+        if plan[0] > 1 and _computed(source):
+            # Split into segments, the input is read twice more (per-segment
+            # summary and main pass); save a computed input once instead of
             # recomputing its whole lineage each time.
             source = cut_lineage(source)
-        df, n = with_segments(source, self.order[0], self.segments)
+        df, n = with_segments(source, self.order[0], plan=plan)
         local = Window.partitionBy(*self.keys, SEG).orderBy(*self.order)
         if n > 1:
             df = self._join_carries(df)
