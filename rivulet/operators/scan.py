@@ -5,7 +5,7 @@ a key into one task, and an unkeyed one puts the whole table into one task.
 When one key holds a third of all rows that task holds a third of the data.
 
 ``Scan`` cuts each key's rows into *segments*: ranges of the leading order
-column, the same ranges for every key.  It then
+column between approximate quantiles, the same ranges for every key.  It then
 
 1. aggregates every (key, segment) into one small row (partial aggregation,
    so hot keys are combined map-side before the shuffle),
@@ -69,25 +69,49 @@ def choose_segments(df: DataFrame, lead_col: str) -> tuple[int, int, int]:
     return max(1, min(cap, wanted)), lo, hi
 
 
-def segment_plan(df: DataFrame, lead_col: str, segments: int | None = None) -> tuple[int, int, int]:
-    """(segments, low, high): the segment count (forced or from the row count) and the range."""
+_SPLITS: dict[tuple[int, str, int], list[float]] = {}
+
+
+def segment_plan(df: DataFrame, lead_col: str, segments: int | None = None) -> tuple[int, list[float]]:
+    """(segments, split points) for ``lead_col``.
+
+    Split points are approximate quantiles, so each segment holds about the
+    same number of rows wherever rows are dense: a key that arrives in a
+    burst dominates the density there and is split by it.  At most
+    ``segments - 1`` numbers come back to the driver.
+    """
     chosen, lo, hi = choose_segments(df, lead_col)
-    n = chosen if segments is None else segments
-    return max(1, n), lo, hi
+    n = max(1, chosen if segments is None else segments)
+    if n <= 1 or hi <= lo:
+        return 1, []
+    key = (df.select(lead_col).semanticHash(), lead_col, n)
+    if key not in _SPLITS:
+        probs = [i / n for i in range(1, n)]
+        cuts = df.approxQuantile(lead_col, probs, 1.0 / (4 * n))
+        _SPLITS[key] = sorted(set(float(c) for c in cuts if c is not None))
+    return n, _SPLITS[key]
 
 
 def with_segments(df: DataFrame, lead_col: str, segments: int | None = None,
-                  plan: tuple[int, int, int] | None = None) -> tuple[DataFrame, int]:
-    """Add the segment number ``_seg`` (equal-width ranges of ``lead_col``)."""
+                  plan: tuple[int, list[float]] | None = None) -> tuple[DataFrame, int]:
+    """Add the segment number ``_seg``: the quantile range of ``lead_col`` holding the row.
+
+    The mapping is monotone in ``lead_col`` (a binary search over the split
+    points in Spark's ``Bucketizer``), so segments keep the row order.
+    """
     if plan is None:
-        plan = (1, 0, 0) if segments is not None and segments <= 1 else segment_plan(df, lead_col, segments)
-    n, lo, hi = plan
-    if n <= 1:
+        plan = (1, []) if segments is not None and segments <= 1 else segment_plan(df, lead_col, segments)
+    n, cuts = plan
+    if n <= 1 or not cuts:
         return df.withColumn(SEG, F.lit(0)), 1
-    width = (hi - lo) // n + 1
-    # Integer division: exact for 64-bit values, and monotone in lead_col.
-    seg = F.expr(f"CAST((`{lead_col}` - {lo}L) div {width}L AS INT)")
-    return df.withColumn(SEG, seg), n
+    from pyspark.ml.feature import Bucketizer
+
+    splits = [float("-inf"), *cuts, float("inf")]
+    keyed = df.withColumn("_seg_key", F.col(lead_col).cast("double"))
+    bucketed = Bucketizer(splits=splits, inputCol="_seg_key", outputCol="_seg_d",
+                          handleInvalid="keep").transform(keyed)
+    return (bucketed.withColumn(SEG, F.col("_seg_d").cast("int")).drop("_seg_key", "_seg_d"),
+            len(splits) - 1)
 
 
 @dataclass
@@ -161,7 +185,7 @@ class Scan:
     def build(self) -> DataFrame:
         source = self.df
         if self.segments is not None and self.segments <= 1:
-            plan = (1, 0, 0)
+            plan = (1, [])
         else:
             plan = segment_plan(source, self.order[0], self.segments)
         if plan[0] > 1 and _computed(source):

@@ -88,3 +88,19 @@ def test_processing_time_lies_within_the_job(spark):
     rows = sensors.processing_time_column(spark, base).select("pt").distinct().collect()
     end = dt.datetime.now()
     assert all(start - dt.timedelta(seconds=1) <= r.pt <= end + dt.timedelta(seconds=1) for r in rows)
+
+
+def test_segments_split_a_key_that_arrives_in_a_burst(spark):
+    from rivulet.operators.scan import SEG, with_segments
+
+    # Made-up layout: one key sends 2,000 rows in a narrow arrival range,
+    # 2,000 other rows are spread thinly over a range a million times wider.
+    hot = [(i, "hot") for i in range(2000)]
+    cold = [(10_000 + i * 1_000_000, f"k{i}") for i in range(2000)]
+    df = spark.createDataFrame(hot + cold, "seq long, k string")
+    segmented, n = with_segments(df, "seq", segments=8)
+    parts = segmented.where("k = 'hot'").select(SEG).distinct().count()
+    assert n >= 4 and parts >= 3
+    # Segments keep the arrival order.
+    rows = segmented.orderBy("seq").select(SEG).collect()
+    assert [r[0] for r in rows] == sorted(r[0] for r in rows)
