@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs whose result SQL can state exactly.
+"""Expected-result SQL for the jobs whose result SQL can state exactly.
 
 Each file in ``sql/`` is named after its job and runs on DuckDB over the
 event logs registered as views under their table names.  The test suite
@@ -12,6 +12,6 @@ from pathlib import Path
 SQL_DIR = Path(__file__).parent / "sql"
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Job name -> SQL text."""
     return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}

@@ -1,4 +1,4 @@
-"""Row-by-row reference models of the order-dependent jobs, written from their specs."""
+"""Row-by-row models of the order-dependent jobs, written from their specs."""
 
 from __future__ import annotations
 
