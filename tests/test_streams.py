@@ -146,3 +146,32 @@ def test_rising_alerts_stream_equals_batch(spark, policy, job):
     run(seen)
     got = rows(spark.read.parquet(out).where("id != 'end'").select("id", "alert_ts"))
     assert got == rows(job(spark, BASE))
+
+
+@pytest.mark.parametrize("kind", ["tumbling", "session"])
+def test_event_time_windows_on_a_stream_equal_batch(spark, kind):
+    import datetime as dt
+
+    out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
+    seen = {}
+
+    def run(folders):
+        seen.update(folders)
+        r = (spark.readStream.schema(WATER_READINGS).parquet(folders["water_readings"])
+             .withColumn("et", F.timestamp_millis("ts")).withWatermark("et", "1 hour"))
+        win = F.window("et", "5 seconds") if kind == "tumbling" else F.session_window("et", "5 seconds")
+        agg = (r.groupBy("id", win.alias("w")).agg(F.count(F.lit(1)).alias("row_count"))
+                .select("id", F.unix_millis("w.start").alias("window_start"),
+                        F.unix_millis("w.end").alias("window_end"), "row_count"))
+        jobs.run_to_end(jobs.start(agg, out, ckpt, "append"))
+
+    feed_in_two_steps(spark, ["water_readings"], run)
+    # A far-future row closes every open window (made up for the test).
+    spark.createDataFrame([(2**62, "end", 4102444800000, 0, dt.datetime(2100, 1, 1))], WATER_READINGS) \
+        .write.mode("append").parquet(seen["water_readings"])
+    run(seen)
+    run(seen)
+    got = rows(spark.read.parquet(out).where("id != 'end'").drop("batch_id"))
+    want = sensors.event_time_tumbling_counts(spark, BASE) if kind == "tumbling" \
+        else sensors.event_time_session_counts(spark, BASE)
+    assert got == rows(want)
