@@ -21,9 +21,13 @@ a whole hot key.
   set the last value) and after every gap longer than the delay (the armed
   deadline fired).  A chunk is a strictly rising run, so its length is bounded
   by the number of distinct levels.
-* ``each``: a new chunk starts after a gap longer than the delay that follows
-  a row known to be rising from the values alone (its own deadline was pending,
-  so the gap fired it and cleared the state).
+* ``each``: a new chunk starts after every gap longer than the delay: all
+  pending deadlines fire in the gap, so the state entering the next chunk is
+  either fresh (something fired, which clears the last value) or just the
+  previous row's level.  Each chunk is run for both entering states; its
+  effect on the next chunk's entering state is then constant, identity or a
+  swap, and the actual entering states follow from a running count of swaps
+  and the last constant - two scans over one summary row per chunk.
 """
 
 from __future__ import annotations
@@ -33,7 +37,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.operators.scan import Scan
-from rivulet.session import ship_package
+from rivulet.session import cut_lineage, ship_package
 
 ALERT_SCHEMA = "id string, alert_ts long"
 
@@ -134,6 +138,90 @@ def _chunk_runner(policy: str, delay: int):
     return run
 
 
+EACH_SCHEMA = "id string, chunk long, fresh_entry boolean, alert_ts long, exit_fresh boolean, exit_carry boolean"
+
+
+def _two_entry_runner(delay: int):
+    """mapInPandas body for the timer-per-rise policy: every chunk run from both entering states.
+
+    Emits the alerts of each entering state (``fresh_entry`` true / false)
+    and one summary row per chunk (``alert_ts`` null) telling, for each
+    entering state, whether the chunk ends with a firing (next chunk fresh).
+    """
+    def run(batches):
+        key, machines, out = None, None, []
+
+        def close():
+            if machines is None:
+                return
+            exits = []
+            for fresh, m in zip((True, False), machines):
+                fired = m.finish()
+                out.extend((key[0], key[1], fresh, d, None, None) for d in fired)
+                exits.append(bool(fired))
+            out.append((key[0], key[1], None, None, exits[0], exits[1]))
+
+        for pdf in batches:
+            cols = zip(pdf["id"].tolist(), pdf["chunk"].tolist(), pdf["ts"].tolist(),
+                       pdf["vc"].tolist(), pdf["prev_vc"].tolist())
+            for id_, chunk, t, v, prev in cols:
+                if (id_, chunk) != key:
+                    close()
+                    key = (id_, chunk)
+                    carried = RisingEach(delay)
+                    carried.last = None if prev is None or prev != prev else int(prev)
+                    machines = (RisingEach(delay), carried)
+                for fresh, m in zip((True, False), machines):
+                    out.extend((id_, chunk, fresh, d, None, None) for d in m.feed(int(t), int(v)))
+            if len(out) >= 10_000:
+                yield _each_frame(out)
+                out = []
+        close()
+        if out:
+            yield _each_frame(out)
+    return run
+
+
+def _each_frame(rows: list) -> pd.DataFrame:
+    cols = list(zip(*rows))
+    return pd.DataFrame({
+        "id": pd.Series(cols[0], dtype="object"),
+        "chunk": pd.Series(cols[1], dtype="int64"),
+        "fresh_entry": pd.Series(cols[2], dtype="object"),
+        "alert_ts": pd.Series(cols[3], dtype="Int64"),
+        "exit_fresh": pd.Series(cols[4], dtype="object"),
+        "exit_carry": pd.Series(cols[5], dtype="object"),
+    })
+
+
+def _entering_states(summary: DataFrame, segments: int | None) -> DataFrame:
+    """Entering state (fresh or not) of every chunk from its predecessors' effects.
+
+    A chunk maps its entering state to the next chunk's: fresh -> exit_fresh,
+    carry -> exit_carry (true = fresh).  Equal exits make the effect a
+    constant; otherwise it is the identity or a swap.  The entering state of
+    chunk k is the last constant before k, flipped once per swap after it
+    (the key's first chunk enters fresh).
+    """
+    const = F.when(F.col("exit_fresh") == F.col("exit_carry"), F.col("exit_fresh"))
+    swap = ((F.col("exit_fresh") != F.col("exit_carry")) & ~F.col("exit_fresh")).cast("long")
+    counted = (Scan(summary.withColumn("_swap", swap).withColumn("_const", const), ["id"], ["chunk"], segments)
+               .sum("_swaps_before", F.col("_swap"), inclusive=False).build()
+               .withColumn("_swaps_before", F.coalesce(F.col("_swaps_before"), F.lit(0))))
+    marked = (Scan(counted, ["id"], ["chunk"], segments)
+              .last_present("_last_const", F.when(F.col("_const").isNotNull(),
+                                                  F.struct(F.col("_const").alias("v"),
+                                                           F.col("_swaps_before").alias("s"))),
+                            inclusive=False)
+              .build())
+    # Swaps strictly between the last constant (exclusive) and this chunk.
+    base = F.coalesce(F.col("_last_const.v"), F.lit(True))
+    after = F.when(F.col("_last_const").isNull(), F.col("_swaps_before")) \
+             .otherwise(F.col("_swaps_before") - F.col("_last_const.s"))
+    fresh = F.when(after % 2 == 0, base).otherwise(~base)
+    return marked.select("id", "chunk", fresh.alias("enters_fresh"))
+
+
 def _alerts_frame(ids: list, times: list) -> pd.DataFrame:
     return pd.DataFrame({"id": pd.Series(ids, dtype="object"), "alert_ts": pd.Series(times, dtype="int64")})
 
@@ -158,12 +246,18 @@ def rising_alerts(readings: DataFrame, policy: str = "single", delay: int = 5000
                  .sum("_gaps", F.col("_gap").cast("long")).build())
         chunk = F.coalesce(F.col("_after_fall"), F.lit(0)) + F.col("_gaps")
     elif policy == "each":
-        step2 = (Scan(step1, ["id"], order, segments)
-                 .prev("_pr", F.struct(F.col("_rise").alias("v"))).build())
-        fresh = F.col("_gap") & F.col("_pr.v")
-        step2 = step2.withColumn("_fresh", fresh.cast("long")).drop("_pr")
-        step2 = Scan(step2, ["id"], order, segments).sum("_chunk", F.col("_fresh")).build()
-        chunk = F.col("_chunk")
+        step2 = Scan(step1, ["id"], order, segments).sum("_chunk", F.col("_gap").cast("long")).build()
+        chunked = (step2.select("id", "ts", "vc", "seq", "prev_vc", F.col("_chunk").alias("chunk"))
+                        .repartition("id", "chunk")
+                        .sortWithinPartitions("id", "chunk", "ts", "seq"))
+        runs = chunked.mapInPandas(_two_entry_runner(delay), EACH_SCHEMA)
+        runs = cut_lineage(runs)
+        summary = runs.where(F.col("alert_ts").isNull()).select("id", "chunk", "exit_fresh", "exit_carry")
+        entering = _entering_states(summary, segments)
+        alerts_ = runs.where(F.col("alert_ts").isNotNull()).select("id", "chunk", "fresh_entry", "alert_ts")
+        return (alerts_.join(entering, ["id", "chunk"])
+                       .where(F.col("fresh_entry") == F.col("enters_fresh"))
+                       .select("id", "alert_ts"))
     else:
         raise ValueError("policy must be 'single' or 'each'")
     chunked = (step2.select("id", "ts", "vc", "seq", "prev_vc", chunk.alias("chunk"))

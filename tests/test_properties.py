@@ -104,3 +104,16 @@ def test_segments_split_a_key_that_arrives_in_a_burst(spark):
     # Segments keep the arrival order.
     rows = segmented.orderBy("seq").select(SEG).collect()
     assert [r[0] for r in rows] == sorted(r[0] for r in rows)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 120), st.integers(0, 3)), min_size=1, max_size=40),
+       st.integers(1, 4))
+def test_timer_per_rise_chunks_resolve_like_one_pass(spark, rows, segments):
+    from rivulet.operators.alerts import rising_alerts
+
+    readings = [(i + 1, "s", ts * 1000, vc, at(i)) for i, (ts, vc) in enumerate(rows)]
+    df = spark.createDataFrame(readings, "seq long, id string, ts long, vc int, arrived_at timestamp")
+    got = sorted(tuple(r) for r in rising_alerts(df, "each", segments=segments).collect())
+    model_rows = [("s", ts, vc, seq) for seq, _, ts, vc, _ in readings]
+    assert got == rising_alerts_model(model_rows, "each")
