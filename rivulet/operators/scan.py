@@ -228,13 +228,12 @@ class Scan:
             elif s.kind == "last":
                 present = F.when(s.expr.isNotNull(), self._order_struct())
                 aggs.append(F.max_by(F.struct(s.expr.alias("v")), present).alias(tag))
-            elif s.kind == "top3":
-                # Per-segment top three, then folded below; see _top3_carry.
-                aggs.append(F.max(s.expr).alias(tag + "_a"))
+        # One summary row per non-empty (key, segment).
         parts = df.groupBy(*group).agg(*aggs) if aggs else df.select(*group).distinct()
         for i, s in enumerate(self.specs):
             if s.kind == "top3":
-                parts = parts.drop(f"_p{i}_a").join(self._segment_top3(df, s, f"_p{i}"), group, "left")
+                # Top three per segment come from a group limit, not an aggregate.
+                parts = parts.join(self._segment_top3(df, s, f"_p{i}"), group, "left")
         before = Window.partitionBy(*self.keys).orderBy(SEG).rowsBetween(
             Window.unboundedPreceding, -1)
         pw = Window.partitionBy(*self.keys).orderBy(SEG)
@@ -257,6 +256,7 @@ class Scan:
                 carries.append(F.last(F.when(F.col(tag + ".v").isNotNull(), F.col(tag)),
                                       ignorenulls=True).over(before).alias(out))
             elif s.kind == "top3":
+                # At most three values per earlier segment of the key.
                 carries.append(_top3_of(F.flatten(F.collect_list(tag).over(before))).alias(out))
         carried = parts.select(*group, *carries)
         if not self.keys:
