@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators.joins import reconcile
-from rivulet.operators.running import first_per_value
+from rivulet.operators.running import first_per_value, retract_changelog
 from rivulet.operators.scan import Scan
 
 
@@ -146,3 +146,41 @@ def start_batches(frame: DataFrame, body: Callable[[DataFrame, int], None], chec
     """Start a stream whose micro-batches run ``body``; ``availableNow`` unless a trigger is given."""
     return (frame.writeStream.option("checkpointLocation", checkpoint)
             .foreachBatch(body).trigger(**(trigger or {"availableNow": True})).start())
+
+
+TOTALS_SCHEMA = "id string, total long"
+_BEFORE_ALL = -(2**63)
+
+
+def changelog_batches(out_dir: str, key: str = "id", value: str = "vc", seq: str = "seq"
+                      ) -> Callable[[DataFrame, int], None]:
+    """foreachBatch body for the retracting changelog of a per-key running sum.
+
+    Totals left by earlier batches live in ``<out>/totals`` (one row per key
+    and batch that changed it).  Each batch prepends, per key it touches, one
+    row carrying that total at the earliest possible position, runs the
+    batch changelog, and drops the rows of those carriers: the output then
+    continues exactly where the previous batch stopped.  Changes go to
+    ``<out>/result``.
+    """
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        totals_dir = f"{out_dir}/totals"
+        rows = (batch.where(F.col(value).isNotNull())
+                     .select(F.col(key).alias("id"), F.col(seq).alias("seq"), F.col(value).cast("long").alias("v"))
+                     .persist())
+        earlier = _earlier(spark, totals_dir, batch_id, TOTALS_SCHEMA + ", written long")
+        prior = (earlier.groupBy("id").agg(F.max_by("total", "written").alias("total"))
+                        .join(rows.select("id").distinct(), "id"))
+        carriers = prior.select("id", F.lit(_BEFORE_ALL).alias("seq"), F.col("total").alias("v"))
+        changes = (retract_changelog(rows.unionByName(carriers), ["id"], "seq", "v", "vc_sum")
+                   .where(F.col("seq") != _BEFORE_ALL)
+                   .withColumnRenamed("id", key).withColumnRenamed("seq", seq).persist())
+        changes.write.mode("overwrite").parquet(f"{out_dir}/result/batch_id={batch_id}")
+        (changes.where("is_add")
+                .groupBy(key).agg(F.max_by("vc_sum", F.struct(seq, "step")).alias("total"))
+                .select(F.col(key).alias("id"), "total", F.lit(batch_id).cast("long").alias("written"))
+                .write.mode("overwrite").parquet(f"{totals_dir}/batch_id={batch_id}"))
+        changes.unpersist()
+        rows.unpersist()
+    return run

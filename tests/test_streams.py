@@ -175,3 +175,15 @@ def test_event_time_windows_on_a_stream_equal_batch(spark, kind):
     want = sensors.event_time_tumbling_counts(spark, BASE) if kind == "tumbling" \
         else sensors.event_time_session_counts(spark, BASE)
     assert got == rows(want)
+
+
+def test_changelog_stream_continues_across_restart(spark):
+    out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
+
+    def run(folders):
+        r = spark.readStream.schema(WATER_READINGS).option("maxFilesPerTrigger", 2).parquet(folders["water_readings"])
+        jobs.run_to_end(stateful.start_batches(r, stateful.changelog_batches(out), ckpt))
+
+    feed_in_two_steps(spark, ["water_readings"], run)
+    got = rows(spark.read.parquet(f"{out}/result").select("id", "seq", "step", "is_add", "vc_sum"))
+    assert got == rows(sensors.sum_by_id_changelog(spark, BASE))
