@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators.joins import reconcile
+from rivulet.operators.lateness import late_side_output
 from rivulet.operators.running import first_per_value, retract_changelog
 from rivulet.operators.scan import Scan
 
@@ -184,3 +185,28 @@ def changelog_batches(out_dir: str, key: str = "id", value: str = "vc", seq: str
         changes.unpersist()
         rows.unpersist()
     return run
+
+
+def late_rows_batches(out_dir: str, size: int, slide: int | None, delay_ms: int, lateness_ms: int,
+                      time_col: str = "ts", seq: str = "seq") -> Callable[[DataFrame, int], None]:
+    """foreachBatch body for the side output of rows too late for every window they belong to.
+
+    The only state is the largest event time of earlier batches
+    (``<out>/maxts``).  It enters each batch as one leading row, so every row
+    meets the same watermark as in one batch run over all input; rejected
+    rows go to ``<out>/result``.
+    """
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.persist()
+        maxts_dir = f"{out_dir}/maxts"
+        prior = _earlier(spark, maxts_dir, batch_id, "maxts long").agg(F.max("maxts").alias("maxts"))
+        carrier = (prior.where(F.col("maxts").isNotNull())
+                        .select(F.lit(_BEFORE_ALL).alias(seq), F.col("maxts").alias(time_col)))
+        merged = rows.unionByName(carrier, allowMissingColumns=True)
+        late = late_side_output(merged, time_col, seq, size, slide, delay_ms, lateness_ms)
+        late.where(F.col(seq) != _BEFORE_ALL).write.mode("overwrite").parquet(f"{out_dir}/result/batch_id={batch_id}")
+        (rows.agg(F.max(time_col).alias("maxts")).where(F.col("maxts").isNotNull())
+             .write.mode("overwrite").parquet(f"{maxts_dir}/batch_id={batch_id}"))
+        rows.unpersist()
+    return run

@@ -187,3 +187,17 @@ def test_changelog_stream_continues_across_restart(spark):
     feed_in_two_steps(spark, ["water_readings"], run)
     got = rows(spark.read.parquet(f"{out}/result").select("id", "seq", "step", "is_add", "vc_sum"))
     assert got == rows(sensors.sum_by_id_changelog(spark, BASE))
+
+
+def test_late_rows_stream_equals_batch(spark):
+    out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
+
+    def run(folders):
+        r = (spark.readStream.schema(WATER_READINGS).option("maxFilesPerTrigger", 2)
+             .parquet(folders["water_readings"]).select("seq", "id", "ts", "vc"))
+        body = stateful.late_rows_batches(out, 6000, 2000, 2000, 2000)
+        jobs.run_to_end(stateful.start_batches(r, body, ckpt))
+
+    feed_in_two_steps(spark, ["water_readings"], run)
+    got = rows(spark.read.parquet(f"{out}/result").select("seq", "id", "ts", "vc", "wm"))
+    assert got == rows(sensors.late_rows_side_output(spark, BASE))
