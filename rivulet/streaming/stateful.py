@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from rivulet.operators.joins import reconcile
 from rivulet.operators.lateness import late_side_output
-from rivulet.operators.running import first_per_value, retract_changelog
+from rivulet.operators.running import first_per_value, jump_alerts, retract_changelog
 from rivulet.operators.scan import Scan
 
 
@@ -210,3 +210,29 @@ def late_rows_batches(out_dir: str, size: int, slide: int | None, delay_ms: int,
              .write.mode("overwrite").parquet(f"{maxts_dir}/batch_id={batch_id}"))
         rows.unpersist()
     return run
+
+
+def jump_alert_batches(out_dir: str, threshold: int = 10, initial: int = 0) -> Callable[[DataFrame, int], None]:
+    """foreachBatch body for level-jump alerts: each reading against the sensor's previous level.
+
+    The state is each sensor's last level (``<out>/last``, one row per sensor
+    and batch that changed it).  It enters a batch as one leading row per
+    sensor, so the first reading of the batch is compared with it; alerts
+    go to ``<out>/result``.
+    """
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.where(F.col("vc").isNotNull()).select("seq", "id", "ts", "vc").persist()
+        last_dir = f"{out_dir}/last"
+        earlier = _earlier(spark, last_dir, batch_id, "id string, vc int, written long")
+        prior = (earlier.groupBy("id").agg(F.max_by("vc", "written").alias("vc"))
+                        .join(rows.select("id").distinct(), "id"))
+        carriers = prior.select(F.lit(_BEFORE_ALL).alias("seq"), "id", F.lit(None).cast("long").alias("ts"), "vc")
+        alerts = jump_alerts(rows.unionByName(carriers), ["id"], ["seq"], "vc", threshold, initial)
+        alerts.where(F.col("seq") != _BEFORE_ALL).write.mode("overwrite").parquet(
+            f"{out_dir}/result/batch_id={batch_id}")
+        (rows.groupBy("id").agg(F.max_by("vc", "seq").alias("vc"))
+             .withColumn("written", F.lit(batch_id).cast("long"))
+             .write.mode("overwrite").parquet(f"{last_dir}/batch_id={batch_id}"))
+        rows.unpersist()
+    return run

@@ -201,3 +201,15 @@ def test_late_rows_stream_equals_batch(spark):
     feed_in_two_steps(spark, ["water_readings"], run)
     got = rows(spark.read.parquet(f"{out}/result").select("seq", "id", "ts", "vc", "wm"))
     assert got == rows(sensors.late_rows_side_output(spark, BASE))
+
+
+def test_jump_alerts_stream_equals_batch(spark):
+    out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
+
+    def run(folders):
+        r = spark.readStream.schema(WATER_READINGS).parquet(folders["water_readings"])
+        jobs.run_to_end(stateful.start_batches(r, stateful.jump_alert_batches(out), ckpt))
+
+    feed_in_two_steps(spark, ["water_readings"], run)
+    got = rows(spark.read.parquet(f"{out}/result").select("seq", "id", "ts", "vc", "previous"))
+    assert got == rows(sensors.level_jump_alerts(spark, BASE))
