@@ -1,6 +1,6 @@
-"""String helpers with the split semantics of the original word jobs.
+"""String helpers with the split semantics the word jobs use.
 
-Those jobs split with a single-character separator, keep empty tokens between
+The word jobs split with a single-character separator, keep empty tokens between
 and before separators, and drop empty tokens at the end.  Spark's ``split``
 keeps trailing empties, so trailing separators are stripped first, and a
 non-empty value made only of separators gives no token at all.

@@ -40,7 +40,7 @@ def word_count_from_text(spark: SparkSession, path: str) -> DataFrame:
     """Word count of a text file (or folder) read as one string per line.
 
     The file is read with ``\\n`` as the only line separator so that a
-    carriage return stays inside its line, as in the original files.
+    carriage return stays inside its line, as written.
     """
     text = spark.read.option("lineSep", "\n").text(path)
     return word_counts(text, "value")
