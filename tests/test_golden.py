@@ -137,3 +137,42 @@ def test_routes_are_separate_outputs(spark):
     base = write_tables(spark, water_readings=readings([(1, 3), (2, 30)]))
     got = {r.seq: r.route for r in sensors.level_routes(spark, base).collect()}
     assert got == {1: "main", 2: "warning"}
+
+
+def test_user_table_aggregate_top_two_matches_built_in(spark):
+    import math
+
+    from conftest import data_dir
+    from rivulet.operators.table_aggregate import table_aggregate
+
+    def create():
+        return {"first": None, "second": None}
+
+    def add(acc, value):
+        a, b = acc["first"], acc["second"]
+        if a is None or value > a:
+            return {"first": value, "second": a}
+        if b is None or value > b:
+            return {"first": a, "second": value}
+        return acc
+
+    def accumulate(acc, rows):
+        for v in rows["vc"].tolist():
+            acc = add(acc, int(v))
+        return acc
+
+    def merge(acc, other):
+        for v in (other["first"], other["second"]):
+            if v is not None and not (isinstance(v, float) and math.isnan(v)):
+                acc = add(acc, int(v))
+        return acc
+
+    def emit(acc):
+        return [{"first": v, "top_n": label} for v, label in ((acc["first"], "first"), (acc["second"], "second"))
+                if v is not None]
+
+    base = data_dir("sf0.01")
+    levels = sensors.leveled(spark, base).select("id", "vc")
+    got = table_aggregate(levels, ["id"], create, accumulate, merge, emit,
+                          "first int, second int", "id string, first int, top_n string")
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in sensors.top2_levels(spark, base).collect())
