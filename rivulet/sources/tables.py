@@ -22,8 +22,19 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, base_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """The same log as a replayable file stream."""
+    """The same log as a replayable file stream (a single file or a folder of files)."""
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(base_dir, name))
+    path = table_path(base_dir, name)
+    if not _is_folder(spark, path):
+        # A file stream lists folders; a single file is given as a pattern that matches only it.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return reader.parquet(path)
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()

@@ -54,6 +54,16 @@ def run_to_end(query: StreamingQuery, timeout_s: int = 600) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+def run_until_caught_up(query: StreamingQuery) -> None:
+    """Let a continuously triggered query process everything available, then stop it."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+
+
 def latest_per_key(spark: SparkSession, out_dir: str, keys: list[str], value: str) -> DataFrame:
     """Final table of an updating aggregate: the latest batch's value per key."""
     written = spark.read.parquet(out_dir)

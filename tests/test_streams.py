@@ -213,3 +213,10 @@ def test_jump_alerts_stream_equals_batch(spark):
     feed_in_two_steps(spark, ["water_readings"], run)
     got = rows(spark.read.parquet(f"{out}/result").select("seq", "id", "ts", "vc", "previous"))
     assert got == rows(sensors.level_jump_alerts(spark, BASE))
+
+
+def test_sql_stream_plans_equal_their_batch_forms(spark):
+    from rivulet.plans import sql_jobs, streams
+
+    assert rows(streams.sensor_1_rows_stream(spark, BASE)) == rows(sql_jobs.sensor_1_rows_sql(spark, BASE))
+    assert rows(streams.readings_named_view_stream(spark, BASE)) == rows(sql_jobs.readings_named_view(spark, BASE))
