@@ -316,8 +316,15 @@ _COMPUTED = ("Window", "Aggregate", "Join", "MapInPandas", "Expand", "Generate",
 
 
 def _computed(df: DataFrame) -> bool:
-    """True when the optimized plan does more than scan, filter and project."""
-    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    """True when the optimized plan does more than scan, filter and project.
+
+    Sessions without JVM access (Spark Connect) cannot show the plan here;
+    their inputs are treated as computed and saved once.
+    """
+    jdf = getattr(df, "_jdf", None)
+    if jdf is None:
+        return True
+    plan = jdf.queryExecution().optimizedPlan().toString()
     return any(node in plan for node in _COMPUTED)
 
 

@@ -71,13 +71,19 @@ def ship_package(spark: SparkSession) -> None:
 
     if spark.conf.get(_SHIPPED_KEY, None):
         return
+    try:
+        context = spark.sparkContext
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) ship code with
+        # spark.addArtifacts or have the package installed on the cluster.
+        return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     if not os.path.isdir(package_dir):
         return
     target = tempfile.mkdtemp(prefix="rivulet-pyfile-")
     archive = shutil.make_archive(os.path.join(target, "rivulet"), "zip",
                                   root_dir=os.path.dirname(package_dir), base_dir="rivulet")
-    spark.sparkContext.addPyFile(archive)
+    context.addPyFile(archive)
     spark.conf.set(_SHIPPED_KEY, archive)
 
 
