@@ -236,3 +236,24 @@ def jump_alert_batches(out_dir: str, threshold: int = 10, initial: int = 0) -> C
              .write.mode("overwrite").parquet(f"{last_dir}/batch_id={batch_id}"))
         rows.unpersist()
     return run
+
+
+def page_view_batches(out_dir: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch body for the global running count of page views ('pv' rows).
+
+    The state is the number of page views in each earlier batch
+    (``<out>/counts``); a batch adds its own running count, in arrival order,
+    to their sum.  Rows go to ``<out>/result``.
+    """
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        views = batch.where(F.col("behavior") == "pv").select("seq").persist()
+        counts_dir = f"{out_dir}/counts"
+        before = _earlier(spark, counts_dir, batch_id, "views long").agg(F.sum("views")).first()[0] or 0
+        counted = Scan(views, [], ["seq"]).count("_n").build()
+        (counted.select("seq", (F.lit(before) + F.col("_n")).cast("long").alias("pv_count"))
+                .write.mode("overwrite").parquet(f"{out_dir}/result/batch_id={batch_id}"))
+        (views.agg(F.count(F.lit(1)).cast("long").alias("views"))
+              .write.mode("overwrite").parquet(f"{counts_dir}/batch_id={batch_id}"))
+        views.unpersist()
+    return run

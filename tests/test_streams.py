@@ -220,3 +220,15 @@ def test_sql_stream_plans_equal_their_batch_forms(spark):
 
     assert rows(streams.sensor_1_rows_stream(spark, BASE)) == rows(sql_jobs.sensor_1_rows_sql(spark, BASE))
     assert rows(streams.readings_named_view_stream(spark, BASE)) == rows(sql_jobs.readings_named_view(spark, BASE))
+
+
+def test_page_view_stream_equals_batch(spark):
+    out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
+
+    def run(folders):
+        ub = spark.readStream.schema(USER_BEHAVIOR).parquet(folders["user_behavior"])
+        jobs.run_to_end(stateful.start_batches(ub, stateful.page_view_batches(out), ckpt))
+
+    feed_in_two_steps(spark, ["user_behavior"], run)
+    got = rows(spark.read.parquet(f"{out}/result").select("seq", "pv_count"))
+    assert got == rows(shop.page_views_running(spark, BASE))
