@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rivulet.session import fresh_path
 
@@ -41,3 +42,8 @@ def text_slices(texts: pa.Array, size: int = 2_000_000) -> Iterator[list]:
             part, total = [], 0
     if part:
         yield part
+
+
+def schema_with(df: DataFrame, column: str, ddl: str) -> StructType:
+    """A schema of one column of ``df`` as it is there, followed by the fields in ``ddl``."""
+    return StructType([df.schema[column], *StructType.fromDDL(ddl).fields])

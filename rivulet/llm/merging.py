@@ -14,29 +14,50 @@ _NEVER = np.int64(2**31 - 1)
 
 
 class MergeTable:
-    """Which neighbouring symbols merge, in what order, and into what."""
+    """Which neighbouring symbols merge, in what order, and into what.
+
+    Pairs are looked up in hash tables: a pair whose slot is taken in one
+    table goes to the next, which has other slots.
+    """
 
     def __init__(self, left, right, rank, merged):
-        keys = (np.asarray(left, np.int64) << 32) | np.asarray(right, np.int64)
-        order = np.argsort(keys, kind="stable")
-        self.keys = keys[order]
+        self.keys = np.append((np.asarray(left, np.int64) << 32) | np.asarray(right, np.int64), -1)
         # One extra entry at the end stands for "no such pair".
-        self.rank = np.append(np.asarray(rank, np.int64)[order], _NEVER)
-        self.merged = np.append(np.asarray(merged, np.int64)[order], -1)
+        self.rank = np.append(np.asarray(rank, np.int64), _NEVER)
+        self.merged = np.append(np.asarray(merged, np.int64), -1)
+        self.none = len(self.keys) - 1
+        self.bits = max(4, int(16 * len(self.keys)).bit_length())
+        self.slots = []
+        left_over = np.arange(self.none)
+        while len(left_over):
+            at = self._slot(self.keys[left_over], len(self.slots))
+            _, first = np.unique(at, return_index=True)
+            slots = np.full(1 << self.bits, self.none, np.int32)
+            slots[at[first]] = left_over[first]
+            self.slots.append(slots)
+            left_over = np.delete(left_over, first)
+
+    def _slot(self, keys: np.ndarray, table: int) -> np.ndarray:
+        factor = np.uint64(0x9E3779B97F4A7C15 + 0x5851F42D4C957F2E * table & (1 << 64) - 1 | 1)
+        return ((keys.astype(np.uint64) * factor) >> np.uint64(64 - self.bits)).astype(np.int64)
 
     def find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Index of each pair, or the index of the extra entry."""
-        if not len(self.keys):
-            return np.zeros(len(left), np.int64)
         keys = (left << 32) | right
-        at = np.searchsorted(self.keys, keys)
-        at[at == len(self.keys)] = 0
-        return np.where(self.keys[at] == keys, at, len(self.keys))
+        found = np.full(len(keys), self.none, np.int64)
+        rest = np.arange(len(keys))
+        for table, slots in enumerate(self.slots):
+            at = slots[self._slot(keys[rest], table)]
+            # An empty slot ends the search: a later table only has pairs whose slot was taken.
+            hit = self.keys[at] == keys[rest]
+            found[rest[hit]] = at[hit]
+            rest = rest[~hit & (at != self.none)]
+        return found
 
 
 def merge_all(symbols: np.ndarray, sizes: np.ndarray, table: MergeTable):
     """Merge every sequence to its end; returns the final symbols and sizes, in the given order."""
-    none = len(table.keys)
+    none = table.none
     symbols = np.asarray(symbols, np.int64)
     owner = np.repeat(np.arange(len(sizes)), sizes)
     pair = np.full(len(symbols), none, np.int64)

@@ -32,7 +32,7 @@ _SPACE = "\u2581"          # how the model's pieces write a space
 # A single unbroken pre-token longer than this is counted by the library: one
 # merge a round would take it as many rounds as it has symbols.
 _LONGEST = 2_000
-_CACHED = 400_000          # distinct pre-tokens remembered per task
+_CACHED = 1_000_000         # distinct pre-tokens remembered per Python worker
 _BATCH_SYMBOLS = 500_000
 
 
@@ -53,6 +53,7 @@ class PieceCounter:
         # A character outside the vocabulary is a symbol of its own that never
         # merges and is written as its UTF-8 bytes.
         self.known = size
+        self.cache: dict[str, int] = {}
         self.symbol_of = np.arange(0x110000, dtype=np.int64) + size
         for piece, i in pieces.items():
             if len(piece) == 1:
@@ -99,7 +100,8 @@ def count_tokens(model: bytes):
 
     @F.arrow_udf("long")
     def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter, cache = _counter(model), {}
+        counter = _counter(model)
+        cache = counter.cache
         for texts in batches:
             totals = []
             for part in text_slices(texts):
