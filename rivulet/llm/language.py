@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import read_table, text_slices
+from rivulet.llm.common import read_table, saved, text_slices
 from rivulet.llm.html_text import extracted
 from rivulet.session import ship_package
 
@@ -163,7 +163,7 @@ def _host_priors(docs: DataFrame, languages: int) -> DataFrame:
     """Smoothed share of each language by host (columns domain, host, prior)."""
     shares = [F.sum(F.col("posterior")[i]).alias(f"s{i}") for i in range(languages)]
     again = [F.sum(f"s{i}").alias(f"s{i}") for i in range(languages)]
-    hosts = docs.groupBy("domain", "host").agg(*shares)
+    hosts = saved(docs.groupBy("domain", "host").agg(*shares), "hosts")
     domains = hosts.groupBy("domain").agg(*again)
     total = domains.agg(*again).first() if languages else ()
     whole = sum(x or 0.0 for x in total) + languages
@@ -175,7 +175,9 @@ def _host_priors(docs: DataFrame, languages: int) -> DataFrame:
 
     sums = F.transform(F.array(*[F.col(f"s{i}") for i in range(languages)]), lambda s: F.coalesce(s, F.lit(0.0)))
     domains = domains.select("domain", smoothed(sums, corpus).alias("wider"))
-    return hosts.join(domains, "domain").select("domain", "host", smoothed(sums, F.col("wider")).alias("prior"))
+    # Written, so that Spark knows its size when the documents are joined to it.
+    return saved(hosts.join(domains, "domain").select(
+        "domain", "host", smoothed(sums, F.col("wider")).alias("prior")), "priors")
 
 
 def identified(docs: DataFrame, text: Column, declared: Column, host: Column, domain: Column,

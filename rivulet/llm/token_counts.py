@@ -32,7 +32,7 @@ _SPACE = "\u2581"          # how the model's pieces write a space
 # A single unbroken pre-token longer than this is counted by the library: one
 # merge a round would take it as many rounds as it has symbols.
 _LONGEST = 2_000
-_CACHED = 1_000_000         # distinct pre-tokens remembered per Python worker
+_CACHED = 300_000         # distinct pre-tokens remembered per Python worker
 _BATCH_SYMBOLS = 500_000
 
 

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from rivulet.llm.merging import MergeTable, merge_all, spread
 
 _SPACE, _LETTER, _DIGIT, _OTHER = 1, 2, 3, 4
-_CACHED = 1_000_000          # distinct words remembered per Python worker
+_CACHED = 300_000          # distinct words remembered per Python worker
 _LONGEST = 2_000           # bytes; a longer word goes to the library, which merges with a heap
 _BATCH_SYMBOLS = 500_000
 _WHITE_SPACE = {*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
