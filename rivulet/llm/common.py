@@ -8,13 +8,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rivulet.session import fresh_path
+from rivulet.session import fresh_path, ship_package
+
+# Rows that Spark hands to Python at once.  Rows with whole texts are large, and
+# each executor core has a batch of them in its JVM and another in Python.
+BATCH_ROWS = 1_000
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
+def prepare(spark: SparkSession) -> None:
+    """Let the session's executors run this package on rows with whole texts."""
+    ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once below the shared checkpoint folder and continue from the written table.
 

@@ -15,8 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import read_table, text_slices
-from rivulet.session import ship_package
+from rivulet.llm.common import prepare, read_table, text_slices
 
 WINDOW_LINES = 3
 SURGE_CHARS = 80               # window sum at which text outside an article element counts as one
@@ -135,7 +134,7 @@ def with_main_text(pages: DataFrame) -> DataFrame:
     A null or empty page has an empty text; null ids and urls are kept; repeated
     rows each give a row; other columns are ignored.
     """
-    ship_package(pages.sparkSession)
+    prepare(pages.sparkSession)
     return pages.select("page_id", "url", extracted(F.col("html")).alias("text")).withColumn(
         "n_chars", F.length("text").cast("long"))
 

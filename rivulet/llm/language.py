@@ -16,9 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import read_table, saved, text_slices
+from rivulet.llm.common import prepare, read_table, saved, text_slices
 from rivulet.llm.html_text import extracted
-from rivulet.session import ship_package
 
 TRAINING_ROWS = 10_000         # documents with a declared language that the model is fitted on, about
 LANGUAGES = 64                 # languages the model tells apart, the most declared ones
@@ -189,7 +188,7 @@ def identified(docs: DataFrame, text: Column, declared: Column, host: Column, do
     evidence.  In a table without declared languages no text is recognised.
     Other columns and repeated rows stay as they are.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     evidence = docs.select(text.alias("text"), declared.alias("declared"), F.coalesce(host, F.lit("")).alias("host"),
                            F.coalesce(domain, F.lit("")).alias("domain"))
     model = fit_text_model(evidence)

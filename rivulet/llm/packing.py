@@ -19,9 +19,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import read_table, saved, schema_with, text_slices
+from rivulet.llm.common import prepare, read_table, saved, schema_with, text_slices
 from rivulet.llm.word_tokens import text_ids, word_tokenizer
-from rivulet.session import ship_package
 
 WORD_MODEL = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
@@ -182,7 +181,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENC
     an empty table gives no pieces.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare(spark)
     with open(tokenizer_path, encoding="utf-8") as file:
         pieces = saved(_pieces(docs, file.read(), capacity, keep_ids), "pieces")
     per_task = pieces.groupBy("task", "length").agg(F.count("*").alias("n"))

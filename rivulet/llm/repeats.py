@@ -26,13 +26,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from rivulet.llm.common import read_table, saved, schema_with, text_slices
-from rivulet.session import ship_package
+from rivulet.llm.common import prepare, read_table, saved, schema_with, text_slices
 
 WINDOW_WORDS = 35
 ANCHOR_WORDS = 8
 BITMAP_BITS = 1 << 28          # 32 MB, whatever the size of the corpus
 HOT_SHARE = 10_000             # an anchor with more than one in so many occurrences is hot
+_TOGETHER = 1_000_000          # candidate windows that a task looks at together
 _BUCKET_WINDOWS = 200_000      # windows compared in one group, about
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _FLIP = bytes([1, 0]) + bytes(254)
@@ -109,10 +109,10 @@ def _recurring_anchors(docs: DataFrame, window: int, anchor: int):
 def _candidates(docs: DataFrame, window: int, anchor: int) -> DataFrame:
     """Windows with a recurring anchor, as lists by bucket.
 
-    Windows that occur twice within a batch are confirmed there (bucket -1);
-    for the others of the corpus to meet, one copy without a place (start -1)
-    goes on.  So a window of a passage that a third of all documents share is
-    one entry for each batch.  Buckets follow the anchor, or for a hot anchor
+    Windows that occur twice among those a task has at hand are confirmed there
+    (bucket -1); for the others of the corpus to meet, one copy without a place
+    (start -1) goes on.  So a window of a passage that a third of all documents
+    share is one entry for very many documents.  Buckets follow the anchor, or for a hot anchor
     the window itself.
     """
     bitmap, hot, total = _recurring_anchors(docs, window, anchor)
@@ -121,31 +121,41 @@ def _candidates(docs: DataFrame, window: int, anchor: int) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap, hot = shared.value
+        parts, size = [], 0
         for batch in batches:
-            keys, at, parts = batch.column(0).to_numpy(), 0, []
+            keys, at = batch.column(0).to_numpy(), 0
             for texts in text_slices(batch.column(1).cast(pa.large_binary())):
                 text, start, _, anchors, windows = hashed_windows(texts, window, anchor)
-                bit = (anchors.view(np.int64) % BITMAP_BITS)
+                bit = anchors.view(np.int64) % BITMAP_BITS
                 rows = np.flatnonzero(bitmap[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
                 spread = np.where(np.isin(anchors[rows].view(np.int64), hot), windows[rows], anchors[rows])
                 parts.append((_mixed(spread) % np.uint64(buckets), windows[rows], keys[at + text[rows]],
                               start[rows]))
                 at += len(texts)
-            bucket, windows, key, start = (np.concatenate(c) for c in zip(*parts, strict=True))
-            _, first, inverse, n = np.unique(windows, return_index=True, return_inverse=True,
-                                             return_counts=True)
-            twice = np.flatnonzero(n[inverse] > 1)
-            place = np.where(n > 1, -1, start[first])
-            order = np.argsort(bucket[first], kind="stable")
-            place, first = place[order], first[order]
-            yield _lists(np.r_[np.full(len(twice), -1), bucket[first].astype(np.int64)],
-                         np.r_[windows[twice], windows[first]].view(np.int64),
-                         np.r_[key[twice], key[first]], np.r_[start[twice], place])
+                size += len(rows)
+                if size >= _TOGETHER:
+                    yield _once_each(parts)
+                    parts, size = [], 0
+        if parts:
+            yield _once_each(parts)
 
     return docs.select("key", "text").mapInArrow(
         find, "bucket long, windows array<long>, keys array<long>, starts array<long>")
 
 
+def _once_each(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    """Windows that these parts hold twice with their places, and one entry for every distinct window."""
+    bucket, windows, key, start = (np.concatenate(c) for c in zip(*parts, strict=True))
+    _, first, inverse, n = np.unique(windows, return_index=True, return_inverse=True, return_counts=True)
+    twice = np.flatnonzero(n[inverse] > 1)
+    place = np.where(n > 1, -1, start[first])
+    order = np.argsort(bucket[first], kind="stable")
+    place, first = place[order], first[order]
+    return _lists(np.r_[np.full(len(twice), -1), bucket[first].astype(np.int64)],
+                  np.r_[windows[twice], windows[first]].view(np.int64),
+                  np.r_[key[twice], key[first]], np.r_[start[twice], place])
+
+
 def _lists(group: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
     """One row for each run of equal group numbers, with its part of every column as a list."""
     begin = np.flatnonzero(np.r_[True, group[1:] != group[:-1]][:len(group)])
@@ -230,7 +240,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS, anchor: int = A
     kept_text (the words that stay, joined by a space).  A null text has no words; a null doc_id is
     kept; a repeated row counts as another place, so both lose its windows.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
     runs = _confirmed(saved(_candidates(docs, window, anchor), "windows"))
     per_text = runs.groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("runs"))

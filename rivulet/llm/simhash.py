@@ -18,9 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from rivulet.llm.common import read_table, saved, text_slices
+from rivulet.llm.common import prepare, read_table, saved, text_slices
 from rivulet.llm.components import components
-from rivulet.session import ship_package
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -156,7 +155,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     all their fingerprints.  A null doc_id takes no part and gets a null
     component_id.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     hashed = saved(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("print")), "prints")
     known = hashed.where("doc_id is not null")
     # Equal fingerprints are one: its node is the smallest doc_id that has it.

@@ -20,9 +20,8 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import read_table, text_slices
+from rivulet.llm.common import prepare, read_table, text_slices
 from rivulet.llm.merging import MergeTable, merge_all, spread
-from rivulet.session import ship_package
 
 PIECE_MODEL = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
@@ -122,7 +121,7 @@ def with_token_counts(docs: DataFrame, model_path: str, limit: int = CONTEXT_TOK
     A null text counts as empty (0 bytes, 0 tokens); a null doc_id is kept as
     it is; repeated rows each give a row; other columns are ignored.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     with open(model_path, "rb") as file:
         tokens = count_tokens(file.read())
     counted = docs.select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long")

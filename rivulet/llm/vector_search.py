@@ -14,8 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import read_table, saved
-from rivulet.session import ship_package
+from rivulet.llm.common import prepare, read_table, saved
 
 LEVELS = 256                   # a component x becomes floor(256 * x)
 BEST = 5
@@ -116,7 +115,7 @@ def top_matches(vectors: DataFrame, k: int = BEST, query_step: int = QUERY_STEP)
     their own, except that a query never meets its own vec_id.
     """
     spark = vectors.sparkSession
-    ship_package(spark)
+    prepare(spark)
     component = F.col("embedding")
     sound = vectors.where("vec_id is not null and size(embedding) > 0").where(
         F.forall(component, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
