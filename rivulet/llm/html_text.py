@@ -64,9 +64,11 @@ def page_lines(html: str) -> tuple[list[str], list[bool]]:
     at = 0
 
     def close() -> None:
-        lines.append(" ".join(unescape("".join(parts)).split()))
-        inside.append(article > 0)
+        line = " ".join(unescape("".join(parts)).split())
         parts.clear()
+        if line:
+            lines.append(line)
+            inside.append(article > 0)
 
     for tag in _TAG.finditer(html):
         if skipping is None:

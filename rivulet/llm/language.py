@@ -164,7 +164,7 @@ def _host_priors(docs: DataFrame, languages: int) -> DataFrame:
     again = [F.sum(f"s{i}").alias(f"s{i}") for i in range(languages)]
     hosts = saved(docs.groupBy("domain", "host").agg(*shares), "hosts")
     domains = hosts.groupBy("domain").agg(*again)
-    total = domains.agg(*again).first() if languages else ()
+    total = domains.agg(*again).first()
     whole = sum(x or 0.0 for x in total) + languages
     corpus = F.array(*[F.lit(((x or 0.0) + 1) / whole) for x in total])
 
@@ -192,6 +192,9 @@ def identified(docs: DataFrame, text: Column, declared: Column, host: Column, do
     evidence = docs.select(text.alias("text"), declared.alias("declared"), F.coalesce(host, F.lit("")).alias("host"),
                            F.coalesce(domain, F.lit("")).alias("domain"))
     model = fit_text_model(evidence)
+    if not model.languages:
+        return docs.withColumn(name, F.struct(F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("probability"),
+                                              F.lit(False).alias("kept")))
     shares = evidence.select("domain", "host", _text_shares(model, F.col("text")).alias("posterior"))
     priors = _host_priors(shares.where("posterior is not null"), len(model.languages))
     countries = F.create_map(*[F.lit(x) for pair in SUFFIX_LANGUAGES.items() for x in pair])

@@ -31,10 +31,13 @@ PLACEHOLDER = "[SECRET]"
 
 TRAINING_ROWS = 4_000          # documents that the models are trained on, about
 LEAST_RANDOM = 20              # shortest token that is judged by the models
+BACK_OFF = 5.0                 # pairs' worth of a character's overall share in the ordinary model
 SECRET_ODDS = 1e-6             # how likely a long token is a secret before it is looked at
 _TOKEN = "[A-Za-z0-9+/_=-]"
 _LONG_TOKEN = f"(?<!{_TOKEN}){_TOKEN}{{{LEAST_RANDOM},}}"
-_WORD = f"(?<!{_TOKEN}){_TOKEN}{{6,}}"
+# Ordinary words for training: shorter than what the models judge, so that no
+# unlabelled secret counts as ordinary.
+_WORD = f"(?<!{_TOKEN}){_TOKEN}{{6,{LEAST_RANDOM - 1}}}(?!{_TOKEN})"
 # The models' characters: letters, and one each for all digits and all signs.
 _DIGITS, _SIGNS = "0123456789", "+/_=-"
 _CHARACTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0-"
@@ -109,13 +112,15 @@ def fit_models(docs: DataFrame, most: int = TRAINING_ROWS) -> list[int]:
     counts = {kind: [0.0] * _STATES ** 2 for kind in (True, False)}
     for kind, pair, n in counted:
         counts[kind][pair] = float(n)
-    ratios = []
+    # What follows a character in few ordinary words is taken from how common it is in all.
+    common = [sum(counts[False][state::_STATES]) + 0.1 for state in range(_STATES)]
+    total, ratios = sum(common), []
     for row in range(0, _STATES ** 2, _STATES):
         random, ordinary = (counts[kind][row:row + _STATES] for kind in (True, False))
-        some, all_ordinary = sum(random), sum(ordinary)
-        for r, o in zip(random, ordinary, strict=True):
+        some, many = sum(random), sum(ordinary)
+        for r, o, c in zip(random, ordinary, common, strict=True):
             likely = 0.5 / _STATES + (0.5 * r / some if some else 0.5 / _STATES)
-            ratios.append(round(100 * math.log(likely * (all_ordinary + 0.1 * _STATES) / (o + 0.1))))
+            ratios.append(round(100 * math.log(likely * (many + BACK_OFF) / (o + BACK_OFF * c / total))))
     return ratios
 
 

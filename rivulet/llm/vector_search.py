@@ -60,7 +60,7 @@ class SlicedBlock:
         padded[:len(ids)] = above
         bits = (padded[:, :, None] >> np.arange(self.bits)) & 1
         packed = np.packbits(bits.astype(np.uint8).transpose(1, 2, 0), axis=2, bitorder="little")
-        self.slices = packed.view(np.uint64)           # attribute, bit, word of 64 rows
+        self.slices = np.ascontiguousarray(packed).view(np.uint64)           # attribute, bit, word of 64 rows
         self.all = np.packbits(np.arange(self.words * 64) < len(ids), bitorder="little").view(np.uint64)
 
     def best(self, query: np.ndarray, k: int, own_id: int) -> tuple[np.ndarray, np.ndarray]:
