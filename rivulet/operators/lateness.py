@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from rivulet.operators.scan import Scan
 from rivulet.operators.windows import assign_windows
-from rivulet.session import cut_lineage
 
 
 def with_watermark(df: DataFrame, time_col: str, seq_col: str, delay_ms: int,
@@ -47,29 +46,19 @@ def window_firings(df: DataFrame, keys: list[str], time_col: str, seq_col: str,
     count; every accepted-late row then fires it again, in arrival order,
     with the count of all rows accepted so far.
     """
-    # The watermark scan feeds three branches below; compute it once.
-    rows = cut_lineage(with_watermark(df.select(*keys, time_col, seq_col), time_col, seq_col,
-                                      delay_ms, "wm", segments))
+    rows = with_watermark(df.select(*keys, time_col, seq_col), time_col, seq_col, delay_ms, "wm", segments)
     w = assign_windows(rows, time_col, size, slide)
     edge = F.col("window_end") - 1
     on_time = F.col("wm").isNull() | (F.col("wm") < edge)
     accepted = (F.col("wm") >= edge) & (F.col("wm") < edge + F.lit(lateness_ms))
-    tagged = w.withColumn("_on", on_time).withColumn("_late", ~on_time & accepted)
-    group = [*keys, "window_start", "window_end"]
-    first = (tagged.where("_on").groupBy(*group).agg(F.count(F.lit(1)).alias("_on_count")))
-    # Late rows are few and a window spans seconds: ranking them per window
-    # is a small, well-spread window computation.
-    late = tagged.where("_late").select(*group, seq_col)
-    late_ranked = late.withColumn(
-        "_late_no", F.row_number().over(Window.partitionBy(*group).orderBy(seq_col)))
-    refires = (late_ranked.join(first, group, "left")
-               .select(*group,
-                       (F.col("_late_no") + F.when(F.col("_on_count").isNotNull(), 1).otherwise(0)).alias("firing"),
-                       (F.coalesce(F.col("_on_count"), F.lit(0)) + F.col("_late_no")).alias("row_count")))
-    firsts = first.select(*group, F.lit(1).alias("firing"), F.col("_on_count").alias("row_count"))
-    return (firsts.unionByName(refires)
-                  .withColumn("firing", F.col("firing").cast("int"))
-                  .withColumn("row_count", F.col("row_count").cast("long")))
+    # A firing is told apart by its count alone, so two counts per window say all.
+    counts = w.groupBy(*keys, "window_start", "window_end").agg(
+        F.count_if(on_time).alias("_on"), F.count_if(~on_time & accepted).alias("_late"))
+    fired = F.when(F.col("_on") > 0, 1).otherwise(0)
+    firings = counts.where("_on + _late > 0").withColumn(
+        "_late_no", F.explode(F.sequence((1 - fired).cast("long"), F.col("_late"))))
+    return firings.select(*keys, "window_start", "window_end", (F.col("_late_no") + fired).cast("int").alias("firing"),
+                          (F.col("_on") + F.col("_late_no")).alias("row_count"))
 
 
 def late_side_output(df: DataFrame, time_col: str, seq_col: str, size: int,

@@ -15,12 +15,10 @@ column between approximate quantiles, the same ranges for every key.  It then
 4. finishes with a window partitioned by (key, segment), so each task sees one
    segment of one key.
 
-With one segment (small inputs) it is a plain window and skips steps 1-3.
-
-The number of segments comes from the row count and two settings:
-``spark.rivulet.scan.rowsPerSegment`` (default 2,000,000) and
-``spark.rivulet.scan.maxSegments`` (default 8,192).  Passing ``segments=`` overrides
-both, which tests use to force many segment boundaries on small data.
+The plan is the same at every size; only the number of segments follows the row
+count, by ``spark.rivulet.scan.rowsPerSegment`` (default 2,000,000) and without
+an upper limit.  Passing ``segments=`` overrides it.  ``segments=1`` is a plain
+window without steps 1-3, for keys that never have many rows (an order, a payment).
 """
 
 from __future__ import annotations
@@ -34,7 +32,7 @@ from rivulet.session import cut_lineage, int_conf
 
 SEG = "_seg"
 ROWS_PER_SEGMENT_KEY = "spark.rivulet.scan.rowsPerSegment"
-MAX_SEGMENTS_KEY = "spark.rivulet.scan.maxSegments"
+LEAST_SEGMENTS = 4
 
 
 _STATS: dict[tuple[int, str], tuple[int, int, int]] = {}
@@ -61,12 +59,10 @@ def choose_segments(df: DataFrame, lead_col: str) -> tuple[int, int, int]:
     """(segments, low, high) for ``lead_col`` from the row count and the settings."""
     spark = df.sparkSession
     per_segment = max(1, int_conf(spark, ROWS_PER_SEGMENT_KEY, 2_000_000))
-    cap = max(1, int_conf(spark, MAX_SEGMENTS_KEY, 8192))
     n, lo, hi = column_stats(df, lead_col)
     if n == 0:
         return 1, 0, 0
-    wanted = -(-n // per_segment)
-    return max(1, min(cap, wanted)), lo, hi
+    return max(LEAST_SEGMENTS, -(-n // per_segment)), lo, hi
 
 
 _SPLITS: dict[tuple[int, str, int], list[float]] = {}

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-LABELS = ["first", "second", "third"]
+LABELS = ["first", "second", "third"]       # later places are labelled by their number
 
 
 def top_n_labelled(df: DataFrame, keys: Sequence[str], value: str, n: int = 2,
@@ -20,5 +20,5 @@ def top_n_labelled(df: DataFrame, keys: Sequence[str], value: str, n: int = 2,
     """
     w = Window.partitionBy(*keys).orderBy(F.col(value).desc())
     ranked = df.select(*keys, value).withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n)
-    label = F.element_at(F.array(*[F.lit(x) for x in LABELS[:n]]), F.col("_r"))
+    label = F.coalesce(F.get(F.array(*map(F.lit, LABELS)), F.col("_r") - 1), F.col("_r").cast("string"))
     return ranked.select(*keys, F.col(value).alias(value_out), label.alias(label_out))

@@ -26,7 +26,7 @@ def login_failure_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 def _order_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     orders = read_table(spark, base_dir, "order_events").select("seq", "order_id", "event_type", "tx_id", "event_time")
     return followed_or_timeout(orders, ["order_id"], ["event_time", "seq"], "event_time",
-                               F.col("event_type") == "create", lambda n: n["event_type"] == "pay", PAY_WITHIN)
+                               F.col("event_type") == "create", lambda n: n["event_type"] == "pay", PAY_WITHIN, segments=1)
 
 
 def orders_paid_in_time(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def _reconciled(spark: SparkSession, base_dir: str) -> DataFrame:
                 .select("seq", "tx_id", "order_id", "event_time"))
     receipts = (read_table(spark, base_dir, "receipt_events").where(valid)
                 .select("seq", "tx_id", "pay_channel", "event_time"))
-    return reconcile(payments, receipts, "tx_id", "seq", "order", "receipt")
+    return reconcile(payments, receipts, "tx_id", "seq", "order", "receipt", segments=1)
 
 
 def payment_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,7 +40,13 @@ def work_dir(spark: SparkSession) -> str:
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        context = spark.sparkContext
+        if context.getCheckpointDir() is None:
+            if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+                raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+            # One machine runs everything, so its own folder is shared.
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="rivulet-work-"))
+        path = context.getCheckpointDir()
     return path.rstrip("/")
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import csv_field
@@ -34,9 +34,18 @@ def json_messages_round_robin(df: DataFrame, fields: Sequence[str], partitions:
     return df.select(F.to_json(F.struct(*[F.col(f) for f in fields])).alias("value"), part.alias("partition"))
 
 
+# By default Spark trims the fields that it writes, which would make 's1 ' the id 's1'.
+KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def csv_record(*fields: str) -> Column:
+    """The fields as one CSV record (quoted only where CSV needs it), spaces included."""
+    return F.to_csv(F.struct(*[F.col(f) for f in fields]), KEEP_SPACES)
+
+
 def csv_messages(df: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """``value`` = the fields as one CSV record (quoted only where CSV needs it)."""
-    return df.select(*fields, F.to_csv(F.struct(*[F.col(f) for f in fields])).alias("value"))
+    """``value`` = the fields as one CSV record."""
+    return df.select(*fields, csv_record(*fields).alias("value"))
 
 
 def publish(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:

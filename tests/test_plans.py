@@ -49,3 +49,18 @@ def test_global_scans_keep_raw_rows_partitioned(segmented, job):
             below = next(x for x in lines[i + 1:] if not re.search(r"\b(Project|Sort|Filter) \[", x))
             assert re.search(r"(Hash|SortAggregate|ObjectHash)Aggregate|SortAggregate", below), text
     assert "Exchange hashpartitioning(_seg" in text, text
+
+
+def test_csv_messages_keep_spaces_in_ids(spark):
+    from rivulet.sinks.topics import csv_messages
+
+    rows = spark.createDataFrame([("s1",), ("s1 ",), (" s1",)], "id string")
+    assert [r.value for r in csv_messages(rows, ["id"]).collect()] == ["s1", "s1 ", " s1"]
+
+
+def test_places_after_the_third_are_labelled_by_number(spark):
+    from rivulet.operators.topk import top_n_labelled
+
+    rows = spark.createDataFrame([("a", v) for v in (1, 2, 3, 4, 5)], "k string, v int")
+    found = top_n_labelled(rows, ["k"], "v", n=4).collect()
+    assert {(r["first"], r.top_n) for r in found} == {(5, "first"), (4, "second"), (3, "third"), (2, "4")}
