@@ -9,10 +9,11 @@ once: rows are keyed by (file_name, line_no).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import split_tokens
+from rivulet.operators.routing import add_route, union_all, write_routes
 from rivulet.session import fresh_path
 from rivulet.sources.tables import read_table
 
@@ -93,3 +94,32 @@ def ingest_raw_logs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest the raw log lines and report the status of every distinct line."""
     paths = ingest(read_table(spark, base_dir, "raw_log_lines"), fresh_path(spark, "ingest"))
     return spark.read.parquet(paths["_classified"]).select("file_name", "line_no", "source", "status")
+
+
+def daily_shop_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Page views, visitors, ad clicks and orders per UTC day, straight from the raw lines.
+
+    One pass writes good lines and bad ones to folders of their own; the
+    report is made from the good ones, the others stay as a quarantine.
+    """
+    raw = read_table(spark, base_dir, "raw_log_lines").where(F.col("source").isin("behavior", "ad_click", "order"))
+    path = fresh_path(spark, "daily-report")
+    write_routes(add_route(classify(raw), [("records", F.col("status") == "ok")], "quarantine"), "route", path)
+    good = spark.read.schema("file_name string, line_no bigint, source string, status string, "
+                             "fields array<string>, route string").parquet(path).where("route = 'records'")
+
+    def events(source: str, time: str, **facts: Column) -> DataFrame:
+        none = {"visitor": F.lit(None).cast("long"), "view": F.lit(0), "click": F.lit(0),
+                "created": F.lit(0), "paid": F.lit(0)}
+        return typed_records(good, source).select(
+            (F.col(time) - F.pmod(time, F.lit(86_400))).alias("day_start"),
+            *[value.alias(name) for name, value in {**none, **facts}.items()])
+
+    viewed, event = F.col("behavior") == "pv", F.col("event_type")
+    days = union_all([
+        events("behavior", "timestamp", view=viewed.cast("int"), visitor=F.when(viewed, F.col("user_id"))),
+        events("ad_click", "timestamp", click=F.lit(1)),
+        events("order", "event_time", created=(event == "create").cast("int"), paid=(event == "pay").cast("int"))])
+    return days.groupBy("day_start").agg(
+        F.sum("view").alias("page_views"), F.countDistinct("visitor").alias("visitors"),
+        F.sum("click").alias("ad_clicks"), F.sum("created").alias("orders_created"), F.sum("paid").alias("orders_paid"))

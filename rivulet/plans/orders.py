@@ -84,3 +84,24 @@ def unmatched_payments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Payments and receipts never matched: still waiting at the end, or replaced."""
     return (_reconciled(spark, base_dir).where(F.col("status").isin("waiting", "replaced"))
             .select("side", "seq", "tx_id", "event_time", "status"))
+
+
+def order_journeys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every order with its first creation, payment and cancellation, its latest event and its first receipt.
+
+    A receipt belongs to each order that has a payment with its transaction id.
+    """
+    log = read_table(spark, base_dir, "order_events")
+
+    def first(event: str):
+        return F.min(F.when(F.col("event_type") == event, F.col("event_time")))
+
+    orders = log.groupBy("order_id").agg(
+        first("create").alias("created_at"), first("pay").alias("paid_at"), first("cancel").alias("cancelled_at"),
+        F.max_by("event_type", F.struct("event_time", "seq")).alias("last_event"))
+    receipt = F.struct("event_time", "seq", "pay_channel")
+    receipts = read_table(spark, base_dir, "receipt_events").groupBy("tx_id").agg(F.min(receipt).alias("receipt"))
+    payments = log.where("event_type = 'pay' and tx_id != ''").select("order_id", "tx_id").distinct()
+    paid = payments.join(receipts, "tx_id").groupBy("order_id").agg(F.min("receipt").alias("receipt"))
+    return orders.join(paid, "order_id", "left").select(
+        *orders.columns, F.col("receipt.event_time").alias("receipt_at"), F.col("receipt.pay_channel").alias("pay_channel"))

@@ -7,7 +7,7 @@ sensors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import java_string
@@ -311,3 +311,25 @@ def tagged_two_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     b = read_table(spark, base_dir, "control_messages").select(
         "seq", F.concat(F.lit("source2:"), java_string(F.col("value"))).alias("message"))
     return a.unionByName(b)
+
+
+# -- even series -------------------------------------------------------------
+
+def sensor_minute_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One level per sensor and minute from its first reading to its last; a gap keeps the level before it.
+
+    Ids are taken without case and outer spaces, and a redelivered reading
+    counts once.  Only one row per sensor and minute with readings is put in
+    order, so a busy sensor costs no more than a quiet one there.
+    """
+    minute = F.col("ts") - F.pmod("ts", F.lit(60 * SECOND))
+    once = (leveled(spark, base_dir).groupBy(F.trim(F.lower("id")).alias("sensor"), "ts", "vc")
+            .agg(F.min("seq").alias("seq")))
+    minutes = once.groupBy("sensor", minute.alias("minute")).agg(
+        F.count(F.lit(1)).alias("n"), F.max_by("vc", F.struct("ts", "seq")).alias("level"))
+    following = F.lead("minute").over(Window.partitionBy("sensor").orderBy("minute"))
+    until = F.coalesce(following - 60 * SECOND, F.col("minute"))
+    return (minutes.withColumn("until", until)
+            .withColumn("minute_start", F.explode(F.sequence("minute", "until", F.lit(60 * SECOND).cast("long"))))
+            .select("sensor", "minute_start",
+                    F.when(F.col("minute_start") == F.col("minute"), F.col("n")).otherwise(0).alias("readings"), "level"))
