@@ -47,6 +47,12 @@ def window_firings(df: DataFrame, keys: list[str], time_col: str, seq_col: str,
     with the count of all rows accepted so far.
     """
     rows = with_watermark(df.select(*keys, time_col, seq_col), time_col, seq_col, delay_ms, "wm", segments)
+    return firings(rows, keys, time_col, size, slide, lateness_ms)
+
+
+def firings(rows: DataFrame, keys: list[str], time_col: str, size: int, slide: int | None,
+            lateness_ms: int) -> DataFrame:
+    """``window_firings`` of rows that carry their watermark ``wm``."""
     w = assign_windows(rows, time_col, size, slide)
     edge = F.col("window_end") - 1
     on_time = F.col("wm").isNull() | (F.col("wm") < edge)
@@ -55,22 +61,26 @@ def window_firings(df: DataFrame, keys: list[str], time_col: str, seq_col: str,
     counts = w.groupBy(*keys, "window_start", "window_end").agg(
         F.count_if(on_time).alias("_on"), F.count_if(~on_time & accepted).alias("_late"))
     fired = F.when(F.col("_on") > 0, 1).otherwise(0)
-    firings = counts.where("_on + _late > 0").withColumn(
+    fires = counts.where("_on + _late > 0").withColumn(
         "_late_no", F.explode(F.sequence((1 - fired).cast("long"), F.col("_late"))))
-    return firings.select(*keys, "window_start", "window_end", (F.col("_late_no") + fired).cast("int").alias("firing"),
+    return fires.select(*keys, "window_start", "window_end", (F.col("_late_no") + fired).cast("int").alias("firing"),
                           (F.col("_on") + F.col("_late_no")).alias("row_count"))
 
 
 def late_side_output(df: DataFrame, time_col: str, seq_col: str, size: int,
                      slide: int | None, delay_ms: int, lateness_ms: int,
                      segments: int | None = None) -> DataFrame:
-    """Rows too late for every window they belong to (adds ``wm``).
+    """Rows too late for every window they belong to (adds ``wm``)."""
+    return too_late(with_watermark(df, time_col, seq_col, delay_ms, "wm", segments), time_col, size, slide, lateness_ms)
+
+
+def too_late(rows: DataFrame, time_col: str, size: int, slide: int | None, lateness_ms: int) -> DataFrame:
+    """Those of the rows, which carry their watermark ``wm``, that are too late for all their windows.
 
     The latest-ending window of a row ends at ``last_start + size``; a row
     rejected by that window is rejected by all the earlier-ending ones too.
     """
     slide = slide or size
-    rows = with_watermark(df, time_col, seq_col, delay_ms, "wm", segments)
     t = F.col(time_col).cast("long")
     last_end = t - F.pmod(t, F.lit(slide)) + F.lit(size)
     return rows.where(F.col("wm") >= last_end - 1 + F.lit(lateness_ms))

@@ -109,10 +109,18 @@ def tumbling_counts_with_lateness(spark: SparkSession, base_dir: str) -> DataFra
                                    5 * SECOND, None, 2 * SECOND, 3 * SECOND)
 
 
-def sliding_counts_with_lateness(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Firings of 6 s windows sliding by 2 s per sensor: 2 s delay, 2 s allowed lateness."""
-    return lateness.window_firings(readings(spark, base_dir), ["id"], "ts", "seq",
-                                   6 * SECOND, 2 * SECOND, 2 * SECOND, 2 * SECOND)
+def sliding_counts_with_lateness(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Firings of 6 s windows sliding by 2 s per sensor: 2 s delay, 2 s allowed lateness.
+
+    Readings too late for all their windows go to ``<out_dir>/late``.  Both
+    outputs come from one watermark pass, written to ``<out_dir>/readings``.
+    """
+    out_dir = out_dir or fresh_path(spark, "sliding-counts")
+    marked = lateness.with_watermark(readings(spark, base_dir).select("seq", "id", "ts", "vc"), "ts", "seq", 2 * SECOND)
+    marked.write.parquet(f"{out_dir}/readings")
+    marked = spark.read.schema(marked.schema).parquet(f"{out_dir}/readings")
+    lateness.too_late(marked, "ts", 6 * SECOND, 2 * SECOND, 2 * SECOND).write.parquet(f"{out_dir}/late")
+    return lateness.firings(marked, ["id"], "ts", 6 * SECOND, 2 * SECOND, 2 * SECOND)
 
 
 def late_rows_side_output(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -254,23 +262,34 @@ def top2_levels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -- alerts and routes ---------------------------------------------------------------
 
-def rising_level_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Alerts when a sensor's level keeps rising for 5 s of event time (one timer per sensor)."""
-    return alerts.rising_alerts(readings(spark, base_dir), "single", 5 * SECOND)
+def _alerts_beside_readings(spark: SparkSession, base_dir: str, policy: str, out_dir: str | None) -> DataFrame:
+    """Every reading unchanged to ``<out_dir>/readings``, alerts to ``<out_dir>/alerts``; returns the alerts."""
+    out_dir = out_dir or fresh_path(spark, "rising-alerts")
+    log = readings(spark, base_dir)
+    log.write.parquet(f"{out_dir}/readings")
+    found = alerts.rising_alerts(log, policy, 5 * SECOND)
+    found.write.parquet(f"{out_dir}/alerts")
+    return spark.read.schema(found.schema).parquet(f"{out_dir}/alerts")
+
+
+def rising_level_alerts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Alerts when a sensor's level keeps rising for 5 s of event time (one timer per sensor), beside all readings."""
+    return _alerts_beside_readings(spark, base_dir, "single", out_dir)
 
 
-def rising_level_alerts_each(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Alerts of the variant where every rise arms its own 5 s timer."""
-    return alerts.rising_alerts(readings(spark, base_dir), "each", 5 * SECOND)
+def rising_level_alerts_each(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Alerts of the variant where every rise arms its own 5 s timer, beside all readings."""
+    return _alerts_beside_readings(spark, base_dir, "each", out_dir)
 
 
-def level_routes(spark: SparkSession, base_dir: str) -> DataFrame:
+def level_routes(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Readings routed to 'main' (level at most 5) or 'warning', each route written as its own output.
 
-    Returns both outputs read back, each row with its route.
+    The outputs are ``<out_dir>/route=main`` and ``<out_dir>/route=warning``.
+    Returns both read back, each row with its route.
     """
     r = leveled(spark, base_dir).select("seq", "id", "ts", "vc")
-    path = fresh_path(spark, "routes")
+    path = out_dir or fresh_path(spark, "routes")
     write_routes(add_route(r, [("main", F.col("vc") <= 5)], "warning"), "route", path)
     return spark.read.parquet(path).select("seq", "id", "ts", "vc", "route")
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import heapq
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.udfs import register_functions
 from rivulet.schemas import SENSOR_RECORD_DDL
 from rivulet.sources.files import csv_scan
+from rivulet.operators.table_aggregate import table_aggregate
 from rivulet.sources.tables import read_table
 
 READINGS_VIEW = "readings"
@@ -105,3 +108,18 @@ def count_by_id_from_csv(spark: SparkSession, path: str, view: str = "sensor_fil
     """
     csv_scan(spark, path, SENSOR_RECORD_DDL).createOrReplaceTempView(view)
     return spark.sql(f"SELECT id, count(id) AS id_count FROM {view} GROUP BY id")
+
+
+def _two_largest(kept: dict, levels) -> dict:
+    return {"levels": heapq.nlargest(2, [*kept["levels"], *levels])}
+
+
+def top2_levels_by_function(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The two highest levels per sensor by a user-written table aggregate, labelled first and second."""
+    levels = read_table(spark, base_dir, "water_readings").where("vc is not null").select("id", "vc")
+    return table_aggregate(
+        levels, ["id"], create=lambda: {"levels": []},
+        accumulate=lambda kept, rows: _two_largest(kept, rows["vc"].tolist()),
+        merge=lambda kept, other: _two_largest(kept, other["levels"]),
+        emit=lambda kept: [{"first": v, "top_n": n} for v, n in zip(kept["levels"], ("first", "second"), strict=False)],
+        acc_schema="levels array<int>", out_schema="id string, first int, top_n string")

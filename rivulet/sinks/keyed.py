@@ -4,7 +4,8 @@ Rows are first reduced to the latest row per key (``max_by`` on the arrival
 order, partially aggregated so a hot key costs one row per task), so each
 key is written once per batch and replays write the same content.  Writing
 goes through a client made once per task by ``client_factory``; clients must
-offer ``put_many(items)`` and ``close()``.  ``FileKeyedClient`` is a
+offer ``put_many(items)`` and ``close(error)``, where ``error`` is None after
+success.  ``FileKeyedClient`` is a
 replayable file-backed client; a Redis ``HSET`` or a search-index bulk client
 fits the same two methods.
 """
@@ -12,8 +13,6 @@ fits the same two methods.
 from __future__ import annotations
 
 import json
-import os
-import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark import TaskContext
@@ -21,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.session import ship_package
+from rivulet.sinks.pending import PendingFile
 
 
 def latest_per_key(df: DataFrame, key: str, order: str, value: str) -> DataFrame:
@@ -31,29 +31,20 @@ def latest_per_key(df: DataFrame, key: str, order: str, value: str) -> DataFrame
 class FileKeyedClient:
     """Writes (key, value) pairs as JSON lines into one file per partition under ``folder``.
 
-    The file is named after the partition and appears only when the task
-    closes the client (written under a temporary name, then renamed), so a
-    retried task replaces the output of a failed attempt instead of adding
-    to it.  ``folder`` must be shared by all executors.
+    The file is named after the partition and appears only when the task has
+    succeeded, so a retried task replaces the output of an earlier attempt
+    instead of adding to it.  ``folder`` must be shared by all executors.
     """
 
-    def __init__(self, folder: str, batch_size: int = 1000):
-        os.makedirs(folder, exist_ok=True)
+    def __init__(self, folder: str):
         ctx = TaskContext.get()
-        part = ctx.partitionId() if ctx else 0
-        self.path = os.path.join(folder, f"part-{part:05d}.jsonl")
-        self.tmp = os.path.join(folder, f".part-{part:05d}-{uuid.uuid4().hex}.tmp")
-        self.batch_size = batch_size
-        self.handle = open(self.tmp, "w", encoding="utf-8")
+        self.file = PendingFile(folder, f"part-{ctx.partitionId() if ctx else 0:05d}.jsonl")
 
     def put_many(self, items: Iterable[tuple[str, str]]) -> None:
-        for k, v in items:
-            self.handle.write(json.dumps({"key": k, "value": v}, ensure_ascii=False) + "\n")
-        self.handle.flush()
+        self.file.write("".join(json.dumps({"key": k, "value": v}, ensure_ascii=False) + "\n" for k, v in items))
 
-    def close(self) -> None:
-        self.handle.close()
-        os.replace(self.tmp, self.path)
+    def close(self, error: BaseException | None) -> None:
+        self.file.close(error)
 
 
 def write_keyed(df: DataFrame, key: str, value: str, client_factory: Callable[[], object],
@@ -62,7 +53,7 @@ def write_keyed(df: DataFrame, key: str, value: str, client_factory: Callable[[]
     ship_package(df.sparkSession)
 
     def write_partition(rows):
-        client = client_factory()
+        client, error = client_factory(), None
         try:
             batch = []
             for r in rows:
@@ -72,8 +63,11 @@ def write_keyed(df: DataFrame, key: str, value: str, client_factory: Callable[[]
                     batch = []
             if batch:
                 client.put_many(batch)
+        except Exception as e:
+            error = e
+            raise
         finally:
-            client.close()
+            client.close(error)
 
     df.select(key, value).foreachPartition(write_partition)
 

@@ -1,0 +1,43 @@
+"""Text files that tasks write in a shared folder and that appear only when complete."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyarrow import fs
+
+
+class PendingFile:
+    """A file written under a temporary name.
+
+    ``publish`` gives it its own name, in place of one from an earlier
+    attempt; ``discard`` leaves nothing behind.  ``folder`` is a path or the
+    URI of any file system that Arrow knows (local, HDFS, object stores).
+    """
+
+    def __init__(self, folder: str, name: str):
+        if "://" in folder:
+            self.files, root = fs.FileSystem.from_uri(folder)
+        else:
+            self.files, root = fs.LocalFileSystem(), folder.removeprefix("file:")
+        self.files.create_dir(root, recursive=True)
+        self.path, self.unfinished = f"{root}/{name}", f"{root}/.{name}-{uuid.uuid4().hex}.tmp"
+        self.stream = self.files.open_output_stream(self.unfinished)
+
+    def write(self, text: str) -> None:
+        self.stream.write(text.encode())
+
+    def publish(self) -> None:
+        self.stream.close()
+        self.files.move(self.unfinished, self.path)
+
+    def discard(self) -> None:
+        self.stream.close()
+        self.files.delete_file(self.unfinished)
+
+    def close(self, error: BaseException | None) -> None:
+        """Publish after success, discard after an error."""
+        if error is None:
+            self.publish()
+        else:
+            self.discard()

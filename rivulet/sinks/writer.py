@@ -9,13 +9,12 @@ class serves batch jobs (``write_partitions``) and streams
 from __future__ import annotations
 
 import json
-import os
-import uuid
 
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from rivulet.session import ship_package
+from rivulet.sinks.pending import PendingFile
 
 
 class PartitionWriter:
@@ -34,33 +33,24 @@ class PartitionWriter:
 class JsonFileWriter(PartitionWriter):
     """Writes each task's rows as JSON lines into one file per (partition, epoch) under ``folder``.
 
-    The "connection" is the open file.  It is written under a temporary name
-    and renamed on a clean close, so a failed attempt leaves nothing behind
-    and its retry writes the partition once.  ``folder`` must be shared by
+    The "connection" is the open file.  It appears on a clean close, so a
+    failed attempt leaves nothing behind and its retry writes the partition once.  ``folder`` must be shared by
     all executors.
     """
 
     def __init__(self, folder: str, fields: list[str]):
-        self.folder, self.fields, self.handle = folder, fields, None
+        self.folder, self.fields, self.file = folder, fields, None
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
-        os.makedirs(self.folder, exist_ok=True)
-        self.path = os.path.join(self.folder, f"part-{partition_id:05d}-{epoch_id}.jsonl")
-        self.tmp = os.path.join(self.folder, f".part-{partition_id:05d}-{epoch_id}-{uuid.uuid4().hex}.tmp")
-        self.handle = open(self.tmp, "w", encoding="utf-8")
+        self.file = PendingFile(self.folder, f"part-{partition_id:05d}-{epoch_id}.jsonl")
         return True
 
     def process(self, row) -> None:
-        self.handle.write(json.dumps({f: row[f] for f in self.fields}, ensure_ascii=False) + "\n")
+        self.file.write(json.dumps({f: row[f] for f in self.fields}, ensure_ascii=False) + "\n")
 
     def close(self, error) -> None:
-        if self.handle is None:
-            return
-        self.handle.close()
-        if error is None:
-            os.replace(self.tmp, self.path)
-        else:
-            os.remove(self.tmp)
+        if self.file is not None:
+            self.file.close(error)
 
 
 def write_partitions(df: DataFrame, writer: PartitionWriter, epoch_id: int = 0) -> None:

@@ -12,15 +12,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+SERVERS = "spark.rivulet.topicServers"       # brokers of the session's topics, host:port with commas between
+
+
+def subscription(bootstrap_servers: str, topic: str, group_id: str, starting_offsets: str = "latest") -> dict[str, str]:
+    """Reader options that subscribe to ``topic`` under consumer group ``group_id``."""
+    return {"kafka.bootstrap.servers": bootstrap_servers, "subscribe": topic,
+            "kafka.group.id": group_id, "startingOffsets": starting_offsets}
+
+
 def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str, group_id: str,
                  starting_offsets: str = "latest") -> DataFrame:
     """Subscribe to ``topic`` under consumer group ``group_id``; messages as Kafka rows."""
     return (spark.readStream.format("kafka")
-            .option("kafka.bootstrap.servers", bootstrap_servers)
-            .option("subscribe", topic)
-            .option("kafka.group.id", group_id)
-            .option("startingOffsets", starting_offsets)
-            .load())
+            .options(**subscription(bootstrap_servers, topic, group_id, starting_offsets)).load())
+
+
+def topic_stream(spark: SparkSession, topic: str, group_id: str, captured: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Messages of ``topic`` from the session's brokers, or from a folder of captured ones if it names none."""
+    servers = spark.conf.get(SERVERS, None)
+    if servers:
+        return kafka_stream(spark, servers, topic, group_id)
+    return captured_messages(spark, captured, max_files_per_trigger)
 
 
 def captured_messages(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -17,8 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.functions.text import split_tokens
 from rivulet.schemas import SENSOR_RECORD_DDL
-from rivulet.sources.topics import as_text, decode_csv, decode_json
-from rivulet.sinks.topics import csv_messages
+from rivulet.sinks.topics import csv_messages, publish
+from rivulet.sources.topics import SERVERS, as_text, decode_csv, decode_json
 
 
 def _batch_writer(out_dir: str) -> Callable[[DataFrame, int], None]:
@@ -83,11 +83,29 @@ def id_counts_from_json(messages: DataFrame) -> DataFrame:
     return decode_json(messages, SENSOR_RECORD_DDL).groupBy("id").agg(F.count("id").alias("id_count"))
 
 
-def relay_matching_csv(messages: DataFrame, view: str = "sensor_source") -> DataFrame:
-    """CSV sensor messages with id 's1' re-encoded as CSV messages, filtered by SQL."""
-    decode_csv(messages, SENSOR_RECORD_DDL).createOrReplaceTempView(view)
-    matches = messages.sparkSession.sql(f"SELECT id, ts, vc FROM {view} WHERE id = 's1'")
-    return csv_messages(matches, ["id", "ts", "vc"])
+def start_csv_relay(messages: DataFrame, sink: str, out_dir: str, checkpoint: str, topic: str = "sensor-s1",
+                    trigger: dict | None = None) -> StreamingQuery:
+    """Insert CSV sensor messages with id 's1' into the table ``sink`` by SQL, as a stream.
+
+    ``sink`` is declared over ``out_dir`` with the records and the CSV messages
+    made from them.  Each micro-batch overwrites its own partition, so a
+    repeated one adds nothing.  If the session names brokers, the messages
+    also go to ``topic``.
+    """
+    spark = messages.sparkSession
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {sink} ({SENSOR_RECORD_DDL}, value string, batch_id bigint) "
+              f"USING parquet PARTITIONED BY (batch_id) LOCATION '{out_dir}'")
+    servers = spark.conf.get(SERVERS, None)
+
+    def insert(batch: DataFrame, batch_id: int) -> None:
+        records = csv_messages(decode_csv(batch, SENSOR_RECORD_DDL), ["id", "ts", "vc"])
+        batch.sparkSession.sql(f"INSERT OVERWRITE {sink} PARTITION (batch_id = {batch_id}) "
+                               "SELECT id, ts, vc, value FROM {source} WHERE id = 's1'", source=records)
+        if servers:
+            publish(batch.sparkSession.table(sink).where(F.col("batch_id") == batch_id).select("value"), servers, topic)
+
+    return (messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(insert)
+            .trigger(**(trigger or {"availableNow": True})).start())
 
 
 def message_values(messages: DataFrame) -> DataFrame:
