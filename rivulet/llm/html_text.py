@@ -1,15 +1,18 @@
 """Main text of web pages by their line-block distribution.
 
-A page is cut into lines at its block elements.  Markup that never holds
-article text (menus, scripts, forms, adverts, comments of readers and the like)
-leaves an empty line.  Text lengths are summed over a sliding window of lines:
-the article begins where the sum surges, and ends where it dives to nothing.
+A page is cut into lines at its block elements.  Markup beside the article
+(menus, scripts, forms, adverts, comments of readers and the like) leaves an
+empty line, unless it holds far more text than the rest.  Text lengths are
+summed over a sliding window of lines: the article begins where the sum surges,
+and ends where it dives to nothing.  Inside an article element less text makes a
+surge, and text outside one does not count.
 """
 
 from __future__ import annotations
 
 import re
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +21,9 @@ from pyspark.sql import functions as F
 from rivulet.llm.common import prepare, read_table, text_slices
 
 WINDOW_LINES = 3
-SURGE_CHARS = 80               # window sum at which text outside an article element counts as one
+SURGE_CHARS = 80               # window sum at which an article begins
+ARTICLE_SURGE_CHARS = 1        # the same inside an article element
+MUCH_MORE = 3                  # times the text found outside: an element with as much holds the article, whatever its name
 
 # Elements whose content is raw text or is never shown as text.
 _HIDDEN = "script|style|noscript|template|iframe|svg|head|title|textarea|object|canvas|math"
@@ -37,6 +42,8 @@ _BESIDE = set("""ad ads advert adverts advertisement advertising banner breadcru
     teaser toolbar widget""".split())
 # These mark the page's head, or the article's own head if they stand inside it.
 _HEAD = {"header", "masthead"}
+# Words that only say where or how such an element stands.
+_PLACES = set("area block bottom box left link links list page right section site top".split())
 _MARKED = {"div", "section", "ul", "ol", "dl", "p", "span", "table", "li", "details", "figure", "header"}
 
 _RAW = re.compile(rf"<!--.*?(?:-->|\Z)|<({_HIDDEN})\b(?:\"[^\"]*\"|'[^']*'|[^>\"'])*>.*?(?:</\1\s*>|\Z)",
@@ -46,78 +53,145 @@ _MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 _WORD = re.compile(r"[a-z]+")
 
 
+def _is_named(attributes: str, words: set[str]) -> bool:
+    """Whether a whole class, id or role is one of ``words``, or made up of them and of words for a place."""
+    for marks in _MARKS.finditer(attributes):
+        for name in "".join(filter(None, marks.groups())).lower().split():
+            parts = {w for w in _WORD.findall(name) if len(w) > 1}
+            if not parts.isdisjoint(words) and parts <= words | _PLACES:
+                return True
+    return False
+
+
 def _is_beside(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in _ASIDE or (tag == "header" and not in_article):
         return True
     if tag not in _MARKED or not attributes:
         return False
-    words = {w for m in _MARKS.finditer(attributes) for w in _WORD.findall("".join(filter(None, m.groups())).lower())}
-    return not words.isdisjoint(_BESIDE) or (not in_article and not words.isdisjoint(_HEAD))
+    return _is_named(attributes, _BESIDE if in_article else _BESIDE | _HEAD)
+
+
+class Beside:
+    """An element that looks like something beside the article, and how much text it holds."""
 
+    def __init__(self, tag: str, parent: Beside | None):
+        self.tag, self.parent = tag, parent
+        self.depth, self.chars = 1, 0
+        # A tag that never holds an article is sure; a name or a form around the page is a guess.
+        self.guessed = tag == "form" or tag not in _ASIDE | {"header"}
+        self.read = False
 
-def page_lines(html: str) -> tuple[list[str], list[bool]]:
-    """The text of each line of a page, and whether it stands in an article element."""
+
+class Line(NamedTuple):
+    text: str
+    article: int               # number of the outermost article element around it, or 0
+    beside: Beside | None      # innermost element around it that looks like something beside the article
+
+
+def page_lines(html: str) -> tuple[list[Line], list[Beside]]:
+    """The lines of a page, and its elements beside the article; each of those leaves an empty line before it."""
     html = _RAW.sub(lambda m: "" if m.group(1) is None else "<br>", html)
-    lines, inside, parts = [], [], []
-    article = skipped = 0
-    skipping = None
-    at = 0
+    lines: list[Line] = []
+    found: list[Beside] = []
+    within: list[Beside] = []
+    parts: list[str] = []
+    depth = articles = at = 0
 
     def close() -> None:
-        line = " ".join(unescape("".join(parts)).split())
+        text = " ".join(unescape("".join(parts)).split())
         parts.clear()
-        if line:
-            lines.append(line)
-            inside.append(article > 0)
+        if text:
+            lines.append(Line(text, articles if depth else 0, within[-1] if within else None))
+            for element in within:
+                element.chars += len(text)
 
     for tag in _TAG.finditer(html):
-        if skipping is None:
-            parts.append(html[at:tag.start()])
+        parts.append(html[at:tag.start()])
         at = tag.end()
         end, name, attributes = tag.groups()
         if name is None:
             continue
         name = name.lower()
-        if skipping is not None:
-            if name == skipping:
-                skipped += -1 if end else 1
-                if not skipped:
-                    skipping = None
-            continue
-        if not end and name not in _VOID and _is_beside(name, attributes, article > 0):
+        beside = not end and name not in _VOID and _is_beside(name, attributes, depth > 0)
+        if beside or name in _BLOCKS or any(e.tag == name for e in within):
             close()
-            lines.append("")
-            inside.append(False)
-            skipping, skipped = name, 1
-        elif name in _BLOCKS:
-            close()
-            if name in _ARTICLE:
-                article = max(0, article - 1) if end else article + 1
-    if skipping is None:
-        parts.append(html[at:])
+        if within and within[-1].tag == "p" and not end and name in _BLOCKS and name != "br":
+            within.pop()       # a block ends a paragraph
+        for i, element in enumerate(within):
+            if element.tag == name:
+                element.depth += -1 if end else 1
+                if not element.depth:
+                    del within[i:]
+                    break
+        if beside:
+            parent = within[-1] if within else None
+            lines.append(Line("", articles if depth else 0, parent))
+            within.append(Beside(name, parent))
+            found.append(within[-1])
+        elif name in _ARTICLE:
+            articles += not end and not depth
+            depth = max(0, depth - 1) if end else depth + 1
+    parts.append(html[at:])
     close()
-    return lines, inside
+    for element in within:
+        element.guessed = True # without an end tag nobody knows what it holds
+    return lines, found
+
+
+def _stretches(lines: list[tuple[int, str]], surge: int) -> list[list[tuple[int, str]]]:
+    """Runs of numbered lines from a surge of the window sum to its dive to nothing.
+
+    Lines just before a surge, such as a short heading, belong to it.
+    """
+    lengths = [len(text) for _, text in lines]
+    found, reading = [], False
+    for i, line in enumerate(lines):
+        total = sum(lengths[i:i + WINDOW_LINES])
+        if not reading and total >= surge:
+            first = i
+            while first > max(0, i - WINDOW_LINES + 1) and lengths[first - 1]:
+                first -= 1
+            found.append(lines[first:i])
+        reading = total > 0 and (reading or total >= surge)
+        if reading and line[1]:
+            found[-1].append(line)
+    return found
+
+
+def _chars(lines: list[tuple[int, str]]) -> int:
+    return sum(len(text) for _, text in lines)
+
+
+def _article(lines: list[Line]) -> list[tuple[int, str]]:
+    """The numbered lines of the article among ``lines``."""
+    outside: list[tuple[int, str]] = []
+    articles: dict[int, list[tuple[int, str]]] = {}
+    for i, line in enumerate(lines):
+        if line.article and line.article not in articles:
+            outside.append((i, ""))
+        (articles.setdefault(line.article, []) if line.article else outside).append((i, line.text))
+    inside = [s for own in articles.values() for s in _stretches(own, ARTICLE_SURGE_CHARS)]
+    found = inside or _stretches(outside, SURGE_CHARS)
+    if not found:              # a page of a few words: where they are densest
+        for own in (*articles.values(), outside):
+            if any(text for _, text in own):
+                lengths = [len(text) for _, text in own]
+                found = _stretches(own, max(sum(lengths[i:i + WINDOW_LINES]) for i in range(len(own))))
+                break
+    return sorted(line for stretch in found for line in stretch)
 
 
 def main_text(html: str) -> str:
     """The article of a page: its blocks in page order, joined by one space."""
-    lines, inside = page_lines(html)
-    if any(line and own for line, own in zip(lines, inside, strict=True)):
-        # The page says where its article is: there any text makes a surge.
-        lines = [line if own else "" for line, own in zip(lines, inside, strict=True)]
-        surge = 1
-    else:
-        surge = SURGE_CHARS
-    lengths = [len(line) for line in lines]
-    sums = [sum(lengths[i:i + WINDOW_LINES]) for i in range(len(lengths))]
-    surge = min(surge, max(sums, default=0))
-    kept, reading = [], False
-    for line, length, total in zip(lines, lengths, sums, strict=True):
-        # From a surge on text is read until the window is empty, the dive.
-        reading = total > 0 and (reading or total >= surge)
-        if reading and length:
-            kept.append(line)
-    return " ".join(kept)
+    lines, beside = page_lines(html)
+    while True:
+        article = _article([x for x in lines if x.beside is None or x.beside.read])
+        # An element that holds far more text than all that was found has the article in it, whatever its name.
+        held = [e for e in beside if e.guessed and not e.read and (e.parent is None or e.parent.read)
+                and e.chars >= max(SURGE_CHARS, MUCH_MORE * _chars(article))]
+        if not held:
+            return " ".join(text for _, text in article)
+        max(held, key=lambda e: e.chars).read = True
 
 
 def extracted(html: Column) -> Column:
