@@ -5,7 +5,7 @@ A page is cut into lines at its block elements.  Markup beside the article
 empty line, unless it holds far more text than the rest.  Text lengths are
 summed over a sliding window of lines: the article begins where the sum surges,
 and ends where it dives to nothing.  Inside an article element less text makes a
-surge, and text outside one does not count.
+surge, and text outside one counts only if there is more of it.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from rivulet.llm.common import prepare, read_table, text_slices
 
 WINDOW_LINES = 3
 SURGE_CHARS = 80               # window sum at which an article begins
-ARTICLE_SURGE_CHARS = 1        # the same inside an article element
+ARTICLE_SURGE_CHARS = 20       # the same inside an article element
 MUCH_MORE = 3                  # times the text found outside: an element with as much holds the article, whatever its name
 
 # Elements whose content is raw text or is never shown as text.
@@ -171,7 +171,13 @@ def _article(lines: list[Line]) -> list[tuple[int, str]]:
             outside.append((i, ""))
         (articles.setdefault(line.article, []) if line.article else outside).append((i, line.text))
     inside = [s for own in articles.values() for s in _stretches(own, ARTICLE_SURGE_CHARS)]
-    found = inside or _stretches(outside, SURGE_CHARS)
+    longest = max(map(_chars, inside), default=0)
+    found = _stretches(outside, SURGE_CHARS)
+    if max(map(_chars, found), default=0) > longest:
+        # There is more text outside: the article elements are teasers or parts, and text like any other.
+        found += [s for own in articles.values() for s in _stretches(own, SURGE_CHARS)]
+    else:
+        found = inside
     if not found:              # a page of a few words: where they are densest
         for own in (*articles.values(), outside):
             if any(text for _, text in own):
