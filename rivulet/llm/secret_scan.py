@@ -1,10 +1,12 @@
 """Secrets in whole texts: known formats, and random strings found by character Markov models.
 
-Two models of which character follows which are trained from samples that the
-corpus labels itself: what stands after a secret's name is a random string, any
-other word is an ordinary identifier.  A long token is a secret if its
-log-likelihood ratio outweighs how rare secrets are.  Everything is DataFrame
-functions; positions are code points and ends are exclusive.
+Two models of which character follows which are trained from what the corpus
+labels itself: what stands after a secret's name is a random string, all other
+words are ordinary.  Ordinary paths and identifiers are words put together, so a
+sign or a change to capitals inside them counts like the space between two words.
+A long token is a secret if its log-likelihood ratio outweighs how rare secrets
+are.  Everything is DataFrame functions; positions are code points and ends are
+exclusive.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import read_table
+from rivulet.llm.common import read_table, saved
 
 # Formats in the order in which spans with the same start are listed: name,
 # pattern, the group whose length counts, and the least length; shorter matches
@@ -29,19 +31,19 @@ FORMATS = (
 RANDOM = "random"
 PLACEHOLDER = "[SECRET]"
 
-TRAINING_ROWS = 4_000          # documents that the models are trained on, about
 LEAST_RANDOM = 20              # shortest token that is judged by the models
 BACK_OFF = 5.0                 # pairs' worth of a character's overall share in the ordinary model
+UNSEEN = 0.03                  # share of ordinary pairs that no count foretells
 SECRET_ODDS = 1e-6             # how likely a long token is a secret before it is looked at
 _TOKEN = "[A-Za-z0-9+/_=-]"
 _LONG_TOKEN = f"(?<!{_TOKEN}){_TOKEN}{{{LEAST_RANDOM},}}"
-# Ordinary words for training: shorter than what the models judge, so that no
-# unlabelled secret counts as ordinary.
-_WORD = f"(?<!{_TOKEN}){_TOKEN}{{6,{LEAST_RANDOM - 1}}}(?!{_TOKEN})"
-# The models' characters: letters, and one each for all digits and all signs.
+_BETWEEN_TOKENS = "[^A-Za-z0-9+/_=-]+"
+# The models' characters: letters in either case, and one each for all digits and for what joins words.
 _DIGITS, _SIGNS = "0123456789", "+/_=-"
-_CHARACTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0-"
+_CHARACTERS = "abcdefghijklmnopqrstuvwxyz0-"
 _STATES = len(_CHARACTERS)
+# Shares of a letter, a digit and a joint after each of them in strings drawn evenly from 64 characters.
+_EVEN = {"a": (0.0234, 0.156, 0.235), "0": (0.0313, 0.156, 0.031), "-": (0.0375, 0.025, 0.001)}
 _SPAN = "array<struct<start: bigint, kind: int, end: bigint>>"
 
 
@@ -77,65 +79,90 @@ def _hint(kind: int, text: Column) -> Column:
     return text.contains("AKIA") if kind == 1 else text.rlike("(?<![0-9a-f])[0-9a-f]{32}")
 
 
-def _states(token: Column) -> Column:
-    """A token's characters as state numbers of the models, from 0."""
-    plain = F.translate(token, _DIGITS + _SIGNS, "0" * len(_DIGITS) + "-" * len(_SIGNS))
-    return F.transform(F.split(plain, ""), lambda c: F.instr(F.lit(_CHARACTERS), c) - 1)
+def _folded(token: Column) -> Column:
+    """A token in the models' characters."""
+    parted = F.lower(F.regexp_replace(token, "(?<=[a-z])(?=[A-Z])", "-"))
+    return F.regexp_replace(F.translate(parted, _DIGITS + _SIGNS, "0" * len(_DIGITS) + "-" * len(_SIGNS)), "-+", "-")
 
 
-def _steps(token: Column) -> Column:
-    """The number of each character pair in a token."""
-    size = F.length(token) - 1
-    return F.zip_with(F.slice(_states(token), F.lit(1), size), F.slice(_states(token), F.lit(2), size),
-                      lambda a, b: a * _STATES + b)
+def _steps(folded: Column) -> Column:
+    """The number of each character pair in a folded token."""
+    states = F.transform(F.split(folded, ""), lambda c: F.instr(F.lit(_CHARACTERS), c) - 1)
+    size = F.length(folded) - 1
+    return F.zip_with(F.slice(states, F.lit(1), size), F.slice(states, F.lit(2), size), lambda a, b: a * _STATES + b)
 
 
-def fit_models(docs: DataFrame, most: int = TRAINING_ROWS) -> list[int]:
-    """Log-likelihood ratio (random to ordinary) of each character pair, in hundredths.
+def _ratio(token: Column, ratios: list[int]) -> Column:
+    table = F.lit(ratios)
+    return F.aggregate(_steps(_folded(token)), F.lit(0), lambda total, pair: total + F.get(table, pair))
 
-    Counts pairs in about ``most`` documents, taken by a hash of their text.
-    The random model is half uniform, so it also knows strings in formats that
-    the sample lacks.
-    """
-    share = min(1.0, most / max(1, docs.count()))
-    text = docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1).select("text")
-    _, pattern, group, least = NAMED
-    rest = F.regexp_replace("text", pattern, " ")
-    labelled = text.select(F.explode(F.concat(
-        F.transform(F.regexp_extract_all("text", F.lit(pattern), F.lit(group)),
-                    lambda t: F.struct(F.lit(True).alias("random"), F.regexp_replace(t, r"\.", "").alias("token"))),
-        F.transform(F.regexp_extract_all(rest, F.lit(_WORD), F.lit(0)),
-                    lambda t: F.struct(F.lit(False).alias("random"), t.alias("token"))))).alias("t")).select("t.*")
-    counted = (labelled.where((F.length("token") >= least) | ~F.col("random")).where(F.length("token") > 1)
-               .select("random", F.explode(_steps(F.col("token"))).alias("pair"))
-               .groupBy("random", "pair").count().collect())
-    counts = {kind: [0.0] * _STATES ** 2 for kind in (True, False)}
-    for kind, pair, n in counted:
-        counts[kind][pair] = float(n)
+
+def _least_ratio() -> int:
+    return round(-100 * math.log(SECRET_ODDS))
+
+
+def _kind(state: int) -> str:
+    return "a" if state < 26 else _CHARACTERS[state]
+
+
+def _ratios(random: list[float], ordinary: list[float]) -> list[int]:
+    """Log-likelihood ratio (random to ordinary) of each character pair, in hundredths."""
     # What follows a character in few ordinary words is taken from how common it is in all.
-    common = [sum(counts[False][state::_STATES]) + 0.1 for state in range(_STATES)]
+    common = [sum(ordinary[state::_STATES]) + 0.1 for state in range(_STATES)]
     total, ratios = sum(common), []
-    for row in range(0, _STATES ** 2, _STATES):
-        random, ordinary = (counts[kind][row:row + _STATES] for kind in (True, False))
-        some, many = sum(random), sum(ordinary)
-        for r, o, c in zip(random, ordinary, common, strict=True):
-            likely = 0.5 / _STATES + (0.5 * r / some if some else 0.5 / _STATES)
-            ratios.append(round(100 * math.log(likely * (many + BACK_OFF) / (o + BACK_OFF * c / total))))
+    for row in range(_STATES):
+        at = slice(row * _STATES, (row + 1) * _STATES)
+        some, many = sum(random[at]), sum(ordinary[at])
+        for state, (r, o) in enumerate(zip(random[at], ordinary[at], strict=True)):
+            even = _EVEN[_kind(row)]["a0-".index(_kind(state))]
+            likely = 0.5 * even + 0.5 * (r / some if some else even)
+            counted = (o + BACK_OFF * common[state] / total) / (many + BACK_OFF)
+            ratios.append(round(100 * math.log(likely / ((1 - UNSEEN) * counted + UNSEEN / _STATES))))
     return ratios
 
 
-def _random(text: Column, ratios: list[int], known: Column) -> Column:
-    """Spans of long tokens that the models call random and that no known format covers."""
-    table = F.lit(ratios)
-    least = round(-100 * math.log(SECRET_ODDS))
+def _pair_counts(tokens: DataFrame) -> list[float]:
+    """How often each character pair is in ``tokens`` (columns token and n), with what joins them to others."""
+    counts = [0.0] * _STATES ** 2
+    ends = F.regexp_replace(F.concat(F.lit("-"), _folded(F.col("token")), F.lit("-")), "-+", "-")
+    for pair, n in tokens.select("n", F.explode(_steps(ends)).alias("pair")).groupBy("pair").agg(F.sum("n")).collect():
+        counts[pair] = float(n)
+    return counts
+
+
+def fit_models(docs: DataFrame) -> list[int]:
+    """Log-likelihood ratio (random to ordinary) of each character pair, in hundredths.
+
+    Counts the tokens of all documents.  Long ones are ordinary if the model of
+    the short ones says so: else a random string would vouch for itself.  The
+    random model is half even, so it also knows strings in formats that the
+    corpus lacks.
+    """
+    _, pattern, group, least = NAMED
+    text = F.col("text")
+    labelled = (docs.where(_hint(0, text))
+                .select(F.explode(F.regexp_extract_all(text, F.lit(pattern), F.lit(group))).alias("token"))
+                .where(F.length("token") >= least)
+                .select(F.regexp_replace("token", r"\.", "").alias("token"), F.lit(1).alias("n")))
+    rest = text
+    for kind, (_, known, _, _) in enumerate(FORMATS):
+        shortest = known if kind != 2 else "[0-9a-f]{32,}"
+        rest = F.when(_hint(kind, text), F.regexp_replace(rest, shortest, " ")).otherwise(rest)
+    words = saved(docs.select(F.explode(F.split(rest, _BETWEEN_TOKENS)).alias("token")).where("token != ''")
+                  .groupBy("token").agg(F.count("*").alias("n")), "words")
+    random = _pair_counts(labelled)
+    is_long = F.length("token") >= LEAST_RANDOM
+    ordinary = _pair_counts(words.where(~is_long))
+    long = words.where(is_long).where(_ratio(F.col("token"), _ratios(random, ordinary)) < _least_ratio())
+    return _ratios(random, [a + b for a, b in zip(ordinary, _pair_counts(long), strict=True)])
 
-    def ratio(token: Column) -> Column:
-        return F.aggregate(_steps(token), F.lit(0), lambda total, pair: total + F.get(table, pair))
 
+def _random(text: Column, ratios: list[int], known: Column) -> Column:
+    """Spans of long tokens that the models call random and that no known format covers."""
     spans = _matches(text, text.rlike(_LONG_TOKEN), _LONG_TOKEN, 0, 0, len(FORMATS))
     return F.filter(spans, lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
-                    & (ratio(F.substring(text, s["start"].cast("int") + 1, (s["end"] - s["start"]).cast("int")))
-                       >= least))
+                    & (_ratio(F.substring(text, s["start"].cast("int") + 1, (s["end"] - s["start"]).cast("int")), ratios)
+                       >= _least_ratio()))
 
 
 def with_secrets(docs: DataFrame, name: str = "secrets") -> DataFrame:
