@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from rivulet.llm.common import prepare, read_table, saved, text_slices
 from rivulet.llm.html_text import extracted
 
-TRAINING_ROWS = 10_000         # documents with a declared language that the model is fitted on, about
-LANGUAGES = 64                 # languages the model tells apart, the most declared ones
+TRAINING_ROWS = 10_000         # documents of each declared language that the model is fitted on, about
 UNKNOWN = "und"
 GRAM_BUCKETS = 1 << 16
 EVIDENCE_GRAMS = 200           # a long text counts as this many independent character triples
@@ -87,32 +86,42 @@ def _shares(logs: np.ndarray) -> np.ndarray:
 
 
 def fit_text_model(docs: DataFrame, most: int = TRAINING_ROWS) -> TextModel:
-    """A model from about ``most`` documents with a declared language, taken by a hash of their text."""
+    """A model of every declared language, from about ``most`` documents of each, taken by a hash of their text."""
     declared = docs.where("declared is not null")
-    sizes = declared.groupBy("declared").count().orderBy(F.desc("count"), "declared").limit(LANGUAGES).collect()
-    languages = sorted(r[0] for r in sizes)
-    share = min(1.0, most / max(1, sum(r[1] for r in sizes)))
-    sample = declared.where(F.col("declared").isin(languages)).where(
-        F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
+    sizes = dict(declared.groupBy("declared").count().collect())
+    languages = sorted(sizes)
+    if not languages:
+        return TextModel([], np.zeros((0, GRAM_BUCKETS)))
+    number = {name: i for i, name in enumerate(languages)}
+    # Languages with more documents than that are thinned out; all others are read whole.
+    large = {name: int(most / n * 1_000_000_000) + 1 for name, n in sizes.items() if n > most}
+    sample = declared
+    if large:
+        below = F.create_map(*[F.lit(x) for pair in large.items() for x in pair])[F.col("declared")]
+        sample = declared.where(below.isNull() | (F.pmod(F.xxhash64("text"), F.lit(1_000_000_000)) < below))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((len(languages), GRAM_BUCKETS), np.int64)
+        counts: dict[int, np.ndarray] = {}
         for batch in batches:
             names, at = batch.column(0).to_pylist(), 0
             for texts in text_slices(batch.column(1).cast(pa.large_binary())):
                 for i, text in enumerate(texts, at):
+                    own = counts.setdefault(number[names[i]], np.zeros(GRAM_BUCKETS, np.int64))
                     for grams in _grams(text):
-                        counts[languages.index(names[i])] += np.bincount(grams, minlength=GRAM_BUCKETS)
+                        own += np.bincount(grams, minlength=GRAM_BUCKETS)
                 at += len(texts)
-        language, gram = np.nonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(language), pa.array(gram), pa.array(counts[language, gram])],
-                                         ["language", "gram", "n"])
+        for language, own in counts.items():
+            gram = np.flatnonzero(own)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(gram), language)), pa.array(gram), pa.array(own[gram])], ["language", "gram", "n"])
 
     found = (sample.select("declared", "text").mapInArrow(count, "language long, gram long, n long")
              .groupBy("language", "gram").agg(F.sum("n").alias("n")).toPandas())
     counts = np.zeros((len(languages), GRAM_BUCKETS))
     counts[found["language"].to_numpy(np.int64), found["gram"].to_numpy(np.int64)] = found["n"]
-    return TextModel(languages, counts)
+    # A language without a letter in its documents would look like no language at all.
+    known = counts.any(axis=1)
+    return TextModel([name for name, seen in zip(languages, known, strict=True) if seen], counts[known])
 
 
 def _text_shares(model: TextModel, text: Column) -> Column:
