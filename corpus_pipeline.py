@@ -1,7 +1,8 @@
 """Corpus pipeline: from crawled documents to packed training sequences.
 
 Each stage takes (spark, docs, base_dir) and returns the documents that go on,
-with the columns of ``documents``; the last returns the packed pieces.
+with the columns of ``documents``; the last returns the packed pieces with their
+token ids.
 """
 
 from __future__ import annotations
@@ -51,7 +52,7 @@ def mixed_to_weights(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 def packed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Pack the mixture into training sequences."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], WORD_MODEL))
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], WORD_MODEL), keep_ids=True)
 
 
 STAGES = [

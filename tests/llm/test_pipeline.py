@@ -3,6 +3,7 @@
 import random
 
 import corpus_pipeline
+from rivulet.llm.packing import END_ID
 
 
 def test_stages_keep_clean_documents(spark, tmp_path):
@@ -23,4 +24,6 @@ def test_stages_keep_clean_documents(spark, tmp_path):
     assert {r.doc_id for r in by_stage["language"]} == {*range(60), 100, 103}
     assert sorted(r.doc_id for r in by_stage["near-duplicates"]) in ([*range(60)], [*range(60), 103])
     assert not any("abcdefgh12345678" in r.text for r in by_stage["secrets"])
-    assert corpus_pipeline.run(spark, str(tmp_path)).count() >= 50
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert len(pieces) >= 50
+    assert all(len(p.ids) == p.length and p.ids[-1] == END_ID for p in pieces)
