@@ -4,7 +4,7 @@ Adjacent symbols whose union is a piece wait in an agenda, best score first and
 leftmost among equals; the top pair merges and offers its new neighbours.  No
 piece goes on past a space that follows other characters, nor past a line break,
 so a text is encoded word by word and each worker remembers the words it has met.
-Every batch is compared with the library's own result.
+The new words of every batch are compared with the library's own result.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import codecs
 import functools
 import os
 import re
+import struct
 from heapq import heapify, heappop, heappush
 from itertools import groupby
 
@@ -30,8 +31,7 @@ PIECE_MODEL = "piece_bpe_32k.model"
 _WORD = re.compile("▁*[^▁\n]+|▁+|\n")
 _SPACE = "▁"               # how pieces write a space
 _UNKNOWN = " ⁇ "           # how the library writes an unknown piece
-_LONGEST_KEPT = 64              # characters; longer words seldom come again
-_KEPT_CHARACTERS = 2_000_000    # characters of remembered words per worker
+_KEPT = 200_000                 # words met of late that a worker remembers, beside as many older ones
 
 
 def _replaced(error: UnicodeDecodeError) -> tuple[str, int]:
@@ -61,7 +61,9 @@ class PieceCodec:
             raise ValueError("not a merge-type model with bytes whose pieces end at a space or line break")
         self.cost = {p: -library.get_score(i) for p, i in self.id_of.items()}
         self.words: dict[str, bytes] = {}
-        self.room = _KEPT_CHARACTERS
+        self.older: dict[str, bytes] = {}
+        self.differing: set[str] = set()
+        self.begin, self.end = (np.array([i], "<u4").tobytes() for i in (library.bos_id(), library.eos_id()))
 
     def pieces(self, word: str) -> list[str]:
         """Merge the characters of a word until no two neighbours make a piece."""
@@ -86,26 +88,32 @@ class PieceCodec:
                 heappush(agenda, (cost[pair], start, pair))
         return [s for s in symbols if s]
 
-    def _word_ids(self, word: str) -> bytes:
-        ids: list[int] = []
-        for piece in self.pieces(word):
-            known = self.id_of.get(piece)
-            ids += [known] if known is not None else [self.id_of_byte[b] for b in piece.encode()]
-        found = np.array(ids, "<u4").tobytes()
-        if len(word) <= _LONGEST_KEPT:
-            self.room -= len(word)
-            if self.room < 0:
-                self.words.clear()
-                self.room = _KEPT_CHARACTERS
-            self.words[word] = found
-        return found
-
-    def encode(self, text: str) -> bytes:
-        """A text's ids between begin and end id, little-endian and 32 bits each."""
-        words = _WORD.findall(_SPACE + text.replace(" ", _SPACE)) if text else []
-        known = self.words.get
-        ends = [np.array([i], "<u4").tobytes() for i in (self.library.bos_id(), self.library.eos_id())]
-        return b"".join([ends[0], *[known(w) or self._word_ids(w) for w in words], ends[1]])
+    def _learn(self, words: list[str]) -> None:
+        """Encode words that have not been met of late, and compare with what the library makes of them."""
+        older, id_of, fresh = self.older, self.id_of, []
+        for word in words:
+            if word in older:
+                self.words[word] = older[word]
+            else:
+                fresh.append(word)
+        # A word stands behind a line break there: at the start of a text the library puts a space before it.
+        for word, wanted in zip(fresh, self.library.encode(["\n" + w for w in fresh], num_threads=1), strict=True):
+            ids: list[int] = []
+            for piece in self.pieces(word):
+                known = id_of.get(piece)
+                ids += [known] if known is not None else [self.id_of_byte[b] for b in piece.encode()]
+            if ids != wanted[2:]:
+                self.differing.add(word)
+            self.words[word] = struct.pack(f"<{len(ids)}I", *ids)
+
+    def encode(self, texts: list[str]) -> tuple[list[bytes], list[bool]]:
+        """Each text's ids between begin and end id, 32 bits each, and whether the library has the same for its words."""
+        split = [_WORD.findall(_SPACE + t.replace(" ", _SPACE)) if t else [] for t in texts]
+        if len(self.words) > _KEPT:
+            self.words, self.older = {}, self.words
+        self._learn(list(set().union(*split).difference(self.words)))
+        found = [b"".join([self.begin, *map(self.words.__getitem__, words), self.end]) for words in split]
+        return found, [not self.differing or self.differing.isdisjoint(words) for words in split]
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids; bytes that are no UTF-8 become replacement characters."""
@@ -139,10 +147,9 @@ def encoder(model: bytes):
     def encode(texts: pa.Array) -> pa.Array:
         codec, found, agrees = _codec(model), [], []
         for part in text_slices(texts):
-            ids = [codec.encode(t) for t in part]
-            wanted = codec.library.encode(part, add_bos=True, add_eos=True, num_threads=1)
-            agrees += [a == np.array(b, "<u4").tobytes() for a, b in zip(ids, wanted, strict=True)]
+            ids, same = codec.encode(part)
             found += ids
+            agrees += same
         return pa.StructArray.from_arrays([_lists(found), pa.array(agrees, pa.bool_())], ["ids", "agrees"])
 
     return encode
@@ -153,9 +160,9 @@ def decoder(model: bytes):
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        codec = _codec(model)
-        return pa.array([None if not row.is_valid else codec.decode(row.values.to_pylist()) for row in ids],
-                        pa.string())
+        codec, ends = _codec(model), ids.offsets.to_pylist()
+        return pa.array([codec.decode(ids.values[a:b].to_numpy().tolist()) if known else None for a, b, known
+                         in zip(ends, ends[1:], ids.is_valid().to_pylist(), strict=False)], pa.string())
 
     return decode
 
@@ -163,14 +170,15 @@ def decoder(model: bytes):
 @F.arrow_udf(BinaryType())
 def id_bytes(ids: pa.Array) -> pa.Array:
     """Arrays of ids as little-endian unsigned 32-bit integers."""
-    return pa.array([None if not row.is_valid else row.values.to_numpy().astype("<u4").tobytes() for row in ids],
-                    pa.binary())
+    ends = ids.offsets.to_pylist()
+    return pa.array([ids.values[a:b].to_numpy().astype("<u4").tobytes() if known else None for a, b, known
+                     in zip(ends, ends[1:], ids.is_valid().to_pylist(), strict=False)], pa.binary())
 
 
 def with_piece_ids(docs: DataFrame, model_path: str) -> DataFrame:
     """Ids of every document's whole text, with begin and end id: doc_id, ids and agrees.
 
-    ``agrees`` tells whether the library gives the same ids.  A null text counts
+    ``agrees`` tells whether the library gives the same ids for all its words.  A null text counts
     as empty and has the two outer ids alone; null doc_ids and repeated rows are
     kept as they are; other columns are ignored.
     """

@@ -1,17 +1,21 @@
 """Secrets in whole texts: known formats, and random strings found by character Markov models.
 
-Two models of which character follows which are trained from what the corpus
-labels itself: what stands after a secret's name is a random string, all other
-words are ordinary.  Ordinary paths and identifiers are words put together, so a
-sign or a change to capitals inside them counts like the space between two words.
-A long token is a secret if its log-likelihood ratio outweighs how rare secrets
-are.  Everything is DataFrame functions; positions are code points and ends are
+Two models of which character follows which are trained from labelled samples.
+Random strings are what stands after a secret's name in the corpus.  Ordinary
+identifiers are the names in Python's standard library and all other words of the
+corpus.  Ordinary paths and identifiers are words put together, so a sign or a
+change to capitals inside them counts like the space between two words.  A long
+token is a secret if its log-likelihood ratio outweighs how rare secrets are.  Everything is DataFrame functions; positions are code points and ends are
 exclusive.
 """
 
 from __future__ import annotations
 
+import functools
+import importlib
 import math
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +38,12 @@ PLACEHOLDER = "[SECRET]"
 LEAST_RANDOM = 20              # shortest token that is judged by the models
 BACK_OFF = 5.0                 # pairs' worth of a character's overall share in the ordinary model
 UNSEEN = 0.03                  # share of ordinary pairs that no count foretells
+NAMED_SHARE = 0.5              # weight of the named identifiers in the ordinary model; the corpus has the rest
+# Modules whose names are the labelled sample of ordinary identifiers.
+NAMING_MODULES = ("argparse", "asyncio", "builtins", "calendar", "collections", "configparser", "datetime", "decimal",
+                  "email.message", "http", "http.client", "inspect", "logging", "os", "pathlib", "shutil", "socket",
+                  "sqlite3", "statistics", "string", "subprocess", "tarfile", "threading", "traceback", "unittest",
+                  "urllib.parse", "urllib.request", "xml.dom.minidom", "zipfile")
 SECRET_ODDS = 1e-6             # how likely a long token is a secret before it is looked at
 _TOKEN = "[A-Za-z0-9+/_=-]"
 _LONG_TOKEN = f"(?<!{_TOKEN}){_TOKEN}{{{LEAST_RANDOM},}}"
@@ -105,19 +115,46 @@ def _kind(state: int) -> str:
     return "a" if state < 26 else _CHARACTERS[state]
 
 
-def _ratios(random: list[float], ordinary: list[float]) -> list[int]:
-    """Log-likelihood ratio (random to ordinary) of each character pair, in hundredths."""
-    # What follows a character in few ordinary words is taken from how common it is in all.
-    common = [sum(ordinary[state::_STATES]) + 0.1 for state in range(_STATES)]
-    total, ratios = sum(common), []
+@functools.cache
+def _named_pairs() -> tuple[float, ...]:
+    """How often each character pair is in the identifiers of the naming modules and their classes."""
+    names = set()
+    for module in map(importlib.import_module, NAMING_MODULES):
+        names.update(dir(module))
+        for value in vars(module).values():
+            if isinstance(value, type):
+                names.update(dir(value))
+    counts = [0.0] * _STATES ** 2
+    for name in names:
+        parted = re.sub("(?<=[a-z])(?=[A-Z])", "-", name).lower()
+        folded = re.sub("-+", "-", re.sub("[^a-z0]", "-", f"-{re.sub('[0-9]', '0', parted)}-"))
+        for one, other in zip(folded, folded[1:], strict=False):
+            counts[_CHARACTERS.index(one) * _STATES + _CHARACTERS.index(other)] += 1
+    return tuple(counts)
+
+
+def _shares(pairs: Sequence[float]) -> list[float]:
+    """How likely each character is after each other, given counted pairs."""
+    # What follows a character in few words is taken from how common it is in all.
+    common = [sum(pairs[state::_STATES]) + 0.1 for state in range(_STATES)]
+    total, shares = sum(common), []
     for row in range(_STATES):
-        at = slice(row * _STATES, (row + 1) * _STATES)
-        some, many = sum(random[at]), sum(ordinary[at])
-        for state, (r, o) in enumerate(zip(random[at], ordinary[at], strict=True)):
-            even = _EVEN[_kind(row)]["a0-".index(_kind(state))]
-            likely = 0.5 * even + 0.5 * (r / some if some else even)
-            counted = (o + BACK_OFF * common[state] / total) / (many + BACK_OFF)
-            ratios.append(round(100 * math.log(likely / ((1 - UNSEEN) * counted + UNSEEN / _STATES))))
+        counted = pairs[row * _STATES:(row + 1) * _STATES]
+        many = sum(counted) + BACK_OFF
+        shares += [(n + BACK_OFF * share / total) / many for n, share in zip(counted, common, strict=True)]
+    return shares
+
+
+def _ratios(random: Sequence[float], ordinary: Sequence[float]) -> list[int]:
+    """Log-likelihood ratio (random to ordinary) of each character pair, in hundredths."""
+    ratios = []
+    for pair, (named, met) in enumerate(zip(_shares(_named_pairs()), _shares(ordinary), strict=True)):
+        row, state = divmod(pair, _STATES)
+        some = sum(random[row * _STATES:(row + 1) * _STATES])
+        even = _EVEN[_kind(row)]["a0-".index(_kind(state))]
+        likely = 0.5 * even + 0.5 * (random[pair] / some if some else even)
+        known = NAMED_SHARE * named + (1 - NAMED_SHARE) * met
+        ratios.append(round(100 * math.log(likely / ((1 - UNSEEN) * known + UNSEEN / _STATES))))
     return ratios
 
 
@@ -157,10 +194,22 @@ def fit_models(docs: DataFrame) -> list[int]:
     return _ratios(random, [a + b for a, b in zip(ordinary, _pair_counts(long), strict=True)])
 
 
+def _outside(span: Column, known: Column) -> Column:
+    """What known spans leave of a span: stretches from its start or a known end to the next known start."""
+    near = F.filter(known, lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"]))
+    starts = F.filter(F.concat(F.array(span["start"]), F.transform(near, lambda k: k["end"])),
+                      lambda at: ~F.exists(near, lambda k: (k["start"] <= at) & (at < k["end"])))
+    return F.transform(F.array_distinct(starts), lambda at: F.struct(
+        at.alias("start"), span["kind"].alias("kind"),
+        F.coalesce(F.array_min(F.filter(F.transform(near, lambda k: k["start"]), lambda start: start >= at)),
+                   span["end"]).alias("end")))
+
+
 def _random(text: Column, ratios: list[int], known: Column) -> Column:
-    """Spans of long tokens that the models call random and that no known format covers."""
-    spans = _matches(text, text.rlike(_LONG_TOKEN), _LONG_TOKEN, 0, 0, len(FORMATS))
-    return F.filter(spans, lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
+    """Spans of long tokens, or of what known formats leave of them, that the models call random."""
+    tokens = _matches(text, text.rlike(_LONG_TOKEN), _LONG_TOKEN, 0, 0, len(FORMATS))
+    spans = F.when(F.size(known) > 0, F.flatten(F.transform(tokens, lambda t: _outside(t, known)))).otherwise(tokens)
+    return F.filter(spans, lambda s: (s["end"] - s["start"] >= LEAST_RANDOM)
                     & (_ratio(F.substring(text, s["start"].cast("int") + 1, (s["end"] - s["start"]).cast("int")), ratios)
                        >= _least_ratio()))
 
