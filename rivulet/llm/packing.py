@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.llm.common import prepare, read_table, saved, schema_with, text_slices
-from rivulet.llm.word_tokens import text_ids, word_tokenizer
+from rivulet.llm.word_tokens import WordModel, text_ids, word_tokenizer
 
 WORD_MODEL = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
@@ -127,13 +127,13 @@ class Places:
         return self.sequence[at] + number - self.first[at], self.offset[at]
 
 
-def _pieces(docs: DataFrame, tokenizer_file: str, capacity: int, keep_ids: bool) -> DataFrame:
+def _pieces(docs: DataFrame, model: WordModel, capacity: int, keep_ids: bool) -> DataFrame:
     """Every document's pieces, each numbered among the task's pieces of its length."""
     schema = schema_with(docs, "doc_id", "piece int, start long, length long, ids_crc32 long, task long, "
                          "nth long" + ", ids array<int>" * keep_ids)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, seen = word_tokenizer(tokenizer_file), np.zeros(capacity + 1, np.int64).tolist()
+        tokenizer, seen = word_tokenizer(model), np.zeros(capacity + 1, np.int64).tolist()
         task, end, step = TaskContext.get().partitionId(), END_ID.to_bytes(4, "little"), 4 * capacity
         for batch in batches:
             at = 0
@@ -183,7 +183,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENC
     spark = docs.sparkSession
     prepare(spark)
     with open(tokenizer_path, encoding="utf-8") as file:
-        pieces = saved(_pieces(docs, file.read(), capacity, keep_ids), "pieces")
+        pieces = saved(_pieces(docs, WordModel(file.read()), capacity, keep_ids), "pieces")
     per_task = pieces.groupBy("task", "length").agg(F.count("*").alias("n"))
     # One row for each length: at most ``capacity`` rows come to the driver.
     counts = np.zeros(capacity + 1, np.int64)

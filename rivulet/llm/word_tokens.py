@@ -12,12 +12,11 @@ import json
 import unicodedata
 
 import numpy as np
-from tokenizers import Tokenizer
 
 from rivulet.llm.merging import MergeTable, merge_all, spread
 
 _SPACE, _LETTER, _DIGIT, _OTHER = 1, 2, 3, 4
-_CACHED = 300_000          # distinct words remembered per Python worker
+_KEPT = 100_000            # words met of late that a Python worker remembers, beside as many older ones
 _LONGEST = 2_000           # bytes; a longer word goes to the library, which merges with a heap
 _BATCH_SYMBOLS = 500_000
 _WHITE_SPACE = {*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
@@ -31,11 +30,15 @@ def _byte_letters() -> list[str]:
     return [chr(b) if b in printable else chr(next(spare)) for b in range(256)]
 
 
-class WordTokenizer:
-    """Ids of single words; equal to the library's for the same file."""
+class WordModel:
+    """What a tokenizer file says, as small arrays that go to every worker.
+
+    Workers then need neither the parsed file nor, for all but the oddest words,
+    the library; either takes them as much memory as all else together.
+    """
 
     def __init__(self, file: str):
-        self.library = Tokenizer.from_str(file)
+        self.file = file
         spec = json.loads(file)
         model = spec["model"]
         vocab, suffix = model["vocab"], model["end_of_word_suffix"]
@@ -46,11 +49,32 @@ class WordTokenizer:
         self.inner = np.array([vocab[c] for c in letters], np.int64)
         self.last = np.array([vocab[c + suffix] for c in letters], np.int64)
         pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
-        self.table = MergeTable([vocab[a] for a, _ in pairs], [vocab[b] for _, b in pairs],
-                                range(len(pairs)), [vocab[a + b] for a, b in pairs])
+        self.merges = np.array([[vocab[a], vocab[b], vocab[a + b]] for a, b in pairs], np.int32)
         self.special = [t["content"].encode() for t in spec["added_tokens"]]
+
+    def __eq__(self, other: object) -> bool:
+        return isinstance(other, WordModel) and self.file == other.file
+
+    def __hash__(self) -> int:
+        return hash(self.file)
+
+
+class WordTokenizer:
+    """Ids of single words; equal to the library's for the same file."""
+
+    def __init__(self, model: WordModel):
+        self.file, self.inner, self.last, self.special = model.file, model.inner, model.last, model.special
+        left, right, merged = model.merges.T
+        self.table = MergeTable(left, right, range(len(merged)), merged)
         self.kinds = np.zeros(0x110000, np.uint8)
-        self.cache: dict[bytes, bytes] = {}
+        self.words: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+
+    @functools.cached_property
+    def library(self):
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_str(self.file)
 
     def ids(self, words: list[bytes]) -> list[bytes]:
         """The ids of each word as little-endian unsigned 32-bit integers."""
@@ -122,15 +146,18 @@ class WordTokenizer:
 
 
 @functools.lru_cache(maxsize=2)
-def word_tokenizer(file: str) -> WordTokenizer:
-    return WordTokenizer(file)
+def word_tokenizer(model: WordModel) -> WordTokenizer:
+    return WordTokenizer(model)
 
 
 def text_ids(texts: list[bytes], tokenizer: WordTokenizer) -> list[bytes]:
     """Ids of each text, little-endian and 32 bits each."""
-    split, cache = [t.split() for t in texts], tokenizer.cache
-    if len(cache) > _CACHED:
-        cache.clear()
-    new = list(set().union(*split).difference(cache))
-    cache.update(zip(new, tokenizer.ids(new), strict=True))
-    return [b"".join(map(cache.__getitem__, words)) for words in split]
+    split = [t.split() for t in texts]
+    if len(tokenizer.words) > _KEPT:
+        tokenizer.words, tokenizer.older = {}, tokenizer.words
+    words, older = tokenizer.words, tokenizer.older
+    unmet = set().union(*split).difference(words)
+    words.update((w, older[w]) for w in unmet & older.keys())
+    new = list(unmet.difference(older))
+    words.update(zip(new, tokenizer.ids(new), strict=True))
+    return [b"".join(map(words.__getitem__, parts)) for parts in split]
