@@ -152,10 +152,10 @@ def first_seen_running_distinct(df: DataFrame, order_col: str, item: str,
 
     A row adds one when it is the first occurrence of its item.  First
     occurrences come from a grouped ``min`` (partial aggregation, so a hot
-    item is cheap), then one global running sum gives the count.
+    item is cheap) and meet their rows by position, which no two rows share;
+    then one global running sum gives the count.
     """
-    firsts = df.groupBy(item).agg(F.min(order_col).alias("_first"))
-    flagged = (df.join(firsts, item, "left")
-                 .withColumn("_new", (F.col(order_col) == F.col("_first")).cast("long")))
-    built = Scan(flagged, [], [order_col], segments).sum(out, F.col("_new")).build()
-    return built.drop("_first", "_new")
+    firsts = (df.where(F.col(item).isNotNull()).groupBy(item).agg(F.min(order_col).alias(order_col))
+              .select(order_col, F.lit(1).alias("_new")))
+    flagged = df.join(firsts, order_col, "left")
+    return Scan(flagged, [], [order_col], segments).sum(out, F.coalesce("_new", F.lit(0))).build().drop("_new")

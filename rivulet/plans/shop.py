@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.operators.running import first_seen_running_distinct, running_count
+from rivulet.operators.running import first_seen_running_distinct, running_count, running_sum
 from rivulet.operators.routing import union_all
 from rivulet.sources.tables import read_table
 
@@ -51,6 +51,11 @@ def unique_visitors_running(spark: SparkSession, base_dir: str) -> DataFrame:
     return first_seen_running_distinct(pv, "seq", "user_id", "uv_count").select("seq", "user_id", "uv_count")
 
 
+def visitors_so_far(flagged: DataFrame) -> DataFrame:
+    """Running count of visitors from page views that say whether they are their user's first."""
+    return running_sum(flagged, [], ["seq"], "is_first", "uv_count").select("seq", "user_id", "uv_count")
+
+
 def channel_behavior_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Marketing events per (channel, behaviour); a null channel is its own group."""
     return read_table(spark, base_dir, "marketing_events").groupBy("channel", "behavior").count()

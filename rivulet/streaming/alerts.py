@@ -1,120 +1,64 @@
-"""Rising-level alerts as a stream with event-time timers.
+"""Rising-level alerts as a stream: the batch job's transition classes on rows in event-time order.
 
-Rows of a sensor arrive out of event-time order, so each key keeps a reorder
-buffer (list state).  An event-time timer fires once the watermark passes
-the oldest buffered row; the rows behind the watermark are then released in
-(ts, seq) order into the same transition classes the batch job uses
-(``RisingSingle`` / ``RisingEach``), and deadlines behind the watermark
-fire.  Another timer is set for the next buffered row and for every armed
-deadline.  Rows that arrive behind the watermark are dropped by Spark before
-they reach the operator, so the watermark delay must cover the disorder of
-the input; the end of input is marked by any row far in the future (use a
-key of its own and leave it out of the result).
+Readings that the watermark has passed are dropped before they reach the
+operator, so its delay must cover the disorder of the input.  The end of input
+is marked by any reading far in the future; give it a key of its own and leave
+that out of the result.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from rivulet.operators.alerts import ALERT_SCHEMA, RisingEach, RisingSingle
-from rivulet.session import ship_package
+from rivulet.operators import alerts
+from rivulet.operators.alerts import RisingEach, RisingSingle
+from rivulet.streaming.keyed import InEventOrder, processed
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-BUFFER_SCHEMA = "ts long, vc int, seq long"
-MACHINE_SCHEMA = "last int, armed long, newest long, pending array<long>"
 
+class RisingAlerts(InEventOrder):
+    """Per-sensor rising-level detector with one timer, or with one for each rise."""
 
-class RisingAlertProcessor(StatefulProcessor):
-    """Per-sensor reorder buffer plus the rising-level state machine."""
+    ROW = "seq:long, vc:int"
+    STATE = "last int, newest long, pending array<long>"
+    OUTPUT = alerts.ALERT_SCHEMA
 
     def __init__(self, policy: str, delay: int):
-        self.policy, self.delay = policy, delay
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.buffer = handle.getListState("buffer", BUFFER_SCHEMA)
-        self.machine_state = handle.getValueState("machine", MACHINE_SCHEMA)
+        self.single, self.delay = policy == "single", delay
 
-    # -- state machine (de)serialisation ------------------------------------
-    def _load(self):
-        saved = self.machine_state.get() if self.machine_state.exists() else None
-        if self.policy == "single":
-            m = RisingSingle(self.delay)
-            if saved is not None:
-                m.last, m.armed = saved[0], saved[1]
+    def _detector(self, kept):
+        last, newest, pending = kept or (None, None, [])
+        if self.single:
+            detector = RisingSingle(self.delay, last)
+            detector.armed = pending[0] if pending else None
         else:
-            m = RisingEach(self.delay)
-            if saved is not None:
-                m.last, m.newest, m.pending = saved[0], saved[2], set(saved[3] or [])
-        return m
+            detector = RisingEach(self.delay)
+            detector.last, detector.newest, detector.pending = last, newest, set(pending)
+        return detector
 
-    def _save(self, m) -> None:
-        if self.policy == "single":
-            self.machine_state.update((m.last, m.armed, None, []))
+    def _saved(self, detector, fired: list[int]):
+        if self.single:
+            kept = (detector.last, None, [] if detector.armed is None else [detector.armed])
         else:
-            self.machine_state.update((m.last, None, m.newest, sorted(m.pending)))
+            kept = (detector.last, detector.newest, sorted(detector.pending))
+        return kept, [(time,) for time in fired]
 
-    def _deadlines(self, m) -> list[int]:
-        if self.policy == "single":
-            return [] if m.armed is None else [m.armed]
-        return sorted(m.pending)
+    def step(self, kept, time, row):
+        detector = self._detector(kept)
+        return self._saved(detector, detector.feed(time, row[1]))
 
-    # -- callbacks ------------------------------------------------------------
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows))
-        new = list(zip(batch["ts"].astype("int64").tolist(), batch["vc"].astype("int64").tolist(),
-                       batch["seq"].astype("int64").tolist()))
-        self.buffer.appendList(new)
-        self.handle.registerTimer(min(t for t, _, _ in new) + 1)
-        return iter([])
+    def due(self, kept, until):
+        detector = self._detector(kept)
+        return self._saved(detector, detector.due(until))
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        watermark = timerValues.getCurrentWatermarkInMs()
-        buffered = sorted((tuple(r) for r in self.buffer.get()), key=lambda r: (r[0], r[2]))
-        ready = [r for r in buffered if r[0] < watermark]
-        waiting = [r for r in buffered if r[0] >= watermark]
-        m = self._load()
-        fired: list[int] = []
-        for t, v, _ in ready:
-            fired.extend(m.feed(int(t), int(v)))
-        fired.extend(m.due(watermark - 1))
-        self._save(m)
-        if waiting:
-            self.buffer.put(waiting)
-            self.handle.registerTimer(waiting[0][0] + 1)
-        else:
-            self.buffer.clear()
-        for d in self._deadlines(m):
-            self.handle.registerTimer(d + 1)
-        if fired:
-            yield pd.DataFrame({"id": [key[0]] * len(fired), "alert_ts": pd.Series(fired, dtype="int64")})
-
-    def close(self) -> None:
-        pass
+    def deadlines(self, kept):
+        return list(kept[2]) if kept else []
 
 
 def rising_alerts_stream(readings: DataFrame, policy: str = "single", delay: int = 5000,
                          watermark_delay: str = "15 minutes") -> DataFrame:
     """Streaming alerts (id, alert_ts) of the rising-level detector over a reading stream."""
-    spark = readings.sparkSession
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    ship_package(spark)
-    # The processor is also instantiated by a driver-side Python runner that
-    # does not see shipped archives, so its code travels inside the pickle.
-    from pyspark import cloudpickle
-
-    from rivulet.operators import alerts as batch_alerts
-    for module in (batch_alerts, sys.modules[__name__]):
-        cloudpickle.register_pickle_by_value(module)
     rows = (readings.where(F.col("vc").isNotNull())
-                    .select("id", "ts", "vc", "seq", F.timestamp_millis("ts").alias("et"))
-                    .withWatermark("et", watermark_delay))
-    return rows.groupBy("id").transformWithStateInPandas(
-        RisingAlertProcessor(policy, delay), ALERT_SCHEMA, "Append", "EventTime")
+            .select("id", F.col("ts").alias("time"), "vc", "seq", F.timestamp_millis("ts").alias("at"))
+            .withWatermark("at", watermark_delay))
+    return processed(rows, "id", RisingAlerts(policy, delay), "EventTime", alerts)

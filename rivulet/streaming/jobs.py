@@ -17,31 +17,47 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.functions.text import split_tokens
 from rivulet.schemas import SENSOR_RECORD_DDL
+from rivulet.session import DEFAULT_CONF
 from rivulet.sinks.topics import csv_messages, publish
 from rivulet.sources.topics import SERVERS, as_text, decode_csv, decode_json
 
 
-def _batch_writer(out_dir: str) -> Callable[[DataFrame, int], None]:
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
+def _batch_writer(out_dir: str, routes: list[str]) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        batch.write.mode("overwrite").partitionBy(*routes).parquet(f"{out_dir}/batch_id={batch_id}")
     return write
 
 
 def start(frame: DataFrame, out_dir: str, checkpoint: str, mode: str = "update",
-          trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
+          trigger: dict | None = None, name: str | None = None, route: str | None = None) -> StreamingQuery:
     """Start ``frame`` into ``out_dir`` with per-batch idempotent writes.
 
+    With ``route``, rows go to an output of their own for each value of that column.
+
     ``trigger`` defaults to ``{"availableNow": True}`` (consume what is there,
     then stop); pass ``{"processingTime": "5 seconds"}`` to run continuously
     with a checkpoint every five seconds.
     """
     writer = (frame.writeStream.outputMode(mode)
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_batch_writer(out_dir))
+              .foreachBatch(_batch_writer(out_dir, [route] if route else []))
               .trigger(**(trigger or {"availableNow": True})))
     if name:
         writer = writer.queryName(name)
-    return writer.start()
+    # A stream keeps the state store that is set when it starts; the session's own setting stays as it is.
+    conf = frame.sparkSession.conf
+    before = conf.get(STATE_STORE, None)
+    conf.set(STATE_STORE, DEFAULT_CONF[STATE_STORE])
+    try:
+        return writer.start()
+    finally:
+        if before is None:
+            conf.unset(STATE_STORE)
+        else:
+            conf.set(STATE_STORE, before)
 
 
 def run_to_end(query: StreamingQuery, timeout_s: int | None = None) -> None:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from rivulet.plans import orders, sensors, shop, words
-from rivulet.schemas import ORDER_EVENTS, RECEIPT_EVENTS, TEXT_LINES, USER_BEHAVIOR, WATER_READINGS
+from rivulet.schemas import ORDER_EVENTS, RECEIPT_EVENTS, TABLES, TEXT_LINES, WATER_READINGS
 from rivulet.sources.tables import read_table
-from rivulet.streaming import jobs, stateful
+from rivulet.streaming import jobs, keyed
+from rivulet.streaming.late_rows import with_lateness
 
 BASE = data_dir("sf0.001")
 
@@ -30,43 +31,69 @@ def rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
+def resumed(spark, table, job, columns, route=None):
+    """Rows that ``job`` writes when its stream is stopped after half of the input and resumed."""
+    out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
+
+    def run(folders):
+        stream = spark.readStream.schema(TABLES[table]).parquet(folders[table])
+        jobs.run_to_end(jobs.start(job(stream), out, ckpt, "append", route=route))
+
+    feed_in_two_steps(spark, [table], run)
+    return jobs.appended(spark, out, columns)
+
+
 def test_reconciliation_stream_survives_restart(spark):
     out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
 
     def run(folders):
         pays = spark.readStream.schema(ORDER_EVENTS).parquet(folders["order_events"])
         recs = spark.readStream.schema(RECEIPT_EVENTS).parquet(folders["receipt_events"])
-        merged = stateful.reconcile_stream_input(pays, recs)
-        jobs.run_to_end(stateful.start_batches(merged, stateful.reconcile_batches(out), ckpt))
+        jobs.run_to_end(jobs.start(keyed.reconciled(pays, recs), out, ckpt, "append"))
 
     feed_in_two_steps(spark, ["order_events", "receipt_events"], run)
-    got = rows(spark.read.parquet(f"{out}/result").select(
-        "tx_id", "order_id", "order_seq", "order_time", "receipt_seq", "pay_channel", "receipt_time"))
-    assert got == rows(orders.payment_reconciliation(spark, BASE))
+    wanted = orders.payment_reconciliation(spark, BASE)
+    assert rows(jobs.appended(spark, out, wanted.columns)) == rows(wanted)
 
 
-def test_first_of_each_level_stream_survives_restart(spark):
-    out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
+@pytest.mark.parametrize("table, job, batch", [
+    ("water_readings", keyed.first_of_each_level, sensors.first_of_each_level),
+    ("water_readings", keyed.level_jumps, sensors.level_jump_alerts),
+    ("water_readings", keyed.sum_changes, sensors.sum_by_id_changelog)])
+def test_keyed_stream_survives_restart(spark, table, job, batch):
+    wanted = batch(spark, BASE)
+    assert rows(resumed(spark, table, job, wanted.columns)) == rows(wanted)
 
-    def run(folders):
-        r = spark.readStream.schema(WATER_READINGS).parquet(folders["water_readings"])
-        jobs.run_to_end(stateful.start_batches(r, stateful.first_levels_batches(out), ckpt))
 
-    feed_in_two_steps(spark, ["water_readings"], run)
-    got = rows(spark.read.parquet(f"{out}/seen").select("id", "vc", "seq", "ts"))
-    assert got == rows(sensors.first_of_each_level(spark, BASE))
+def test_running_visitors_stream_survives_restart(spark):
+    flagged = resumed(spark, "user_behavior", keyed.flagged_visits, ["seq", "user_id", "is_first"])
+    assert rows(shop.visitors_so_far(flagged)) == rows(shop.unique_visitors_running(spark, BASE))
 
 
-def test_running_visitors_stream_survives_restart(spark):
-    out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
+@pytest.mark.parametrize("table, job, batches", [
+    ("order_events", keyed.order_outcomes, {"paid": orders.orders_paid_in_time, "timeout": orders.order_timeouts}),
+    ("login_events", keyed.login_failures, {None: orders.login_failure_pairs})])
+def test_patterns_on_a_disordered_stream_equal_batch(spark, table, job, batches):
+    out, ckpt, folder = tempfile.mkdtemp(), tempfile.mkdtemp(), tempfile.mkdtemp()
+    log = read_table(spark, BASE, table)
+    cut = log.approxQuantile("seq", [0.5], 0.0)[0]
+    # A row far in the future of a key of its own ends the input (made up for the test).
+    last = log.limit(1).withColumn("seq", F.lit(2**62)).withColumn("event_time", F.lit(4102444800)).withColumn(
+        log.columns[1], F.lit(-1).cast("long")).withColumn("event_type", F.lit("end"))
+    for step in (log.where(F.col("seq") < cut), log.where(F.col("seq") >= cut), last):
+        step.write.mode("append").parquet(folder)
+        stream = spark.readStream.schema(TABLES[table]).parquet(folder)
+        jobs.run_to_end(jobs.start(job(stream), out, ckpt, "append", route="status" if len(batches) > 1 else None))
+    for status, batch in batches.items():
+        found = spark.read.parquet(out)
+        wanted = batch(spark, BASE)
+        assert rows((found.where(F.col("status") == status) if status else found).select(wanted.columns)) == rows(wanted)
 
-    def run(folders):
-        ub = spark.readStream.schema(USER_BEHAVIOR).parquet(folders["user_behavior"])
-        jobs.run_to_end(stateful.start_batches(ub, stateful.running_visitors_batches(out), ckpt))
 
-    feed_in_two_steps(spark, ["user_behavior"], run)
-    got = rows(spark.read.parquet(f"{out}/result").select("seq", "user_id", "uv_count"))
-    assert got == rows(shop.unique_visitors_running(spark, BASE))
+def test_state_store_setting_of_the_session_stays(spark):
+    before = spark.conf.get(jobs.STATE_STORE, None)
+    resumed(spark, "water_readings", lambda r: r.select("seq"), ["seq"])
+    assert spark.conf.get(jobs.STATE_STORE, None) == before
 
 
 def test_word_count_stream_survives_restart(spark):
@@ -177,42 +204,16 @@ def test_event_time_windows_on_a_stream_equal_batch(spark, kind):
     assert got == rows(want)
 
 
-def test_changelog_stream_continues_across_restart(spark):
-    out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
-
-    def run(folders):
-        r = spark.readStream.schema(WATER_READINGS).option("maxFilesPerTrigger", 2).parquet(folders["water_readings"])
-        jobs.run_to_end(stateful.start_batches(r, stateful.changelog_batches(out), ckpt))
-
-    feed_in_two_steps(spark, ["water_readings"], run)
-    got = rows(spark.read.parquet(f"{out}/result").select("id", "seq", "step", "is_add", "vc_sum"))
-    assert got == rows(sensors.sum_by_id_changelog(spark, BASE))
-
-
-def test_late_rows_stream_equals_batch(spark):
-    out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
-
-    def run(folders):
-        r = (spark.readStream.schema(WATER_READINGS).option("maxFilesPerTrigger", 2)
-             .parquet(folders["water_readings"]).select("seq", "id", "ts", "vc"))
-        body = stateful.late_rows_batches(out, 6000, 2000, 2000, 2000)
-        jobs.run_to_end(stateful.start_batches(r, body, ckpt))
-
-    feed_in_two_steps(spark, ["water_readings"], run)
-    got = rows(spark.read.parquet(f"{out}/result").select("seq", "id", "ts", "vc", "wm"))
-    assert got == rows(sensors.late_rows_side_output(spark, BASE))
-
-
-def test_jump_alerts_stream_equals_batch(spark):
-    out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
-
-    def run(folders):
-        r = spark.readStream.schema(WATER_READINGS).parquet(folders["water_readings"])
-        jobs.run_to_end(stateful.start_batches(r, stateful.jump_alert_batches(out), ckpt))
-
-    feed_in_two_steps(spark, ["water_readings"], run)
-    got = rows(spark.read.parquet(f"{out}/result").select("seq", "id", "ts", "vc", "previous"))
-    assert got == rows(sensors.level_jump_alerts(spark, BASE))
+def test_late_rows_reach_their_own_output(spark):
+    """A reading is late if half of the input before it has moved the watermark past its last window."""
+    found = resumed(spark, "water_readings", lambda r: with_lateness(r, 6000, 2000, 2000, 2000),
+                    ["seq", "ts", "wm", "output"], route="output").collect()
+    log = {r.seq: r.ts for r in read_table(spark, BASE, "water_readings").collect()}
+    cut = read_table(spark, BASE, "water_readings").approxQuantile("seq", [0.5], 0.0)[0]
+    watermark = max(ts for seq, ts in log.items() if seq < cut) - 2000
+    late = {seq for seq, ts in log.items() if seq >= cut and watermark >= ts - ts % 2000 + 6000 + 1999}
+    assert {r.seq for r in found if r.output == "late"} == late and late
+    assert sorted(r.seq for r in found) == sorted(log)
 
 
 def test_sql_stream_plans_equal_their_batch_forms(spark):
@@ -220,15 +221,3 @@ def test_sql_stream_plans_equal_their_batch_forms(spark):
 
     assert rows(streams.sensor_1_rows_stream(spark, BASE)) == rows(sql_jobs.sensor_1_rows_sql(spark, BASE))
     assert rows(streams.readings_named_view_stream(spark, BASE)) == rows(sql_jobs.readings_named_view(spark, BASE))
-
-
-def test_page_view_stream_equals_batch(spark):
-    out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
-
-    def run(folders):
-        ub = spark.readStream.schema(USER_BEHAVIOR).parquet(folders["user_behavior"])
-        jobs.run_to_end(stateful.start_batches(ub, stateful.page_view_batches(out), ckpt))
-
-    feed_in_two_steps(spark, ["user_behavior"], run)
-    got = rows(spark.read.parquet(f"{out}/result").select("seq", "pv_count"))
-    assert got == rows(shop.page_views_running(spark, BASE))
