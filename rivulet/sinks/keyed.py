@@ -5,9 +5,8 @@ order, partially aggregated so a hot key costs one row per task), so each
 key is written once per batch and replays write the same content.  Writing
 goes through a client made once per task by ``client_factory``; clients must
 offer ``put_many(items)`` and ``close(error)``, where ``error`` is None after
-success.  ``FileKeyedClient`` is a
-replayable file-backed client; a Redis ``HSET`` or a search-index bulk client
-fits the same two methods.
+success.  A Redis ``HSET`` or a search-index bulk client fits these methods;
+``LineClient`` returns its items as lines for a folder of any file system.
 """
 
 from __future__ import annotations
@@ -15,12 +14,10 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterable
 
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from rivulet.session import ship_package
-from rivulet.sinks.pending import PendingFile
+from rivulet.sinks.writer import PartitionWriter, write_partitions
 
 
 def latest_per_key(df: DataFrame, key: str, order: str, value: str) -> DataFrame:
@@ -28,51 +25,49 @@ def latest_per_key(df: DataFrame, key: str, order: str, value: str) -> DataFrame
     return df.groupBy(key).agg(F.max_by(F.col(value), F.col(order)).alias(value))
 
 
-class FileKeyedClient:
-    """Writes (key, value) pairs as JSON lines into one file per partition under ``folder``.
+class LineClient:
+    """Keeps (key, value) pairs as lines of JSON."""
 
-    The file is named after the partition and appears only when the task has
-    succeeded, so a retried task replaces the output of an earlier attempt
-    instead of adding to it.  ``folder`` must be shared by all executors.
-    """
+    def put_many(self, items: Iterable[tuple[str, str]]) -> list[str]:
+        return [json.dumps({"key": k, "value": v}, ensure_ascii=False) for k, v in items]
+
+    def close(self, error: BaseException | None) -> None:
+        pass
+
+
+class KeyedWriter(PartitionWriter):
+    """Hands a task's rows to one client, ``batch_size`` at a time."""
+
+    def __init__(self, client_factory: Callable[[], object], batch_size: int):
+        self.client_factory, self.batch_size = client_factory, batch_size
+
+    def open(self, partition_id: int, epoch_id: int) -> bool:
+        self.client, self.items = self.client_factory(), []
+        return True
 
-    def __init__(self, folder: str):
-        ctx = TaskContext.get()
-        self.file = PendingFile(folder, f"part-{ctx.partitionId() if ctx else 0:05d}.jsonl")
+    def process(self, row: Row) -> Iterable[str] | None:
+        self.items.append(tuple(row))
+        return self.finish() if len(self.items) == self.batch_size else None
 
-    def put_many(self, items: Iterable[tuple[str, str]]) -> None:
-        self.file.write("".join(json.dumps({"key": k, "value": v}, ensure_ascii=False) + "\n" for k, v in items))
+    def finish(self) -> Iterable[str] | None:
+        items, self.items = self.items, []
+        return self.client.put_many(items) if items else None
 
     def close(self, error: BaseException | None) -> None:
-        self.file.close(error)
-
-
-def write_keyed(df: DataFrame, key: str, value: str, client_factory: Callable[[], object],
-                batch_size: int = 1000) -> None:
-    """Upsert (key, value) rows through a client opened once per task."""
-    ship_package(df.sparkSession)
-
-    def write_partition(rows):
-        client, error = client_factory(), None
-        try:
-            batch = []
-            for r in rows:
-                batch.append((r[key], r[value]))
-                if len(batch) >= batch_size:
-                    client.put_many(batch)
-                    batch = []
-            if batch:
-                client.put_many(batch)
-        except Exception as e:
-            error = e
-            raise
-        finally:
-            client.close(error)
-
-    df.select(key, value).foreachPartition(write_partition)
-
-
-def read_file_keyed(spark, folder: str, key: str = "id", value: str = "value") -> DataFrame:
-    """Content of a ``FileKeyedClient`` folder; the latest line per key wins."""
-    raw = spark.read.schema("key string, value string").json(f"{folder}/part-*.jsonl")
-    return raw.select(F.col("key").alias(key), F.col("value").alias(value))
+        self.client.close(error)
+
+
+def write_keyed(df: DataFrame, key: str, value: str, client_factory: Callable[[], object] = LineClient,
+                batch_size: int = 1000, folder: str | None = None, batch_id: int = 0) -> None:
+    """Upsert (key, value) rows through a client opened once per task.
+
+    Lines that the client returns go to ``folder``; there a later ``batch_id``
+    overwrites the keys of earlier ones, and a repeated one replaces itself.
+    """
+    write_partitions(df.select(key, value), KeyedWriter(client_factory, batch_size), folder, batch_id)
+
+
+def read_keyed(spark, folder: str, key: str = "id", value: str = "value") -> DataFrame:
+    """Content of a folder of keyed lines; the latest batch of each key wins."""
+    raw = spark.read.schema("key string, value string, batch_id bigint").json(folder)
+    return raw.groupBy(F.col("key").alias(key)).agg(F.max_by("value", "batch_id").alias(value))

@@ -3,73 +3,85 @@
 ``PartitionWriter`` has the shape of Spark's ``ForeachWriter``
 (``open(partition_id, epoch_id)``, ``process(row)``, ``close(error)``), so one
 class serves batch jobs (``write_partitions``) and streams
-(``writeStream.foreach(writer)``).
+(``writeStream.foreach(writer)``).  A writer may also return lines of text.
+Spark then writes them to a folder as it writes any output: on every file system
+it knows, and with a commit per task, so that a failed attempt leaves nothing.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from rivulet.session import ship_package
-from rivulet.sinks.pending import PendingFile
+
+LINES_AT_ONCE = 10_000
 
 
 class PartitionWriter:
-    """Base class: subclass and implement the three methods."""
+    """Base class: subclass and implement what the target needs."""
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
         return True
 
-    def process(self, row) -> None:
+    def process(self, row: Row) -> Iterable[str] | None:
         raise NotImplementedError
 
-    def close(self, error) -> None:
+    def finish(self) -> Iterable[str] | None:
+        """Called after the task's last row, before ``close``; writes what is still held back."""
+
+    def close(self, error: BaseException | None) -> None:
         pass
 
 
-class JsonFileWriter(PartitionWriter):
-    """Writes each task's rows as JSON lines into one file per (partition, epoch) under ``folder``.
+class JsonLines(PartitionWriter):
+    """Each row's ``fields`` as a line of JSON."""
 
-    The "connection" is the open file.  It appears on a clean close, so a
-    failed attempt leaves nothing behind and its retry writes the partition once.  ``folder`` must be shared by
-    all executors.
-    """
+    def __init__(self, fields: list[str]):
+        self.fields = fields
 
-    def __init__(self, folder: str, fields: list[str]):
-        self.folder, self.fields, self.file = folder, fields, None
+    def process(self, row: Row) -> list[str]:
+        return [json.dumps({f: row[f] for f in self.fields}, ensure_ascii=False)]
 
-    def open(self, partition_id: int, epoch_id: int) -> bool:
-        self.file = PendingFile(self.folder, f"part-{partition_id:05d}-{epoch_id}.jsonl")
-        return True
 
-    def process(self, row) -> None:
-        self.file.write(json.dumps({f: row[f] for f in self.fields}, ensure_ascii=False) + "\n")
+def _written(writer: PartitionWriter, batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
+    for batch in batches:
+        for values in batch.to_pylist():
+            yield from writer.process(Row(**values)) or ()
+    yield from writer.finish() or ()
 
-    def close(self, error) -> None:
-        if self.file is not None:
-            self.file.close(error)
 
+def write_partitions(df: DataFrame, writer: PartitionWriter, folder: str | None = None, epoch_id: int = 0) -> None:
+    """Run ``writer`` over every partition of a batch frame: open, process rows, finish, close.
 
-def write_partitions(df: DataFrame, writer: PartitionWriter, epoch_id: int = 0) -> None:
-    """Run ``writer`` over every partition of a batch frame: open, process rows, close."""
+    The lines it returns go to ``folder``/batch_id=``epoch_id``, in place of
+    those of an earlier run with that number; without a folder they are dropped.
+    """
     ship_package(df.sparkSession)
 
-    def run(rows):
-        ctx = TaskContext.get()
-        pid = ctx.partitionId() if ctx else 0
-        error = None
-        if not writer.open(pid, epoch_id):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not writer.open(TaskContext.get().partitionId(), epoch_id):
             return
+        error, lines = None, []
         try:
-            for r in rows:
-                writer.process(r)
+            for line in _written(writer, batches):
+                lines.append(line)
+                if len(lines) == LINES_AT_ONCE:
+                    yield pa.RecordBatch.from_arrays([pa.array(lines, pa.string())], ["value"])
+                    lines = []
+            yield pa.RecordBatch.from_arrays([pa.array(lines, pa.string())], ["value"])
         except Exception as e:
             error = e
             raise
         finally:
             writer.close(error)
 
-    df.foreachPartition(run)
+    lines = df.mapInArrow(run, "value string").write.mode("overwrite")
+    if folder is None:
+        lines.format("noop").save()
+    else:
+        lines.text(f"{folder}/batch_id={epoch_id}")

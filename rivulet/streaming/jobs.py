@@ -60,6 +60,24 @@ def start(frame: DataFrame, out_dir: str, checkpoint: str, mode: str = "update",
             conf.set(STATE_STORE, before)
 
 
+def topic_trigger(spark: SparkSession) -> dict:
+    """Topic jobs run on while messages come from brokers, and end with a folder of captured ones."""
+    return {"processingTime": "1 second"} if spark.conf.get(SERVERS, None) else {"availableNow": True}
+
+
+def start_topic_job(frame: DataFrame, out_dir: str, checkpoint: str, mode: str = "append") -> StreamingQuery:
+    """Start a job on topic messages; with brokers it runs until it is stopped."""
+    return start(frame, out_dir, checkpoint, mode, topic_trigger(frame.sparkSession))
+
+
+def settle(spark: SparkSession, query: StreamingQuery) -> None:
+    """Wait until a topic job has ended, or, if it runs on, until it has written what has arrived so far."""
+    if spark.conf.get(SERVERS, None):
+        query.processAllAvailable()
+    else:
+        run_to_end(query)
+
+
 def run_to_end(query: StreamingQuery, timeout_s: int | None = None) -> None:
     """Wait for an ``availableNow`` query; with a time limit, stop it and raise when that passes."""
     if timeout_s is None:
@@ -121,7 +139,7 @@ def start_csv_relay(messages: DataFrame, sink: str, out_dir: str, checkpoint: st
             publish(batch.sparkSession.table(sink).where(F.col("batch_id") == batch_id).select("value"), servers, topic)
 
     return (messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(insert)
-            .trigger(**(trigger or {"availableNow": True})).start())
+            .trigger(**(trigger or topic_trigger(spark))).start())
 
 
 def message_values(messages: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from conftest import data_dir
 from rivulet.functions.udfs import flat_map_with_setup
 from rivulet.plans import exports, ingest, sensors
 from rivulet.sinks import keyed
+from rivulet.sinks.writer import PartitionWriter, write_partitions
 from rivulet.sources.tables import read_table
 from rivulet.sources.topics import SERVERS, captured_messages, subscription
 from rivulet.streaming import jobs
@@ -52,25 +53,72 @@ def test_relay_inserts_exactly_the_matching_messages(spark):
 @pytest.mark.parametrize("scheme", ["", "file:", "file://"])
 def test_key_value_files_on_any_folder_name(spark, scheme):
     out = scheme + folder()
-    rows = spark.createDataFrame([("a", "1"), ("b", "ü")], "id string, value string")
-    for _ in range(2):
-        keyed.write_keyed(rows, "id", "value", lambda: keyed.FileKeyedClient(out))
-    assert bag(keyed.read_file_keyed(spark, out)) == [("a", "1"), ("b", "ü")]
+    first = spark.createDataFrame([("a", "1"), ("b", "ü")], "id string, value string")
+    later = spark.createDataFrame([("b", "line\nbreak"), ("c", "3")], "id string, value string")
+    for rows, batch_id in ((first, 0), (first, 0), (later, 1)):
+        keyed.write_keyed(rows, "id", "value", folder=out, batch_id=batch_id)
+    assert bag(keyed.read_keyed(spark, out)) == [("a", "1"), ("b", "line\nbreak"), ("c", "3")]
 
 
 def test_a_failed_task_publishes_no_file(spark):
     out = folder()
 
-    class Failing(keyed.FileKeyedClient):
+    class Failing(keyed.LineClient):
         def put_many(self, items):
-            super().put_many(items)
-            raise ValueError("connection lost")
+            if ("z", "1") in items:
+                raise ValueError("connection lost")
+            return super().put_many(items)
 
-    rows = spark.createDataFrame([("a", "1")], "id string, value string").coalesce(1)
+    rows = spark.createDataFrame([("a", "1"), ("z", "1")], "id string, value string").coalesce(1)
     with pytest.raises(Exception, match="connection lost"):
-        keyed.write_keyed(rows, "id", "value",
-                          lambda: Failing(out))
-    assert not [name for name in os.listdir(out) if not name.startswith(".")]
+        keyed.write_keyed(rows, "id", "value", Failing, batch_size=1, folder=out)
+    assert not [name for _, _, names in os.walk(out) for name in names if name.startswith("part")]
+
+
+def test_a_writer_opens_and_closes_once_per_task(spark):
+    log = folder()
+    os.mkdir(log)
+
+    class Noting(PartitionWriter):
+        def open(self, partition_id, epoch_id):
+            tempfile.mkstemp(prefix="open-", dir=log)
+            return True
+
+        def process(self, row):
+            assert row.id >= 0
+
+        def close(self, error):
+            tempfile.mkstemp(prefix=f"close-{error}-", dir=log)
+
+    write_partitions(spark.range(3000, numPartitions=3), Noting())
+    noted = os.listdir(log)
+    assert sum(n.startswith("open") for n in noted) == sum(n.startswith("close-None") for n in noted) == 3
+
+
+def test_rebalanced_partitions_are_even(spark):
+    sizes = [r[0] for r in sensors.rebalance_readings(spark, BASE).groupBy(F.spark_partition_id()).count()
+             .select("count").collect()]
+    assert len(sizes) > 1 and max(sizes) - min(sizes) <= 8
+
+
+@pytest.mark.parametrize("servers", [None, "broker:9092"])
+def test_topic_jobs_run_on_where_brokers_are_named(spark, servers):
+    source, out, checkpoint = folder(), folder(), folder()
+    messages = spark.createDataFrame([("a",)], "value string")
+    messages.write.parquet(source)
+    if servers:
+        spark.conf.set(SERVERS, servers)
+    try:
+        query = jobs.start_topic_job(captured_messages(spark, source), out, checkpoint)
+        jobs.settle(spark, query)
+        assert query.isActive == bool(servers)
+        messages.write.mode("append").parquet(source)
+        if servers:
+            jobs.settle(spark, query)
+        assert spark.read.parquet(out).count() == (2 if servers else 1)
+        query.stop()
+    finally:
+        spark.conf.unset(SERVERS)
 
 
 def test_topic_jobs_publish_where_brokers_are_named(spark, monkeypatch):
