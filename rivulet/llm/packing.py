@@ -137,7 +137,7 @@ def _pieces(docs: DataFrame, model: WordModel, capacity: int, keep_ids: bool) ->
         task, end, step = TaskContext.get().partitionId(), END_ID.to_bytes(4, "little"), 4 * capacity
         for batch in batches:
             at = 0
-            for texts in text_slices(batch.column(1).cast(pa.large_binary())):
+            for texts in text_slices(batch.column(1).cast(pa.large_binary()), 500_000):
                 doc, rows, kept = [], [], []
                 for i, ids in enumerate(text_ids(texts, tokenizer)):
                     ids += end
