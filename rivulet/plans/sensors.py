@@ -298,7 +298,11 @@ def control_labelled_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every reading labelled with the configuration set by the latest earlier control message."""
     data = readings(spark, base_dir).select("seq", "id")
     ctl = read_table(spark, base_dir, "control_messages").select("seq", "value")
-    labelled = label_by_latest_control(data, ctl, "seq", "value", "switch")
+    return switched_config(label_by_latest_control(data, ctl, "seq", "value"))
+
+
+def switched_config(labelled: DataFrame) -> DataFrame:
+    """The configuration that the ``switch`` of each reading stands for."""
     config = (F.when(F.col("switch") == "1", "config_1")
                .when(F.col("switch") == "2", "config_2").otherwise("config_other"))
     return labelled.select("seq", "id", F.coalesce(config, F.lit("config_other")).alias("config"))

@@ -9,7 +9,9 @@ exactly-once results.  Updating aggregates are written in ``update`` mode
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,17 +27,20 @@ from rivulet.sources.topics import SERVERS, as_text, decode_csv, decode_json
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
-def _batch_writer(out_dir: str, routes: list[str]) -> Callable[[DataFrame, int], None]:
+def _batch_writer(out_dir: str, routes: list[str],
+                  each: Callable[[DataFrame], DataFrame] | None) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy(*routes).parquet(f"{out_dir}/batch_id={batch_id}")
+        (each(batch) if each else batch).write.mode("overwrite").partitionBy(*routes).parquet(f"{out_dir}/batch_id={batch_id}")
     return write
 
 
 def start(frame: DataFrame, out_dir: str, checkpoint: str, mode: str = "update",
-          trigger: dict | None = None, name: str | None = None, route: str | None = None) -> StreamingQuery:
+          trigger: dict | None = None, name: str | None = None, route: str | None = None,
+          each: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
     """Start ``frame`` into ``out_dir`` with per-batch idempotent writes.
 
     With ``route``, rows go to an output of their own for each value of that column.
+    ``each`` is applied to every micro-batch before it is written, for work that also reads tables that grow.
 
     ``trigger`` defaults to ``{"availableNow": True}`` (consume what is there,
     then stop); pass ``{"processingTime": "5 seconds"}`` to run continuously
@@ -43,7 +48,7 @@ def start(frame: DataFrame, out_dir: str, checkpoint: str, mode: str = "update",
     """
     writer = (frame.writeStream.outputMode(mode)
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_batch_writer(out_dir, [route] if route else []))
+              .foreachBatch(_batch_writer(out_dir, [route] if route else [], each))
               .trigger(**(trigger or {"availableNow": True})))
     if name:
         writer = writer.queryName(name)
@@ -89,6 +94,23 @@ def run_to_end(query: StreamingQuery, timeout_s: int | None = None) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+def run_until_quiet(query: StreamingQuery, quiet_s: float) -> None:
+    """Let a stream with wall-clock timers run until a trigger ``quiet_s`` after its last input has ended; stop it."""
+    try:
+        last_input = time.time()
+        while query.isActive:
+            done = query.lastProgress
+            if done is None or done["numInputRows"]:
+                last_input = time.time()
+            elif datetime.fromisoformat(done["timestamp"]).timestamp() > last_input + quiet_s:
+                break
+            time.sleep(0.1)
+    finally:
+        query.stop()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+
+
 def run_until_caught_up(query: StreamingQuery) -> None:
     """Let a continuously triggered query process everything available, then stop it."""
     try:

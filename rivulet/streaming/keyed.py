@@ -90,6 +90,49 @@ class RetractingSum(InArrivalOrder):
         return (total,), [*old, Row(id=row.id, seq=row.seq, step=len(old) + 1, is_add=True, vc_sum=total)]
 
 
+class RecentCounts(InArrivalOrder):
+    """After every ``slide`` rows of a line, the sum over its last ``size`` rows, each counting one."""
+
+    STATE = "seen long, latest array<int>"
+    OUTPUT = "line string, emission_no long, last_seq long, total long"
+
+    def __init__(self, size: int, slide: int):
+        self.size, self.slide = size, slide
+
+    def step(self, kept, row):
+        seen, latest = (0, []) if kept is None else kept
+        seen, latest = seen + 1, [*latest, 1][-self.size:]
+        out = [Row(line=row.line, emission_no=seen // self.slide, last_seq=row.seq, total=sum(latest))]
+        return (seen, latest), out if seen % self.slide == 0 else []
+
+
+class WallClockNotices(StatefulProcessor):
+    """Every row with the wall-clock time it was processed at, and a notice ``delay_ms`` later.
+
+    Rows of a key that are processed at the same millisecond share a notice.
+    """
+
+    OUTPUT = "kind string, seq long, id string, at_ms long"
+
+    def __init__(self, delay_ms: int):
+        self.delay = delay_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        now = timerValues.getCurrentProcessingTimeInMs()
+        self.handle.registerTimer(now + self.delay)
+        for row in rows:
+            yield Row(kind="row", seq=row.seq, id=key[0], at_ms=now)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        yield Row(kind="notice", seq=None, id=key[0], at_ms=expiredTimerInfo.getExpiryTimeInMs())
+
+    def close(self) -> None:
+        pass
+
+
 class FirstVisits(StatefulProcessor):
     """Every page view, flagged if it is its user's first; of a user's rows only one is held at a time."""
 
@@ -307,6 +350,20 @@ def sum_changes(readings: DataFrame) -> DataFrame:
     return processed(readings.where("vc is not null").select("id", "vc", "seq"), "id", RetractingSum())
 
 
+def recent_line_counts(lines: DataFrame, size: int = 10, slide: int = 3) -> DataFrame:
+    """Sliding count windows of a stream of lines: every ``slide`` rows of a line, how many of its last ``size``."""
+    return processed(lines.select("line", "seq"), "line", RecentCounts(size, slide))
+
+
+def wall_clock_notices(readings: DataFrame, delay_ms: int = 1000) -> DataFrame:
+    """Readings of a stream as they are processed, and a notice per sensor ``delay_ms`` later.
+
+    Notices need no further input, but a trigger that keeps running.
+    """
+    found = processed(readings.select("id", "seq"), "id", WallClockNotices(delay_ms), "ProcessingTime")
+    return found.select("kind", "seq", "id", F.timestamp_millis("at_ms").alias("at"))
+
+
 def flagged_visits(behavior: DataFrame) -> DataFrame:
     """Page views of a stream with ``is_first`` on each user's first; its running sum counts the visitors."""
     return processed(behavior.where("behavior = 'pv'").select("user_id", "seq"), "user_id", FirstVisits())

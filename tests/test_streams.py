@@ -1,5 +1,6 @@
 """Streams stopped and resumed from their checkpoints equal one batch run."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -11,7 +12,9 @@ from rivulet.plans import orders, sensors, shop, words
 from rivulet.schemas import ORDER_EVENTS, RECEIPT_EVENTS, TABLES, TEXT_LINES, WATER_READINGS
 from rivulet.sources.tables import read_table
 from rivulet.streaming import jobs, keyed
+from rivulet.streaming.controls import labelled_as_of
 from rivulet.streaming.late_rows import with_lateness
+from rivulet.streaming.sessions import own_gap_sessions
 
 BASE = data_dir("sf0.001")
 
@@ -90,6 +93,69 @@ def test_patterns_on_a_disordered_stream_equal_batch(spark, table, job, batches)
         assert rows((found.where(F.col("status") == status) if status else found).select(wanted.columns)) == rows(wanted)
 
 
+def fed(spark, schema, steps, job, **options):
+    """What ``job`` writes for rows that arrive in steps, its stream stopped after each; a step may be a call."""
+    out, ckpt, folder = tempfile.mkdtemp(), tempfile.mkdtemp(), tempfile.mkdtemp()
+    for step in steps:
+        if callable(step):
+            step()
+            continue
+        spark.createDataFrame(step, schema).write.mode("append").parquet(folder)
+        stream = spark.readStream.schema(schema).parquet(folder)
+        jobs.run_to_end(jobs.start(job(stream), out, ckpt, "append", **options))
+    return spark.read.parquet(out).drop("batch_id")
+
+
+def test_sliding_count_windows_go_on_after_a_restart(spark):
+    lines = [(i, "a b" if i % 2 else None, None) for i in range(32)]
+    found = fed(spark, TEXT_LINES, [lines[:14], lines[14:]], keyed.recent_line_counts)
+    for line, last in (("a b", 1), (None, 0)):
+        got = sorted((r.emission_no, r.last_seq, r.total) for r in found.collect() if r.line == line)
+        assert got == [(n, 2 * (3 * n - 1) + last, min(3 * n, 10)) for n in range(1, 6)]
+
+
+def test_a_control_message_changes_later_labels_only(spark):
+    table = tempfile.mkdtemp()
+
+    def send(*messages):
+        return lambda: spark.createDataFrame(messages, "seq long, value string").write.mode("append").parquet(table)
+
+    label = labelled_as_of(lambda: spark.read.schema("seq long, value string").parquet(table), sensors.switched_config)
+    found = fed(spark, "seq long, id string", [
+        send(), [(1, "a"), (2, "b")], send((3, "1")), [(4, "a"), (6, None)],
+        send((7, "2"), (9, None)), [(8, "a"), (9, "b"), (10, "a")]], lambda r: r, each=label)
+    assert rows(found.select("seq", "config")) == [
+        (1, "config_other"), (2, "config_other"), (4, "config_1"), (6, "config_1"), (8, "config_2"),
+        (9, "config_2"), (10, "config_other")]
+
+
+def test_sessions_with_a_gap_per_row_touch_and_may_have_no_gap(spark):
+    def at(ms):
+        return dt.datetime(2025, 3, 3, tzinfo=dt.timezone.utc) + dt.timedelta(milliseconds=ms)
+
+    # Sensor, gap in ms, arrival in ms; the last row ends the input (made up for the test).
+    first = [("a", 500, 0), ("a", 100, 500), ("a", 0, 601), ("b", 0, 10), ("b", 0, 10)]
+    second = [("a", 10, 2000), ("a", 5000, 2005), ("a", 1, 7005), ("end", 0, 10**9)]
+    made = [[(i, key, gap, 1, at(ms)) for i, (key, gap, ms) in enumerate(step)] for step in (first, second)]
+    found = fed(spark, WATER_READINGS, made, own_gap_sessions).where("id != 'end'").select(
+        "id", F.unix_millis("session_start") - int(at(0).timestamp() * 1000),
+        F.unix_millis("session_end") - int(at(0).timestamp() * 1000), "row_count")
+    assert rows(found) == [("a", 0, 600, 2), ("a", 601, 601, 1), ("a", 2000, 7006, 3), ("b", 10, 10, 2)]
+
+
+def test_wall_clock_notices_need_no_further_input(spark):
+    out, ckpt, folder = tempfile.mkdtemp(), tempfile.mkdtemp(), tempfile.mkdtemp()
+    spark.createDataFrame([(1, "a"), (2, "a"), (3, "b")], "seq long, id string").write.mode("append").parquet(folder)
+    stream = spark.readStream.schema("seq long, id string").parquet(folder)
+    jobs.run_until_quiet(jobs.start(keyed.wall_clock_notices(stream), out, ckpt, "append",
+                                    trigger={"processingTime": "200 milliseconds"}), 2)
+    found = spark.read.parquet(out).collect()
+    echoed = {r.id: r.at for r in found if r.kind == "row"}
+    assert sorted(r.seq for r in found if r.kind == "row") == [1, 2, 3]
+    assert {r.id: r.at - echoed[r.id] for r in found if r.kind == "notice"} == dict.fromkeys("ab", dt.timedelta(seconds=1))
+    assert len(found) == 5
+
+
 def test_state_store_setting_of_the_session_stays(spark):
     before = spark.conf.get(jobs.STATE_STORE, None)
     resumed(spark, "water_readings", lambda r: r.select("seq"), ["seq"])
