@@ -206,7 +206,7 @@ def _entering_states(summary: DataFrame, segments: int | None) -> DataFrame:
     const = F.when(F.col("exit_fresh") == F.col("exit_carry"), F.col("exit_fresh"))
     swap = ((F.col("exit_fresh") != F.col("exit_carry")) & ~F.col("exit_fresh")).cast("long")
     counted = (Scan(summary.withColumn("_swap", swap).withColumn("_const", const), ["id"], ["chunk"], segments)
-               .sum("_swaps_before", F.col("_swap"), inclusive=False).build()
+               .sum("_swaps_before", F.col("_swap"), inclusive=False).build(chain=True)
                .withColumn("_swaps_before", F.coalesce(F.col("_swaps_before"), F.lit(0))))
     marked = (Scan(counted, ["id"], ["chunk"], segments)
               .last_present("_last_const", F.when(F.col("_const").isNotNull(),
@@ -235,7 +235,7 @@ def rising_alerts(readings: DataFrame, policy: str = "single", delay: int = 5000
                             F.col(value).alias("vc"), F.col(seq).alias("seq")))
     order = ["ts", "seq"]
     step1 = (Scan(rows, ["id"], order, segments)
-             .prev("_p", F.struct(F.col("ts").alias("ts"), F.col("vc").alias("vc"))).build())
+             .prev("_p", F.struct(F.col("ts").alias("ts"), F.col("vc").alias("vc"))).build(chain=True))
     rising = F.col("_p").isNull() | (F.col("vc") > F.col("_p.vc"))
     gap = F.col("_p").isNotNull() & ((F.col("ts") - F.col("_p.ts")) > delay)
     step1 = (step1.withColumn("_rise", rising).withColumn("_gap", gap)

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from rivulet.session import cut_lineage, int_conf
 
 SEG = "_seg"
+KEY = "_key"        # all keys as one struct: it is never null, so rows with a null key are joined like others
 ROWS_PER_SEGMENT_KEY = "spark.rivulet.scan.rowsPerSegment"
 LEAST_SEGMENTS = 4
 
@@ -106,7 +107,7 @@ def with_segments(df: DataFrame, lead_col: str, segments: int | None = None,
     keyed = df.withColumn("_seg_key", F.col(lead_col).cast("double"))
     bucketed = Bucketizer(splits=splits, inputCol="_seg_key", outputCol="_seg_d",
                           handleInvalid="keep").transform(keyed)
-    return (bucketed.withColumn(SEG, F.col("_seg_d").cast("int")).drop("_seg_key", "_seg_d"),
+    return (bucketed.withColumn(SEG, F.coalesce(F.col("_seg_d").cast("int"), F.lit(-1))).drop("_seg_key", "_seg_d"),
             len(splits) - 1)
 
 
@@ -178,19 +179,28 @@ class Scan:
         return self
 
     # -- evaluation -------------------------------------------------------
-    def build(self) -> DataFrame:
+    def build(self, chain: bool = False) -> DataFrame:
+        """The input with the requested columns.
+
+        With ``chain`` its rows keep their segment, for another scan over the
+        same keys and order: that one needs no statistics and uses the
+        partitioning that is there, so the rows are shuffled once for both.
+        """
         source = self.df
-        if self.segments is not None and self.segments <= 1:
-            plan = (1, [])
+        single = self.segments is not None and self.segments <= 1
+        if SEG in source.columns:
+            df, n = source, 1 if single else 2
         else:
-            plan = segment_plan(source, self.order[0], self.segments)
-        if plan[0] > 1 and _computed(source):
-            # Split into segments, the input is read twice more (per-segment
-            # summary and main pass); save a computed input once instead of
-            # recomputing its whole lineage each time.
-            source = cut_lineage(source)
-        df, n = with_segments(source, self.order[0], plan=plan)
-        local = Window.partitionBy(*self.keys, SEG).orderBy(*self.order)
+            plan = (1, []) if single else segment_plan(source, self.order[0], self.segments)
+            if plan[0] > 1 and _computed(source):
+                # Split into segments, the input is read twice more (per-segment
+                # summary and main pass); save a computed input once instead of
+                # recomputing its whole lineage each time.
+                source = cut_lineage(source)
+            df, n = with_segments(source, self.order[0], plan=plan)
+            if self.keys:
+                df = df.withColumn(KEY, F.struct(*self.keys))
+        local = Window.partitionBy(*self._group()).orderBy(*self.order)
         if n > 1:
             df = self._join_carries(df)
         out = df
@@ -200,14 +210,20 @@ class Scan:
                 out = _with_running_top3(out, spec.name, spec.expr, local, carry)
             else:
                 out = out.withColumn(spec.name, self._local(spec, local, n > 1))
-        drop = [SEG] + [c for c in out.columns if c.startswith("_carry_")]
+        if self.keys:
+            # Above the shuffle the keys come from the struct, so that rows carry them once.
+            out = out.withColumns({k: F.col(KEY)[k] for k in self.keys})
+        drop = [KEY, SEG] * (not chain) + [c for c in out.columns if c.startswith("_carry_")]
         return out.drop(*drop)
 
+    def _group(self) -> list[str]:
+        return [KEY, SEG] if self.keys else [SEG]
+
     def _order_struct(self) -> Column:
         return F.struct(*[F.col(c) for c in self.order])
 
     def _join_carries(self, df: DataFrame) -> DataFrame:
-        group = [*self.keys, SEG]
+        group = self._group()
         aggs: list[Column] = []
         for i, s in enumerate(self.specs):
             tag = f"_p{i}"
@@ -230,9 +246,8 @@ class Scan:
             if s.kind == "top3":
                 # Top three per segment come from a group limit, not an aggregate.
                 parts = parts.join(self._segment_top3(df, s, f"_p{i}"), group, "left")
-        before = Window.partitionBy(*self.keys).orderBy(SEG).rowsBetween(
-            Window.unboundedPreceding, -1)
-        pw = Window.partitionBy(*self.keys).orderBy(SEG)
+        pw = Window.partitionBy(*group[:-1]).orderBy(SEG)
+        before = pw.rowsBetween(Window.unboundedPreceding, -1)
         carries: list[Column] = []
         for i, s in enumerate(self.specs):
             tag, out = f"_p{i}", f"_carry_{i}"
@@ -261,7 +276,7 @@ class Scan:
         return df.join(carried, group, "left")
 
     def _segment_top3(self, df: DataFrame, s: _Spec, tag: str) -> DataFrame:
-        group = [*self.keys, SEG]
+        group = self._group()
         w = Window.partitionBy(*group).orderBy(F.col("_v").desc())
         # row_number <= 3 is planned as a per-partition group limit before the shuffle.
         top = (df.where(s.expr.isNotNull())

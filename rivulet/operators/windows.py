@@ -64,7 +64,7 @@ def gap_sessions(df: DataFrame, keys: Sequence[str], time_col: str, tie: str | S
     """
     order = [time_col, *([tie] if isinstance(tie, str) else tie)]
     prev = (Scan(df, list(keys), order, segments)
-            .prev("_pt", F.struct(F.col(time_col).alias("v"))).build())
+            .prev("_pt", F.struct(F.col(time_col).alias("v"))).build(chain=True))
     starts = prev.withColumn(
         "_start", (F.col("_pt").isNull() | ((F.col(time_col) - F.col("_pt.v")) > gap)).cast("long"))
     numbered = Scan(starts.drop("_pt"), list(keys), order, segments).sum(session, F.col("_start")).build()
@@ -80,7 +80,7 @@ def interval_sessions(df: DataFrame, keys: Sequence[str], start_col: str, end_co
     the largest end of all earlier rows of the key.  Adds ``session``.
     """
     reach = (Scan(df, list(keys), [start_col, tie], segments)
-             .max("_reach", F.col(end_col), inclusive=False).build())
+             .max("_reach", F.col(end_col), inclusive=False).build(chain=True))
     starts = reach.withColumn(
         "_opens", (F.col("_reach").isNull() | (F.col(start_col) > F.col("_reach"))).cast("long"))
     numbered = Scan(starts.drop("_reach"), list(keys), [start_col, tie], segments).sum(session, F.col("_opens")).build()

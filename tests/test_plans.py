@@ -6,6 +6,7 @@ import re
 import pytest
 
 from conftest import data_dir
+from rivulet.operators.windows import gap_sessions
 from rivulet.plans import orders, sensors, shop, words
 
 BASE = data_dir("sf0.01")
@@ -64,3 +65,12 @@ def test_places_after_the_third_are_labelled_by_number(spark):
     rows = spark.createDataFrame([("a", v) for v in (1, 2, 3, 4, 5)], "k string, v int")
     found = top_n_labelled(rows, ["k"], "v", n=4).collect()
     assert {(r["first"], r.top_n) for r in found} == {(5, "first"), (4, "second"), (3, "third"), (2, "4")}
+
+
+def test_chained_scans_shuffle_rows_once_and_carry_null_keys(spark):
+    rows = [(key, 10 * i, i) for i in range(40) for key in ("a", None)]
+    df = spark.createDataFrame(rows, "id string, ts long, seq long")
+    sessions = gap_sessions(df, ["id"], "ts", "seq", 5, segments=4)
+    assert sorted((r.id or "", r.seq, r.session_no) for r in sessions.collect()) == sorted(
+        (key or "", seq, seq + 1) for key, _, seq in rows)
+    assert "ReusedExchange" in sessions._jdf.queryExecution().executedPlan().toString()
