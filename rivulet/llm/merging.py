@@ -1,9 +1,9 @@
 """Byte-pair merging of many short symbol sequences at once, on ragged numpy arrays.
 
 The sequences lie one after another in a flat array.  Every round finds the
-lowest-ranked pair of each sequence (the leftmost of equals) and merges it in
-all sequences simultaneously; a sequence without a mergeable pair is done and
-leaves the arrays.
+lowest-ranked pair of each sequence and merges it in all sequences
+simultaneously, at all its places from left to right.  A sequence without a
+mergeable pair is done and leaves the arrays.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ class MergeTable:
         self.rank = np.append(np.asarray(rank, np.int64), _NEVER)
         self.merged = np.append(np.asarray(merged, np.int64), -1)
         self.none = len(self.keys) - 1
+        self.everywhere = self._everywhere(np.asarray(left, np.int64), np.asarray(right, np.int64))
         self.bits = max(4, int(16 * len(self.keys)).bit_length())
         self.slots = []
         left_over = np.arange(self.none)
@@ -37,6 +38,21 @@ class MergeTable:
             self.slots.append(slots)
             left_over = np.delete(left_over, first)
 
+    def _everywhere(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether a pair merges at all its places before any pair that this gives rise to.
+
+        That needs all pairs of its rank to merge into one symbol, and all pairs
+        with that symbol to rank behind it.
+        """
+        rank, merged = self.rank[:-1], self.merged[:-1]
+        symbols = 1 + max((int(x.max()) for x in (left, right, merged) if len(x)), default=0)
+        soonest = np.full(symbols, _NEVER)
+        np.minimum.at(soonest, left, rank)
+        np.minimum.at(soonest, right, rank)
+        _, first, group = np.unique(rank, return_index=True, return_inverse=True)
+        mixed = np.bincount(group, merged != merged[first][group], len(first)) > 0
+        return np.append((soonest[merged] > rank) & ~mixed[group], False)
+
     def _slot(self, keys: np.ndarray, table: int) -> np.ndarray:
         factor = np.uint64(0x9E3779B97F4A7C15 + 0x5851F42D4C957F2E * table & (1 << 64) - 1 | 1)
         return ((keys.astype(np.uint64) * factor) >> np.uint64(64 - self.bits)).astype(np.int64)
@@ -66,13 +82,23 @@ def merge_all(symbols: np.ndarray, sizes: np.ndarray, table: MergeTable):
     done_symbols, done_owner = [], []
     while len(symbols):
         starts = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
-        first = np.minimum.reduceat((table.rank[pair] << 32) | np.arange(len(pair)), starts)
+        ranks = table.rank[pair]
+        first = np.minimum.reduceat((ranks << 32) | np.arange(len(pair)), starts)
         live = (first >> 32) != _NEVER
         at = first[live] & 0xFFFFFFFF
         lengths = np.diff(np.r_[starts, len(symbols)])
         keep = np.repeat(live, lengths)
         done_symbols.append(symbols[~keep])
         done_owner.append(owner[~keep])
+        everywhere = table.everywhere[pair[at]]
+        lowest = np.full(len(starts), -1)
+        lowest[live] = np.where(everywhere, ranks[at], -1)
+        places = np.flatnonzero(ranks == np.repeat(lowest, lengths))
+        if len(places) > np.count_nonzero(everywhere):
+            # Of places that overlap, every other one from the left.
+            new = np.r_[True, np.diff(places) > 1]
+            places = places[(places - places[new][np.cumsum(new) - 1]) % 2 == 0]
+            at = np.r_[at[~everywhere], places]
         symbols[at] = table.merged[pair[at]]
         marks = np.zeros(len(symbols), bool)
         marks[at] = True

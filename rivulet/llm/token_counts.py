@@ -4,6 +4,8 @@ No piece of such a model continues past a space or a line break, so a text
 falls apart into pre-tokens: a word with the spaces before it, the spaces at a
 line's end, or a line break.  Distinct pre-tokens are merged in batches by
 rank-synchronous array merging (``merging``) and their counts summed per text.
+A pre-token is merged in parts, cut between characters that no piece has side by
+side, so that a paragraph written without spaces takes no more rounds than a word.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ import functools
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +30,6 @@ CONTEXT_TOKENS = 4096
 
 _PRE_TOKEN = re.compile(r" *[^ \n]+| +|\n")
 _SPACE = "\u2581"          # how the model's pieces write a space
-# A single unbroken pre-token longer than this is counted by the library: one
-# merge a round would take it as many rounds as it has symbols.
-_LONGEST = 2_000
 _CACHED = 300_000         # distinct pre-tokens remembered per Python worker
 _BATCH_SYMBOLS = 500_000
 
@@ -39,14 +38,14 @@ class PieceCounter:
     """Counts the tokens of pre-tokens for one SentencePiece BPE model."""
 
     def __init__(self, model: bytes):
-        self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
-        size = self.library.vocab_size()
+        library = sentencepiece.SentencePieceProcessor(model_proto=model)
+        size = library.vocab_size()
         pieces, scores = {}, {}
         for i in range(size):
-            if not (self.library.is_control(i) or self.library.is_unknown(i)
-                    or self.library.is_byte(i) or self.library.is_unused(i)):
-                pieces[self.library.id_to_piece(i)] = i
-                scores[i] = self.library.get_score(i)
+            if not (library.is_control(i) or library.is_unknown(i)
+                    or library.is_byte(i) or library.is_unused(i)):
+                pieces[library.id_to_piece(i)] = i
+                scores[i] = library.get_score(i)
         if any(_SPACE in p.lstrip(_SPACE) or "\n" in p for p in pieces):
             raise ValueError("the model has pieces that go on past a space or a line break")
         # A character outside the vocabulary is a symbol of its own that never
@@ -67,25 +66,27 @@ class PieceCounter:
                 if left is not None and right is not None:
                     rows.append((left, right, rank_of[scores[i]], i))
         self.table = MergeTable(*(zip(*rows, strict=True) if rows else ([], [], [], [])))
+        neighbours = {(a, b) for piece in pieces for a, b in pairwise(piece)}
+        self.neighbours = np.array(sorted((int(self.symbol_of[ord(a)]) << 32) | int(self.symbol_of[ord(b)])
+                                          for a, b in neighbours), np.int64)
 
     def count(self, pre_tokens: list[str]) -> np.ndarray:
         sizes = np.fromiter(map(len, pre_tokens), np.int64, len(pre_tokens))
         counts = np.zeros(len(pre_tokens), np.int64)
-        for i in np.flatnonzero(sizes > _LONGEST):
-            # The library puts a space before a text that it is given.
-            word = pre_tokens[i]
-            counts[i] = (len(self.library.encode(word[1:])) if word[0] == " "
-                         else len(self.library.encode("\n" + word)) - 2)
-        short = np.flatnonzero(sizes <= _LONGEST)
-        for start, stop in spread(sizes[short], _BATCH_SYMBOLS):
-            rows = short[start:stop]
-            flat = "".join([pre_tokens[i] for i in rows]).encode("utf-32-le")
-            symbols, lengths = merge_all(self.symbol_of[np.frombuffer(flat, np.uint32)],
-                                         sizes[rows], self.table)
+        for start, stop in spread(sizes, _BATCH_SYMBOLS):
+            flat = "".join(pre_tokens[start:stop]).encode("utf-32-le")
+            symbols = self.symbol_of[np.frombuffer(flat, np.uint32)]
+            ends = np.cumsum(sizes[start:stop])
+            cut = np.ones(len(symbols), bool)
+            cut[1:] = ~np.isin((symbols[:-1] << 32) | symbols[1:], self.neighbours)
+            cut[ends[:-1]] = True
+            parts = np.flatnonzero(cut)
+            symbols, lengths = merge_all(symbols, np.diff(np.r_[parts, len(symbols)]), self.table)
             code = symbols - self.known
             tokens = 1 + np.where(code >= 0, (code >= 0x80).astype(np.int64) + (code >= 0x800)
                                   + (code >= 0x10000), 0)
-            counts[rows] = np.bincount(np.repeat(np.arange(len(rows)), lengths), tokens, len(rows))
+            pre_token = np.searchsorted(ends, parts, "right")
+            counts[start:stop] = np.bincount(np.repeat(pre_token, lengths), tokens, stop - start)
         return counts
 
 
