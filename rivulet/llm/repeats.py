@@ -7,17 +7,20 @@ equal anchors, and neighbouring windows mostly share one:
 1. Anchors are counted over all documents.  Those that recur set bits in a
    bitmap of fixed size; a bit set by chance only costs work.
 2. Windows with such an anchor are compared, grouped by anchor; windows that
-   occur twice are the confirmed recurring passages.
-3. Each task compiles its documents' passages into an Aho-Corasick automaton
-   over word numbers and streams its documents through it; every word that a
-   passage covers is removed.
+   occur twice are confirmed.  The documents are split into shards by a hash,
+   and each shard learns one place of every confirmed window that it holds.
+3. Each shard compiles the passages at these places into an Aho-Corasick
+   automaton over word numbers and streams all its documents through it.  The
+   automaton finds every other occurrence, whole or in part, and compares it
+   word by word; what an occurrence of a window or more covers is removed.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import compress
+from itertools import compress, repeat
 
 import ahocorasick
 import numpy as np
@@ -34,6 +37,8 @@ BITMAP_BITS = 1 << 28          # 32 MB, whatever the size of the corpus
 HOT_SHARE = 10_000             # an anchor with more than one in so many occurrences is hot
 _TOGETHER = 1_000_000          # candidate windows that a task looks at together
 _BUCKET_WINDOWS = 200_000      # windows compared in one group, about
+_SHARD_BYTES = 4_000_000       # text in one shard, at most about
+_MANY_COPIES = 1_000           # rows alike in number and text that need not share a shard
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _FLIP = bytes([1, 0]) + bytes(254)
 
@@ -106,12 +111,12 @@ def _recurring_anchors(docs: DataFrame, window: int, anchor: int):
     return bitmap, np.sort(np.array(hot, np.int64)), total
 
 
-def _candidates(docs: DataFrame, window: int, anchor: int) -> DataFrame:
+def _candidates(docs: DataFrame, window: int, anchor: int, shift: int) -> DataFrame:
     """Windows with a recurring anchor, as lists by bucket.
 
     Windows that occur twice among those a task has at hand are confirmed there
-    (bucket -1); for the others of the corpus to meet, one copy without a place
-    (start -1) goes on.  So a window of a passage that a third of all documents
+    (bucket -1), with one place for each shard; for the others of the corpus to
+    meet, one copy without a place (start -1) goes on.  So a window of a passage that a third of all documents
     share is one entry for very many documents.  Buckets follow the anchor, or for a hot anchor
     the window itself.
     """
@@ -123,31 +128,42 @@ def _candidates(docs: DataFrame, window: int, anchor: int) -> DataFrame:
         bitmap, hot = shared.value
         parts, size = [], 0
         for batch in batches:
-            keys, at = batch.column(0).to_numpy(), 0
+            keys, copied, at = batch.column(0).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False), 0
             for texts in text_slices(batch.column(1).cast(pa.large_binary())):
                 text, start, _, anchors, windows = hashed_windows(texts, window, anchor)
                 bit = anchors.view(np.int64) % BITMAP_BITS
                 rows = np.flatnonzero(bitmap[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
                 spread = np.where(np.isin(anchors[rows].view(np.int64), hot), windows[rows], anchors[rows])
                 parts.append((_mixed(spread) % np.uint64(buckets), windows[rows], keys[at + text[rows]],
-                              start[rows]))
+                              np.where(copied[at + text[rows]], -1, start[rows])))
                 at += len(texts)
                 size += len(rows)
                 if size >= _TOGETHER:
-                    yield _once_each(parts)
+                    yield _once_each(parts, shift)
                     parts, size = [], 0
         if parts:
-            yield _once_each(parts)
+            yield _once_each(parts, shift)
 
-    return docs.select("key", "text").mapInArrow(
+    return docs.select("key", "text", "copied").mapInArrow(
         find, "bucket long, windows array<long>, keys array<long>, starts array<long>")
 
 
-def _once_each(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    """Windows that these parts hold twice with their places, and one entry for every distinct window."""
+def _one_a_shard(windows: np.ndarray, keys: np.ndarray, starts: np.ndarray, shift: int) -> np.ndarray:
+    """Index of the first place of each window in each shard; the places come sorted by window and key."""
+    rows = np.flatnonzero(starts >= 0)
+    shard, window = keys[rows].view(np.uint64) >> np.uint64(shift), windows[rows]
+    return rows[np.r_[True, (shard[1:] != shard[:-1]) | (window[1:] != window[:-1])][:len(rows)]]
+
+
+def _once_each(parts: list[tuple[np.ndarray, ...]], shift: int) -> pa.RecordBatch:
+    """Places of the windows that these parts hold twice, and one entry for every distinct window."""
     bucket, windows, key, start = (np.concatenate(c) for c in zip(*parts, strict=True))
-    _, first, inverse, n = np.unique(windows, return_index=True, return_inverse=True, return_counts=True)
-    twice = np.flatnonzero(n[inverse] > 1)
+    order = np.lexsort((key, windows))
+    bucket, windows, key, start = bucket[order], windows[order], key[order], start[order]
+    first = np.flatnonzero(np.r_[True, windows[1:] != windows[:-1]][:len(windows)])
+    n = np.diff(np.r_[first, len(windows)])
+    again = np.flatnonzero(np.repeat(n > 1, n))
+    twice = again[_one_a_shard(windows[again], key[again], start[again], shift)]
     place = np.where(n > 1, -1, start[first])
     order = np.argsort(bucket[first], kind="stable")
     place, first = place[order], first[order]
@@ -174,18 +190,18 @@ def _runs(keys: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
     return [keys[new], starts[new], starts[end]]
 
 
-def _confirmed(candidates: DataFrame) -> DataFrame:
-    """Runs of windows that occur at least twice: key, first and last start word."""
+def _confirmed(candidates: DataFrame, shift: int) -> DataFrame:
+    """Runs of windows that occur at least twice, each once or more in every shard: key, first and last start word."""
     schema = "key long, first long, last long"
     names = ["key", "first", "last"]
 
     def compare(bucket: pa.Table) -> pa.Table:
         windows, keys, starts = (np.concatenate([c.values.to_numpy() for c in bucket[x].combine_chunks()])
                                  for x in ("windows", "keys", "starts"))
-        order = np.argsort(windows)
+        order = np.lexsort((keys, windows))
         same = windows[order][1:] == windows[order][:-1]
         rows = order[np.r_[False, same] | np.r_[same, False]]
-        rows = rows[starts[rows] >= 0]
+        rows = rows[_one_a_shard(windows[rows], keys[rows], starts[rows], shift)]
         return pa.table(_runs(keys[rows], starts[rows]), names)
 
     def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,35 +215,78 @@ def _confirmed(candidates: DataFrame) -> DataFrame:
     return across.union(within)
 
 
-def removed_words(split: list[list[bytes]], passages: list[list[tuple[int, int]]]) -> list[bytearray]:
-    """For each text a flag for every word: 1 if an occurrence of any text's passage covers it.
+def _alike(one: np.ndarray, other: np.ndarray) -> int:
+    """How many words two texts of the same length have in common from their start on."""
+    at, step = 0, 64
+    while at < len(one):
+        differ = one[at:at + step] != other[at:at + step]
+        if differ.any():
+            return at + int(differ.argmax())
+        at, step = at + step, 4 * step
+    return len(one)
+
+
+class PassageFinder:
+    """Finds where texts share at least a window of words with any of some passages.
+
+    The automaton holds the passages in blocks of half a window, one after
+    another: a window of a passage always holds a whole block.  From each block
+    found, the text is compared with the passage in both directions.
+    """
 
-    ``passages`` gives for each text the first and last word of its passages.
+    def __init__(self, passages: list[list[bytes]], window: int):
+        self.window, self.block = window, (window + 1) // 2
+        self.number: dict[bytes, int] = {}
+        numbered = {tuple(self.number.setdefault(w, len(self.number) + 1) for w in words) for words in passages}
+        places: dict[tuple[int, ...], list[tuple[int, int]]] = {}
+        for i, words in enumerate(numbered):
+            for at in range(0, len(words) - self.block + 1, self.block):
+                places.setdefault(words[at:at + self.block], []).append((i, at))
+        self.passages = [np.array(words, np.uint32) for words in numbered]
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+        for block, where in places.items():
+            self.automaton.add_word(block, where)
+        self.automaton.make_automaton()
+
+    def covered(self, words: list[bytes]) -> bytearray:
+        """A flag for every word of a text: 1 if it lies in such a shared stretch."""
+        flags = bytearray(len(words))
+        if not self.passages or len(words) < self.window:
+            return flags
+        numbers = tuple(map(self.number.get, words, repeat(0)))
+        text = np.array(numbers, np.uint32)
+        compared: dict[tuple[int, int], int] = {}
+        for end, places in self.automaton.iter(numbers):
+            start = end - self.block + 1
+            for i, at in places:
+                passage = self.passages[i]
+                before, after = min(start, at), min(len(text) - start, len(passage) - at)
+                if (flags.find(0, start - before, start + after) < 0
+                        or compared.get((i, start - at), 0) > start):
+                    continue
+                first = start - _alike(text[start - before:start][::-1], passage[at - before:at][::-1])
+                last = start + _alike(text[start:start + after], passage[at:at + after])
+                compared[i, start - at] = last
+                if last - first >= self.window:
+                    flags[first:last] = b"\1" * (last - first)
+        return flags
+
+
+def _with_shards(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Documents with key, shard and copied, and by how many bits a key is shifted to give its shard.
+
+    ``copied`` marks rows of which there are very many alike.  All their words
+    occur elsewhere, so they need no shard, and no shard has to hold them all.
     """
-    number: dict[bytes, int] = {}
-    texts = [tuple(number.setdefault(w, len(number)) for w in words) for words in split]
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
-    for text, spans in zip(texts, passages, strict=True):
-        for first, last in spans:
-            automaton.add_word(text[first:last + 1])
-    flags = [bytearray(len(t)) for t in texts]
-    if len(automaton):
-        automaton.make_automaton()
-        for text, flag in zip(texts, flags, strict=True):
-            for end, size in automaton.iter(text):
-                flag[end - size + 1:end + 1] = b"\1" * size
-    return flags
-
-
-def _merged(runs, window: int) -> list[tuple[int, int]]:
-    """Passages (first and last word) from runs of windows; runs that follow on each other are one."""
-    passages: list[tuple[int, int]] = []
-    for first, last in sorted((r["first"], r["last"]) for r in runs or ()):
-        if passages and first <= passages[-1][1] + 1:
-            passages[-1] = (passages[-1][0], max(last, passages[-1][1]))
-        else:
-            passages.append((first, last))
-    return [(first, last + window - 1) for first, last in passages]
+    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
+    sizes = saved(docs.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("text")).alias("size")),
+                  "sizes")
+    total = sizes.agg(F.sum("size")).first()[0] or 0
+    shift = 64 - max(1, (total // _SHARD_BYTES).bit_length())
+    many = sizes.where(F.col("n") >= _MANY_COPIES).select("key", F.lit(True).alias("copied"))
+    return docs.join(many, "key", "left").select(
+        "doc_id", "text", "key", F.shiftrightunsigned("key", shift).alias("shard"),
+        F.coalesce("copied", F.lit(False)).alias("copied")), shift
 
 
 def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS, anchor: int = ANCHOR_WORDS,
@@ -241,31 +300,50 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS, anchor: int = A
     kept; a repeated row counts as another place, so both lose its windows.
     """
     prepare(docs.sparkSession)
-    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
-    runs = _confirmed(saved(_candidates(docs, window, anchor), "windows"))
-    per_text = runs.groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+    docs, shift = _with_shards(docs)
+    runs = _confirmed(saved(_candidates(docs, window, anchor, shift), "windows"), shift)
+    runs = runs.withColumn("shard", F.shiftrightunsigned("key", shift))
     schema = schema_with(docs, "doc_id", "n_words long, n_removed long, kept_sha256 string"
                          + ", kept_text string" * keep_text)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = schema.names
+
+    def rows(ids: pa.Array, split: list[list[bytes]], flags: list[bytearray]) -> pa.RecordBatch:
+        kept = [b" ".join(compress(w, f.translate(_FLIP))) for w, f in zip(split, flags, strict=True)]
+        columns = [ids, pa.array([len(w) for w in split], pa.int64()), pa.array([sum(f) for f in flags], pa.int64()),
+                   pa.array([hashlib.sha256(k).hexdigest() for k in kept], pa.string())]
+        if keep_text:
+            columns.append(pa.array(kept, pa.binary()).cast(pa.string()))
+        return pa.RecordBatch.from_arrays(columns, names)
+
+    def cut(shard: pa.Table, runs: pa.Table) -> pa.Table:
+        passages = defaultdict(list)
+        for key, first, last in zip(*(runs[c].to_pylist() for c in ("key", "first", "last")), strict=True):
+            passages[key].append((first, last + window))
+        texts, words = shard["text"].cast(pa.large_binary()), []
+        for i, key in enumerate(shard["key"].to_pylist()):
+            if spans := passages.pop(key, None):
+                split = texts[i].as_py().split()
+                words += [split[first:end] for first, end in spans]
+        finder, found, at = PassageFinder(words, window), [], 0
+        for part in text_slices(texts):
+            split = [t.split() for t in part]
+            ids = shard["doc_id"].slice(at, len(part)).combine_chunks()
+            found.append(rows(ids, split, [finder.covered(w) for w in split]))
+            at += len(part)
+        return pa.Table.from_batches(found) if found else pa.table([[]] * len(names), names)
+
+    def cut_copied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for texts in text_slices(batch.column(1).cast(pa.large_binary())):
-                split = [t.split() for t in texts]
-                runs = [_merged(r, window) for r in batch.column(2).slice(at, len(texts)).to_pylist()]
-                flags = removed_words(split, runs)
-                kept = [b" ".join(compress(w, f.translate(_FLIP))) if any(f) else b" ".join(w)
-                        for w, f in zip(split, flags, strict=True)]
-                columns = [batch.column(0).slice(at, len(texts)),
-                           pa.array([len(w) for w in split], pa.int64()),
-                           pa.array([sum(f) for f in flags], pa.int64()),
-                           pa.array([hashlib.sha256(k).hexdigest() for k in kept])]
-                if keep_text:
-                    columns.append(pa.array(kept, pa.binary()).cast(pa.string()))
-                yield pa.RecordBatch.from_arrays(columns, schema.names)
-                at += len(texts)
-
-    return docs.join(per_text, "key", "left").select("doc_id", "text", "runs").mapInArrow(cut, schema)
+            for part in text_slices(batch.column(1).cast(pa.large_binary())):
+                split = [t.split() for t in part]
+                flags = [bytearray([len(w) >= window]) * len(w) for w in split]
+                yield rows(batch.column(0).slice(at, len(part)), split, flags)
+                at += len(part)
+
+    sharded = (docs.where("not copied").select("shard", "key", "doc_id", "text").groupBy("shard")
+               .cogroup(runs.groupBy("shard")).applyInArrow(cut, schema))
+    return sharded.union(docs.where("copied").select("doc_id", "text").mapInArrow(cut_copied, schema))
 
 
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -109,7 +109,10 @@ def test_components_of_chains_and_stars(spark):
     assert found == {i: 0 for i in range(1, 61)} | {i: 1000 for i in range(1001, 1040)} | {2001: 2000}
 
 
-def test_repeated_passages_equal_brute_force(spark):
+@pytest.mark.parametrize("shard_bytes, many_copies", [(8_000_000, 1_000), (500, 2)])
+def test_repeated_passages_equal_brute_force(spark, monkeypatch, shard_bytes, many_copies):
+    monkeypatch.setattr(repeats, "_SHARD_BYTES", shard_bytes)
+    monkeypatch.setattr(repeats, "_MANY_COPIES", many_copies)
     rng = random.Random(5)
     words = ["a", "b", "of", "the", "x1", "x2", "é", "zz"]
     passage = [rng.choice(words) for _ in range(30)]
@@ -120,8 +123,9 @@ def test_repeated_passages_equal_brute_force(spark):
             start = rng.randrange(15)
             text += passage[start:start + rng.randint(5, 20)] + [rng.choice(words)] * rng.randint(0, 14)
         texts.append(" \n".join(text))
-    texts += [None, texts[1], "the " * 40]
-    docs = spark.createDataFrame([(i if i else None, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    texts += [None, texts[1], "the " * 40, *[" ".join(f"n{i}" for i in range(25))] * 3, *["few n1 n2"] * 3]
+    ids = [None, *range(1, len(texts) - 6), *[500] * 3, *[501] * 3]
+    docs = spark.createDataFrame([*zip(ids, texts, strict=True)], "doc_id long, text string")
     size = 10
     split = [(t or "").split() for t in texts]
     times = Counter(tuple(w[i:i + size]) for w in split for i in range(len(w) - size + 1))
@@ -134,6 +138,15 @@ def test_repeated_passages_equal_brute_force(spark):
     assert [tuple(r)[1:] for r in sorted(found, key=lambda r: r.doc_id or 0)] == wanted
 
 
+def test_passages_are_found_whole_and_in_part():
+    passage = [b"p%d" % i for i in range(50)]
+    finder = repeats.PassageFinder([passage, [b"x"] * 9, passage[40:] + [b"q"] * 3], 9)
+    text = [b"a", *passage[7:20], b"b", *passage[30:38], *[b"x"] * 14, *passage[35:], *[b"q"] * 5]
+    flags = finder.covered(text)
+    assert [i for i, flag in enumerate(flags) if flag] == [*range(1, 14), *range(23, 23 + 14 + 15 + 3)]
+    assert not any(repeats.PassageFinder([], 9).covered(text))
+
+
 def test_vector_search_equals_brute_force(spark):
     rng = np.random.default_rng(6)
     rows = [(i, rng.normal(size=6).round(2).tolist()) for i in range(400)]
