@@ -283,7 +283,8 @@ def _with_shards(docs: DataFrame) -> tuple[DataFrame, int]:
                   "sizes")
     total = sizes.agg(F.sum("size")).first()[0] or 0
     shift = 64 - max(1, (total // _SHARD_BYTES).bit_length())
-    many = sizes.where(F.col("n") >= _MANY_COPIES).select("key", F.lit(True).alias("copied"))
+    # Written, so that Spark sees how few these are and need not shuffle the texts to mark them.
+    many = saved(sizes.where(F.col("n") >= _MANY_COPIES).select("key", F.lit(True).alias("copied")), "copied")
     return docs.join(many, "key", "left").select(
         "doc_id", "text", "key", F.shiftrightunsigned("key", shift).alias("shard"),
         F.coalesce("copied", F.lit(False)).alias("copied")), shift
