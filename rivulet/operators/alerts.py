@@ -33,10 +33,10 @@ a whole hot key.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.operators.scan import Scan
+from rivulet.operators.scan import Scan, column_stats, spread
 from rivulet.session import cut_lineage, ship_package
 
 ALERT_SCHEMA = "id string, alert_ts long"
@@ -225,6 +225,13 @@ def _entering_states(summary: DataFrame, segments: int | None) -> DataFrame:
 def _alerts_frame(ids: list, times: list) -> pd.DataFrame:
     return pd.DataFrame({"id": pd.Series(ids, dtype="object"), "alert_ts": pd.Series(times, dtype="int64")})
 
+
+def _dealt(numbered: DataFrame, chunk: Column, rows: int) -> DataFrame:
+    """Every chunk in one task, its rows in order."""
+    chunked = numbered.select("id", "ts", "vc", "seq", "prev_vc", chunk.alias("chunk"))
+    return spread(chunked, rows, "id", "chunk").sortWithinPartitions("id", "chunk", "ts", "seq")
+
+
 def rising_alerts(readings: DataFrame, policy: str = "single", delay: int = 5000,
                   key: str = "id", time_col: str = "ts", value: str = "vc", seq: str = "seq",
                   segments: int | None = None) -> DataFrame:
@@ -247,20 +254,16 @@ def rising_alerts(readings: DataFrame, policy: str = "single", delay: int = 5000
         chunk = F.coalesce(F.col("_after_fall"), F.lit(0)) + F.col("_gaps")
     elif policy == "each":
         step2 = Scan(step1, ["id"], order, segments).sum("_chunk", F.col("_gap").cast("long")).build()
-        chunked = (step2.select("id", "ts", "vc", "seq", "prev_vc", F.col("_chunk").alias("chunk"))
-                        .repartition("id", "chunk")
-                        .sortWithinPartitions("id", "chunk", "ts", "seq"))
+        chunked = _dealt(step2, F.col("_chunk"), column_stats(rows, "ts")[0])
         runs = chunked.mapInPandas(_two_entry_runner(delay), EACH_SCHEMA)
         runs = cut_lineage(runs)
         summary = runs.where(F.col("alert_ts").isNull()).select("id", "chunk", "exit_fresh", "exit_carry")
         entering = _entering_states(summary, segments)
         alerts_ = runs.where(F.col("alert_ts").isNotNull()).select("id", "chunk", "fresh_entry", "alert_ts")
-        return (alerts_.join(entering, ["id", "chunk"])
+        return (spread(alerts_, column_stats(rows, "ts")[0], "id", "chunk").join(entering, ["id", "chunk"])
                        .where(F.col("fresh_entry") == F.col("enters_fresh"))
                        .select("id", "alert_ts"))
     else:
         raise ValueError("policy must be 'single' or 'each'")
-    chunked = (step2.select("id", "ts", "vc", "seq", "prev_vc", chunk.alias("chunk"))
-                    .repartition("id", "chunk")
-                    .sortWithinPartitions("id", "chunk", "ts", "seq"))
+    chunked = _dealt(step2, chunk, column_stats(rows, "ts")[0])
     return chunked.mapInPandas(_chunk_runner(policy, delay), ALERT_SCHEMA)

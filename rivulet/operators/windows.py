@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.operators.scan import Scan
+from rivulet.operators.scan import KEY, SEG, Scan, column_stats, spread
 
 
 def window_starts(t: Column, size: int, slide: int | None = None) -> Column:
@@ -73,20 +73,39 @@ def gap_sessions(df: DataFrame, keys: Sequence[str], time_col: str, tie: str | S
 
 def interval_sessions(df: DataFrame, keys: Sequence[str], start_col: str, end_col: str,
                       tie: str, session: str = "session_no",
-                      segments: int | None = None) -> DataFrame:
+                      segments: int | None = None, chain: bool = False) -> DataFrame:
     """Merge each key's closed intervals ``[start, end]`` that overlap or touch.
 
     In (start, tie) order a row opens a new session when its start lies after
-    the largest end of all earlier rows of the key.  Adds ``session``.
+    the largest end of all earlier rows of the key.  Adds ``session``.  With
+    ``chain`` the rows keep their segment, as in ``Scan.build``.
     """
     reach = (Scan(df, list(keys), [start_col, tie], segments)
              .max("_reach", F.col(end_col), inclusive=False).build(chain=True))
     starts = reach.withColumn(
         "_opens", (F.col("_reach").isNull() | (F.col(start_col) > F.col("_reach"))).cast("long"))
-    numbered = Scan(starts.drop("_reach"), list(keys), [start_col, tie], segments).sum(session, F.col("_opens")).build()
+    numbered = (Scan(starts.drop("_reach"), list(keys), [start_col, tie], segments)
+                .sum(session, F.col("_opens")).build(chain))
     return numbered.drop("_opens")
 
 
+def interval_session_members(df: DataFrame, keys: Sequence[str], start_col: str, end_col: str, tie: str,
+                             segments: int | None = None) -> DataFrame:
+    """Every row with the bounds of its session (``session_start``, ``session_end``).
+
+    Bounds are first taken per segment and then over a session's segments, so
+    a session that holds most of the table is not brought into one task.
+    """
+    rows = interval_sessions(df, keys, start_col, end_col, tie, "_session", segments, chain=True)
+    place = [KEY, "_session", SEG]
+    whole = Window.partitionBy(KEY, "_session")
+    bounds = (rows.groupBy(*place).agg(F.min(start_col).alias("_from"), F.max(end_col).alias("_to"))
+              .select(*place, F.min("_from").over(whole).alias("session_start"),
+                      F.max("_to").over(whole).alias("session_end")))
+    return (spread(rows, column_stats(df, start_col)[0], *place).join(bounds, place)
+            .drop(KEY, "_session", SEG))
+
+
 def count_windows(df: DataFrame, keys: Sequence[str], order_col: str, size: int,
                   slide: int | None = None, segments: int | None = None) -> DataFrame:
     """Count windows per key in ``order_col`` order.

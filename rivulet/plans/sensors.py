@@ -14,6 +14,7 @@ from rivulet.functions.text import java_string
 from rivulet.operators import alerts, lateness, patterns, running, windows
 from rivulet.operators.joins import label_by_latest_control
 from rivulet.operators.routing import add_route, partition_by_key, rebalance, write_routes
+from rivulet.operators.scan import column_stats, spread
 from rivulet.operators.timers import timer_notices
 from rivulet.operators.topk import top_n_labelled
 from rivulet.session import fresh_path
@@ -166,11 +167,9 @@ def dynamic_gap_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     arrived = F.unix_micros("arrived_at")
     r = readings(spark, base_dir).select("seq", "id", arrived.alias("_start"),
                                          (arrived + F.col("ts") * 1000).alias("_end"))
-    s = windows.interval_sessions(r, ["id"], "_start", "_end", "seq")
-    bounds = s.groupBy("id", "session_no").agg(F.min("_start").alias("_s"), F.max("_end").alias("_e"))
-    return (s.join(bounds, ["id", "session_no"])
-             .select("seq", "id", F.timestamp_micros("_s").alias("session_start"),
-                     F.timestamp_micros("_e").alias("session_end")))
+    s = windows.interval_session_members(r, ["id"], "_start", "_end", "seq")
+    return s.select("seq", "id", F.timestamp_micros("session_start").alias("session_start"),
+                    F.timestamp_micros("session_end").alias("session_end"))
 
 
 # -- running per-sensor state ---------------------------------------------------------
@@ -252,7 +251,8 @@ def cumulative_level_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     r = readings(spark, base_dir).select("seq", "id", "ts", "vc")
     per_ts = r.groupBy("id", "ts").agg(F.sum(F.col("vc").cast("long")).alias("_s"))
     cum = running.running_sum(per_ts, ["id"], ["ts"], "_s", "cum_sum").drop("_s")
-    return r.join(cum, ["id", "ts"]).select("seq", "id", "ts", "cum_sum")
+    return (spread(r, column_stats(r, "seq")[0], "id", "ts").join(cum, ["id", "ts"])
+            .select("seq", "id", "ts", "cum_sum"))
 
 
 def top2_levels(spark: SparkSession, base_dir: str) -> DataFrame:
