@@ -28,6 +28,7 @@ def largest_share(df):
 JOBS = {
     "rising_level_alerts": lambda spark, base: alerts.rising_alerts(sensors.readings(spark, base), "single"),
     "dynamic_gap_sessions": sensors.dynamic_gap_sessions,
+    "rising_level_alerts_each": lambda spark, base: alerts.rising_alerts(sensors.readings(spark, base), "each"),
 }
 
 
