@@ -29,6 +29,7 @@ JOBS = {
     "rising_level_alerts": lambda spark, base: alerts.rising_alerts(sensors.readings(spark, base), "single"),
     "dynamic_gap_sessions": sensors.dynamic_gap_sessions,
     "rising_level_alerts_each": lambda spark, base: alerts.rising_alerts(sensors.readings(spark, base), "each"),
+    "event_time_session_counts": lambda spark, base: windows.gap_sessions(sensors.readings(spark, base), ["id"], "ts", "seq", 5000),
 }
 
 
