@@ -37,6 +37,7 @@ JOBS = {
     "running_top3_levels": sensors.running_top3_levels,
     "level_jump_alerts": sensors.level_jump_alerts,
     "cumulative_level_sum": sensors.cumulative_level_sum,
+    "shop_visits": lambda spark, base: windows.gap_sessions(sensors.readings(spark, base), ["id"], "ts", "seq", customers.VISIT_GAP),
 }
 
 
