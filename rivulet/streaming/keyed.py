@@ -4,7 +4,9 @@
 they arrive.  ``InEventOrder`` first holds rows back until no earlier one can
 come, and wakes up at deadlines that later rows may cancel.  A key's new rows of
 one micro-batch are sorted in memory, so the source's limit per trigger bounds
-them; everything older is in the state store.
+them; everything older is in the state store.  Where one key may have a large
+part of all rows, as a busy sensor has, rows come and go as frames: they are held
+as columns, and results leave in portions.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from types import ModuleType
 
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -45,6 +48,28 @@ class InArrivalOrder(StatefulProcessor):
         pass
 
 
+class FramesInArrivalOrder(InArrivalOrder):
+    """As ``InArrivalOrder``, with the rows in frames, for keys with very many.  Their columns hold no nulls."""
+
+    OUTPUT: str
+    AT_ONCE = 10_000
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        saved = self.kept.get()
+        before = kept = None if saved is None else tuple(saved)
+        ordered = pd.concat(rows, ignore_index=True).sort_values("seq", kind="stable", ignore_index=True)
+        names = [field.split()[0] for field in self.OUTPUT.split(",")]
+        for start in range(0, len(ordered), self.AT_ONCE):
+            found = []
+            for row in ordered.iloc[start:start + self.AT_ONCE].itertuples(index=False):
+                kept, out = self.step(kept, row)
+                found += out
+            if found:
+                yield pd.DataFrame(found, columns=names)
+        if kept != before:
+            self.kept.update(kept)
+
+
 class MatchOnce(InArrivalOrder):
     """A payment and a receipt of one transaction, each used once; the latest unmatched row waits."""
 
@@ -61,7 +86,7 @@ class MatchOnce(InArrivalOrder):
                           receipt_seq=receipt[1], pay_channel=receipt[3], receipt_time=receipt[4])]
 
 
-class LevelJumps(InArrivalOrder):
+class LevelJumps(FramesInArrivalOrder):
     """Readings that differ from the sensor's previous level by more than ``threshold``."""
 
     STATE = "vc int"
@@ -76,7 +101,7 @@ class LevelJumps(InArrivalOrder):
         return (row.vc,), [Row(seq=row.seq, id=row.id, ts=row.ts, vc=row.vc, previous=previous)] * jumped
 
 
-class RetractingSum(InArrivalOrder):
+class RetractingSum(FramesInArrivalOrder):
     """Changes of a key's total: the old one is retracted, the new one added."""
 
     STATE = "total long"
@@ -90,7 +115,7 @@ class RetractingSum(InArrivalOrder):
         return (total,), [*old, Row(id=row.id, seq=row.seq, step=len(old) + 1, is_add=True, vc_sum=total)]
 
 
-class RecentCounts(InArrivalOrder):
+class RecentCounts(FramesInArrivalOrder):
     """After every ``slide`` rows of a line, the sum over its last ``size`` rows, each counting one."""
 
     STATE = "seen long, latest array<int>"
@@ -110,6 +135,7 @@ class WallClockNotices(StatefulProcessor):
     """Every row with the wall-clock time it was processed at, and a notice ``delay_ms`` later.
 
     Rows of a key that are processed at the same millisecond share a notice.
+    They come and go as frames, one at a time, however many a key has.
     """
 
     OUTPUT = "kind string, seq long, id string, at_ms long"
@@ -120,14 +146,15 @@ class WallClockNotices(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
 
-    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         now = timerValues.getCurrentProcessingTimeInMs()
         self.handle.registerTimer(now + self.delay)
-        for row in rows:
-            yield Row(kind="row", seq=row.seq, id=key[0], at_ms=now)
+        for frame in rows:
+            yield pd.DataFrame({"kind": "row", "seq": frame["seq"], "id": key[0], "at_ms": now})
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        yield Row(kind="notice", seq=None, id=key[0], at_ms=expiredTimerInfo.getExpiryTimeInMs())
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        yield pd.DataFrame({"kind": ["notice"], "seq": pd.array([None], "Int64"), "id": [key[0]],
+                            "at_ms": [expiredTimerInfo.getExpiryTimeInMs()]})
 
     def close(self) -> None:
         pass
@@ -321,7 +348,10 @@ def processed(rows: DataFrame, key: str, processor: StatefulProcessor, time_mode
     # Spark also starts the processor beside the driver, where shipped packages are not seen: its code goes along.
     for module in {sys.modules[__name__], sys.modules[type(processor).__module__], *used}:
         cloudpickle.register_pickle_by_value(module)
-    return rows.groupBy(key).transformWithState(processor, processor.OUTPUT, "Append", time_mode)
+    grouped = rows.groupBy(key)
+    if isinstance(processor, (FramesInArrivalOrder, WallClockNotices)):
+        return grouped.transformWithStateInPandas(processor, processor.OUTPUT, "Append", time_mode)
+    return grouped.transformWithState(processor, processor.OUTPUT, "Append", time_mode)
 
 
 def reconciled(payments: DataFrame, receipts: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -287,3 +288,29 @@ def test_sql_stream_plans_equal_their_batch_forms(spark):
 
     assert rows(streams.sensor_1_rows_stream(spark, BASE)) == rows(sql_jobs.sensor_1_rows_sql(spark, BASE))
     assert rows(streams.readings_named_view_stream(spark, BASE)) == rows(sql_jobs.readings_named_view(spark, BASE))
+
+
+class Kept:
+    """Stands in for the state and the timers that Spark hands to a processor."""
+
+    value = None
+
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+    def registerTimer(self, at):
+        pass
+
+    def getCurrentProcessingTimeInMs(self):
+        return 1000
+
+
+def test_rows_of_a_busy_sensor_leave_before_all_have_come():
+    processor, taken = keyed.WallClockNotices(1000), []
+    processor.init(Kept())
+    frames = (taken.append(i) or pd.DataFrame({"id": "s", "seq": [2 * i, 2 * i + 1]}) for i in range(5))
+    first = next(iter(processor.handleInputRows(("s",), frames, Kept())))
+    assert taken == [0] and first["seq"].tolist() == [0, 1]
