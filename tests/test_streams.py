@@ -314,3 +314,14 @@ def test_rows_of_a_busy_sensor_leave_before_all_have_come():
     frames = (taken.append(i) or pd.DataFrame({"id": "s", "seq": [2 * i, 2 * i + 1]}) for i in range(5))
     first = next(iter(processor.handleInputRows(("s",), frames, Kept())))
     assert taken == [0] and first["seq"].tolist() == [0, 1]
+
+
+def test_jumps_of_a_busy_sensor_leave_in_portions():
+    processor, n = keyed.LevelJumps(10), 25_000
+    processor.kept = Kept()
+    frames = [pd.DataFrame({"id": "s", "vc": [50 * (i % 2) + 20 for i in part], "seq": part, "ts": part})
+              for part in (range(n // 2, n), range(n // 2))]
+    found = list(processor.handleInputRows(("s",), iter(frames), None))
+    assert max(map(len, found)) <= 10_000
+    assert pd.concat(found)["seq"].tolist() == list(range(n))
+    assert processor.kept.value == (70,)
