@@ -14,6 +14,8 @@ from __future__ import annotations
 import sys
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import groupby, islice
+from operator import attrgetter, itemgetter
 from types import ModuleType
 
 import pandas as pd
@@ -218,72 +220,101 @@ class FirstOfEachLevel(StatefulProcessor):
 class InEventOrder(StatefulProcessor):
     """Calls ``step`` for a key's rows by ``time`` (ms) and ``seq``, and ``due`` for deadlines without a later row.
 
-    Rows wait in a map by the minute of their time.  A timer goes off once the
-    watermark has passed the earliest; just the minutes with rows that are due
-    are then read.  ``step(kept, time, row)`` and ``due(kept, until)`` return the
-    new state and the rows to emit; ``deadlines(kept)`` are the times at which
-    ``due`` has something to do.  A deadline that a row has cancelled does nothing.
+    Keys are dealt to ``SHARES`` groups, and one state serves all keys of a
+    group: a stream of very many keys with few rows each would else spend its
+    time on reading and writing their states.
+
+    Rows wait in a map by the hour of their time, in parts as they came.  A timer
+    goes off once the watermark has passed the earliest; just the hours with rows
+    that are due are then read, one after another.  ``step(kept, time, row)`` and
+    ``due(kept, until)`` return the key's new state and the rows to emit;
+    ``deadlines(kept)`` are the times at which ``due`` has something to do.  A
+    deadline that a row has cancelled does nothing.  The first column of ``OUTPUT``
+    is the key.
     """
 
     ROW: str
     STATE: str
     OUTPUT: str
-    MINUTE = 60_000
+    SHARES = 256
+    HOUR = 3_600_000
+    AT_ONCE = 100_000
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.waiting = handle.getMapState("waiting", "minute long", f"rows array<struct<time:long, {self.ROW}>>")
-        self.kept = handle.getValueState("kept", self.STATE)
-        self.found = Row(*[field.split()[0] for field in self.OUTPUT.split(",")])
+        fields = [field.split() for field in self.OUTPUT.split(",")]
+        columns = [["time", "long"], fields[0], *(field.strip().split(":") for field in self.ROW.split(","))]
+        self.names = [name for name, _ in columns]
+        self.waiting = handle.getMapState("waiting", "hour long, part long",
+                                          ", ".join(f"{name} array<{kind}>" for name, kind in columns))
+        self.parts = handle.getValueState("parts", "n long")
+        self.kept = handle.getValueState("kept", f"keys array<{fields[0][1]}>, states array<struct<{self.STATE}>>")
+        self.found = Row(*[name for name, _ in fields])
 
     def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        names = ["time", *(field.split(":")[0].strip() for field in self.ROW.split(","))]
-        new = defaultdict(list)
-        for row in rows:
-            new[row.time // self.MINUTE].append(tuple(row[name] for name in names))
-        for minute, added in new.items():
-            if self.waiting.containsKey((minute,)):
-                added += [tuple(r) for r in self.waiting.getValue((minute,))[0]]
-            self.waiting.updateValue((minute,), (added,))
-        self.handle.registerTimer(min(r[0] for r in new[min(new)]))
+        part, first = (self.parts.get() or (0,))[0], []
+        values = attrgetter(*self.names)
+        rows = map(values, rows)
+        while new := list(islice(rows, self.AT_ONCE)):
+            hours = defaultdict(list)
+            for row in new:
+                hours[row[0] // self.HOUR].append(row)
+            for hour, added in hours.items():
+                self._put((hour, part), added)
+            first.append(min(row[0] for row in hours[min(hours)]))
+            part += 1
+        self.parts.update((part,))
+        self.handle.registerTimer(min(first))
         return iter([])
 
-    def _released(self, until: int) -> list[tuple]:
-        """Take the rows that are due out of the map, and set a timer for the next one."""
-        minutes = sorted(minute for (minute,) in self.waiting.keys())
-        released, wake = [], None
-        for minute in minutes:
-            if minute * self.MINUTE > until:
-                wake = wake or minute * self.MINUTE
-                break
-            rows = [tuple(r) for r in self.waiting.getValue((minute,))[0]]
-            later = [r for r in rows if r[0] > until]
-            if later:
-                wake = min(r[0] for r in later)
-            if not later:
-                self.waiting.removeKey((minute,))
-            elif len(later) < len(rows):
-                self.waiting.updateValue((minute,), (later,))
-            released += sorted((r for r in rows if r[0] <= until), key=lambda r: r[:2])
-        if wake is not None:
-            self.handle.registerTimer(wake)
-        return released
+    def _put(self, place: tuple[int, int], rows: list[tuple]) -> None:
+        self.waiting.updateValue(place, tuple(map(list, zip(*rows, strict=True))))
+
+    def _released(self, until: int) -> Iterator[tuple]:
+        """Take the rows that are due out of the map, in order, and set a timer for the next one."""
+        places = sorted(tuple(place) for place in self.waiting.keys())
+        for hour, parts in groupby(places, itemgetter(0)):
+            if hour * self.HOUR > until:
+                self.handle.registerTimer(hour * self.HOUR)
+                return
+            released, wake = [], []
+            for place in parts:
+                rows = list(zip(*self.waiting.getValue(place), strict=True))
+                later = [r for r in rows if r[0] > until]
+                if not later:
+                    self.waiting.removeKey(place)
+                elif len(later) < len(rows):
+                    self._put(place, later)
+                released += [r for r in rows if r[0] <= until] if later else rows
+                wake += [r[0] for r in later]
+            yield from sorted(released, key=itemgetter(0, 2))
+            if wake:
+                self.handle.registerTimer(min(wake))
+                return
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         until = timerValues.getCurrentWatermarkInMs()
         saved = self.kept.get()
-        before = kept = None if saved is None else tuple(saved)
-        for time, *row in self._released(until):
-            kept, out = self.step(kept, time, row)
-            yield from (self.found(*key, *values) for values in out)
-        kept, out = self.due(kept, until)
-        yield from (self.found(*key, *values) for values in out)
-        for deadline in set(self.deadlines(kept)).difference(self.deadlines(before)):
-            self.handle.registerTimer(deadline)
-        if kept is None and before is not None:
-            self.kept.clear()
-        elif kept != before:
-            self.kept.update(kept)
+        kept = {} if saved is None else dict(zip(saved[0], map(tuple, saved[1]), strict=True))
+        before = dict(kept)
+        for time, who, *row in self._released(until):
+            kept[who], out = self.step(kept.get(who), time, row)
+            for values in out:
+                yield self.found(who, *values)
+        wake = []
+        for who, state in kept.items():
+            ahead = self.deadlines(state)
+            if ahead and min(ahead) <= until:
+                kept[who], out = self.due(state, until)
+                for values in out:
+                    yield self.found(who, *values)
+                ahead = self.deadlines(kept[who])
+            wake += ahead
+        if wake:
+            self.handle.registerTimer(min(wake))
+        kept = {who: state for who, state in kept.items() if state is not None}
+        if kept != before:
+            self.kept.update((list(kept), list(kept.values())))
 
     def due(self, kept, until: int):
         return kept, []
@@ -348,7 +379,10 @@ def processed(rows: DataFrame, key: str, processor: StatefulProcessor, time_mode
     # Spark also starts the processor beside the driver, where shipped packages are not seen: its code goes along.
     for module in {sys.modules[__name__], sys.modules[type(processor).__module__], *used}:
         cloudpickle.register_pickle_by_value(module)
-    grouped = rows.groupBy(key)
+    if isinstance(processor, InEventOrder):
+        grouped = rows.withColumn("share", F.pmod(F.xxhash64(key), F.lit(processor.SHARES))).groupBy("share")
+    else:
+        grouped = rows.groupBy(key)
     if isinstance(processor, (FramesInArrivalOrder, WallClockNotices)):
         return grouped.transformWithStateInPandas(processor, processor.OUTPUT, "Append", time_mode)
     return grouped.transformWithState(processor, processor.OUTPUT, "Append", time_mode)

@@ -6,6 +6,7 @@ import tempfile
 
 import pandas as pd
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -325,3 +326,59 @@ def test_jumps_of_a_busy_sensor_leave_in_portions():
     assert max(map(len, found)) <= 10_000
     assert pd.concat(found)["seq"].tolist() == list(range(n))
     assert processor.kept.value == (70,)
+
+
+class Store:
+    """Stands in for the states and timers of one group of keys, and counts how often they are asked."""
+
+    def __init__(self, watermark):
+        self.watermark, self.asked, self.map, self.timers = watermark, 0, {}, []
+
+    def getValueState(self, name, schema):
+        return Kept()
+
+    def getMapState(self, name, key, value):
+        return self
+
+    def keys(self):
+        self.asked += 1
+        return iter(list(self.map))
+
+    def getValue(self, place):
+        self.asked += 1
+        return self.map[place]
+
+    def updateValue(self, place, value):
+        self.asked += 1
+        self.map[place] = value
+
+    def removeKey(self, place):
+        self.asked += 1
+        del self.map[place]
+
+    def registerTimer(self, at):
+        self.timers.append(at)
+
+    def getCurrentWatermarkInMs(self):
+        return self.watermark
+
+
+def in_event_order(processor, made, watermark):
+    """What a processor makes of rows of many keys once the watermark has passed, and its store."""
+    store = Store(watermark)
+    processor.init(store)
+    assert list(processor.handleInputRows((0,), iter(made), store)) == []
+    return [tuple(r) for r in processor.handleExpiredTimer((0,), store, None)], store
+
+
+def order_rows(orders, second):
+    """Each order is created at its number's second and has a second event of the given kind 10 s later."""
+    for i in range(orders):
+        yield Row(order_id=i, time=(i + 10) * 1000, seq=2 * i + 1, event_type=second, tx_id=f"t{i}")
+        yield Row(order_id=i, time=i * 1000, seq=2 * i, event_type="create", tx_id="")
+
+
+def test_many_paid_orders_share_a_few_states():
+    found, store = in_event_order(keyed.OrderOutcomes(900_000), order_rows(3000, "pay"), 10**9)
+    assert sorted(found) == [(i, 2 * i, i * 1000, "paid", 2 * i + 1, (i + 10) * 1000, f"t{i}") for i in range(3000)]
+    assert store.asked < 10 and not store.map
