@@ -14,8 +14,8 @@ from __future__ import annotations
 import sys
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import groupby, islice
-from operator import attrgetter, itemgetter
+from itertools import groupby
+from operator import itemgetter
 from types import ModuleType
 
 import pandas as pd
@@ -230,7 +230,7 @@ class InEventOrder(StatefulProcessor):
     ``due(kept, until)`` return the key's new state and the rows to emit;
     ``deadlines(kept)`` are the times at which ``due`` has something to do.  A
     deadline that a row has cancelled does nothing.  The first column of ``OUTPUT``
-    is the key.
+    is the key, as a string: in frames, numbers beside nulls would not stay exact.
     """
 
     ROW: str
@@ -238,7 +238,7 @@ class InEventOrder(StatefulProcessor):
     OUTPUT: str
     SHARES = 256
     HOUR = 3_600_000
-    AT_ONCE = 100_000
+    AT_ONCE = 10_000
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
@@ -249,19 +249,14 @@ class InEventOrder(StatefulProcessor):
                                           ", ".join(f"{name} array<{kind}>" for name, kind in columns))
         self.parts = handle.getValueState("parts", "n long")
         self.kept = handle.getValueState("kept", f"keys array<{fields[0][1]}>, states array<struct<{self.STATE}>>")
-        self.found = Row(*[name for name, _ in fields])
+        self.columns = [name for name, _ in fields]
 
-    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         part, first = (self.parts.get() or (0,))[0], []
-        values = attrgetter(*self.names)
-        rows = map(values, rows)
-        while new := list(islice(rows, self.AT_ONCE)):
-            hours = defaultdict(list)
-            for row in new:
-                hours[row[0] // self.HOUR].append(row)
-            for hour, added in hours.items():
-                self._put((hour, part), added)
-            first.append(min(row[0] for row in hours[min(hours)]))
+        for frame in rows:
+            for hour, added in frame.groupby(frame["time"] // self.HOUR):
+                self.waiting.updateValue((int(hour), part), tuple(added[name].tolist() for name in self.names))
+            first.append(int(frame["time"].min()))
             part += 1
         self.parts.update((part,))
         self.handle.registerTimer(min(first))
@@ -292,22 +287,23 @@ class InEventOrder(StatefulProcessor):
                 self.handle.registerTimer(min(wake))
                 return
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         until = timerValues.getCurrentWatermarkInMs()
         saved = self.kept.get()
         kept = {} if saved is None else dict(zip(saved[0], map(tuple, saved[1]), strict=True))
-        before = dict(kept)
+        before, found = dict(kept), []
         for time, who, *row in self._released(until):
             kept[who], out = self.step(kept.get(who), time, row)
-            for values in out:
-                yield self.found(who, *values)
+            found += [(who, *values) for values in out]
+            if len(found) >= self.AT_ONCE:
+                yield self._frame(found)
+                found = []
         wake = []
         for who, state in kept.items():
             ahead = self.deadlines(state)
             if ahead and min(ahead) <= until:
                 kept[who], out = self.due(state, until)
-                for values in out:
-                    yield self.found(who, *values)
+                found += [(who, *values) for values in out]
                 ahead = self.deadlines(kept[who])
             wake += ahead
         if wake:
@@ -315,6 +311,12 @@ class InEventOrder(StatefulProcessor):
         kept = {who: state for who, state in kept.items() if state is not None}
         if kept != before:
             self.kept.update((list(kept), list(kept.values())))
+        if found:
+            yield self._frame(found)
+
+    def _frame(self, found: list[tuple]) -> pd.DataFrame:
+        # As objects, so that whole numbers beside nulls stay exact.
+        return pd.DataFrame(found, columns=self.columns, dtype="object")
 
     def due(self, kept, until: int):
         return kept, []
@@ -331,7 +333,7 @@ class OrderOutcomes(InEventOrder):
 
     ROW = "seq:long, event_type:string, tx_id:string"
     STATE = "seq long, time long"
-    OUTPUT = "order_id long, create_seq long, create_ms long, status string, pay_seq long, pay_ms long, tx_id string"
+    OUTPUT = "order_id string, create_seq long, create_ms long, status string, pay_seq long, pay_ms long, tx_id string"
 
     def __init__(self, within_ms: int):
         self.within = within_ms
@@ -359,7 +361,7 @@ class RepeatedFailures(InEventOrder):
 
     ROW = "seq:long, event_type:string"
     STATE = "seq long, time long"
-    OUTPUT = "user_id long, first_seq long, second_seq long, first_ms long, second_ms long"
+    OUTPUT = "user_id string, first_seq long, second_seq long, first_ms long, second_ms long"
 
     def __init__(self, within_ms: int):
         self.within = within_ms
@@ -380,10 +382,11 @@ def processed(rows: DataFrame, key: str, processor: StatefulProcessor, time_mode
     for module in {sys.modules[__name__], sys.modules[type(processor).__module__], *used}:
         cloudpickle.register_pickle_by_value(module)
     if isinstance(processor, InEventOrder):
-        grouped = rows.withColumn("share", F.pmod(F.xxhash64(key), F.lit(processor.SHARES))).groupBy("share")
+        share = F.pmod(F.xxhash64(key), F.lit(processor.SHARES))
+        grouped = rows.withColumn("share", share).withColumn(key, F.col(key).cast("string")).groupBy("share")
     else:
         grouped = rows.groupBy(key)
-    if isinstance(processor, (FramesInArrivalOrder, WallClockNotices)):
+    if isinstance(processor, (FramesInArrivalOrder, WallClockNotices, InEventOrder)):
         return grouped.transformWithStateInPandas(processor, processor.OUTPUT, "Append", time_mode)
     return grouped.transformWithState(processor, processor.OUTPUT, "Append", time_mode)
 
@@ -444,7 +447,7 @@ def order_outcomes(orders: DataFrame, within: int = 900, delay: str = "1 hour")
     rows = _timed(orders.select("order_id", "seq", "event_type", "tx_id", "event_time"), delay)
     found = processed(rows, "order_id", OrderOutcomes(within * 1000), "EventTime")
     create = F.expr("create_ms div 1000")
-    return found.select("order_id", "create_seq", create.alias("create_time"), "status", "pay_seq",
+    return found.select(F.col("order_id").cast("long").alias("order_id"), "create_seq", create.alias("create_time"), "status", "pay_seq",
                         F.expr("pay_ms div 1000").alias("pay_time"), "tx_id",
                         F.when(F.col("status") == "timeout", create + within).alias("timeout_at"))
 
@@ -453,5 +456,5 @@ def login_failures(logins: DataFrame, within: int = 2, delay: str = "1 hour") ->
     """Pairs of adjacent failed logins of a user in a stream, less than ``within`` seconds apart."""
     rows = _timed(logins.select("user_id", "seq", "event_type", "event_time"), delay)
     found = processed(rows, "user_id", RepeatedFailures(within * 1000), "EventTime")
-    return found.select("user_id", "first_seq", "second_seq", F.expr("first_ms div 1000").alias("first_time"),
+    return found.select(F.col("user_id").cast("long").alias("user_id"), "first_seq", "second_seq", F.expr("first_ms div 1000").alias("first_time"),
                         F.expr("second_ms div 1000").alias("second_time"))

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import tempfile
+import tracemalloc
 
 import pandas as pd
 import pytest
@@ -14,6 +15,7 @@ from rivulet.plans import orders, sensors, shop, words
 from rivulet.schemas import ORDER_EVENTS, RECEIPT_EVENTS, TABLES, TEXT_LINES, WATER_READINGS
 from rivulet.sources.tables import read_table
 from rivulet.streaming import jobs, keyed
+from rivulet.streaming.alerts import RisingAlerts
 from rivulet.streaming.controls import labelled_as_of
 from rivulet.streaming.late_rows import with_lateness
 from rivulet.streaming.sessions import own_gap_sessions
@@ -367,8 +369,11 @@ def in_event_order(processor, made, watermark):
     """What a processor makes of rows of many keys once the watermark has passed, and its store."""
     store = Store(watermark)
     processor.init(store)
-    assert list(processor.handleInputRows((0,), iter(made), store)) == []
-    return [tuple(r) for r in processor.handleExpiredTimer((0,), store, None)], store
+    made = pd.DataFrame([r.asDict() for r in made])
+    frames = (made[at:at + 10_000] for at in range(0, len(made), 10_000))
+    assert list(processor.handleInputRows((0,), frames, store)) == []
+    found = processor.handleExpiredTimer((0,), store, None)
+    return [r for frame in found for r in frame.itertuples(index=False, name=None)], store
 
 
 def order_rows(orders, second):
@@ -382,3 +387,11 @@ def test_many_paid_orders_share_a_few_states():
     found, store = in_event_order(keyed.OrderOutcomes(900_000), order_rows(3000, "pay"), 10**9)
     assert sorted(found) == [(i, 2 * i, i * 1000, "paid", 2 * i + 1, (i + 10) * 1000, f"t{i}") for i in range(3000)]
     assert store.asked < 10 and not store.map
+
+
+def test_many_rising_sensors_share_a_few_states_and_come_in_portions():
+    detector = RisingAlerts("single", 5000)
+    made = [Row(id=f"s{i}", time=1000 * t, seq=10 * i + t, vc=t) for i in range(7000) for t in (2, 1, 0)]
+    found, store = in_event_order(detector, made, 10**6)
+    assert sorted(found) == sorted((f"s{i}", 5000) for i in range(7000))
+    assert store.asked < 20 and not store.map
