@@ -389,6 +389,12 @@ def test_many_paid_orders_share_a_few_states():
     assert store.asked < 10 and not store.map
 
 
+def test_many_timed_out_orders_share_a_few_states():
+    found, store = in_event_order(keyed.OrderOutcomes(5000), order_rows(3000, "pay"), 10**9)
+    assert sorted(found) == [(i, 2 * i, i * 1000, "timeout", None, None, None) for i in range(3000)]
+    assert store.asked < 10 and not store.map
+
+
 def test_many_rising_sensors_share_a_few_states_and_come_in_portions():
     detector = RisingAlerts("single", 5000)
     made = [Row(id=f"s{i}", time=1000 * t, seq=10 * i + t, vc=t) for i in range(7000) for t in (2, 1, 0)]
