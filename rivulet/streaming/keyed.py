@@ -59,11 +59,19 @@ class FramesInArrivalOrder(InArrivalOrder):
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         saved = self.kept.get()
         before = kept = None if saved is None else tuple(saved)
-        ordered = pd.concat(rows, ignore_index=True).sort_values("seq", kind="stable", ignore_index=True)
+        held = []
+        for frame in rows:
+            # The first column is the key, the same in all rows: only the others are held.
+            name = frame.columns[0]
+            held.append(frame.drop(columns=name))
+        new = pd.concat(held, ignore_index=True)
+        del held
+        order = new["seq"].to_numpy().argsort(kind="stable")
         names = [field.split()[0] for field in self.OUTPUT.split(",")]
-        for start in range(0, len(ordered), self.AT_ONCE):
+        for start in range(0, len(order), self.AT_ONCE):
             found = []
-            for row in ordered.iloc[start:start + self.AT_ONCE].itertuples(index=False):
+            portion = new.take(order[start:start + self.AT_ONCE]).assign(**{name: key[0]})
+            for row in portion.itertuples(index=False):
                 kept, out = self.step(kept, row)
                 found += out
             if found:

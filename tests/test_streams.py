@@ -401,3 +401,16 @@ def test_many_rising_sensors_share_a_few_states_and_come_in_portions():
     found, store = in_event_order(detector, made, 10**6)
     assert sorted(found) == sorted((f"s{i}", 5000) for i in range(7000))
     assert store.asked < 20 and not store.map
+
+
+def test_rows_of_a_busy_sensor_are_held_as_numbers():
+    processor, n = keyed.LevelJumps(10), 100_000
+    processor.kept = Kept()
+    frames = (pd.DataFrame({"id": [f"sensor_{i}"[:6] for i in part], "vc": 5, "seq": part, "ts": part})
+              for part in (range(start, start + 10_000) for start in range(0, n, 10_000)))
+    tracemalloc.start()
+    try:
+        assert not list(processor.handleInputRows(("s",), frames, None))
+        assert tracemalloc.get_traced_memory()[1] < 90 * n
+    finally:
+        tracemalloc.stop()
