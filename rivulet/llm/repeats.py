@@ -10,7 +10,7 @@ equal anchors, and neighbouring windows mostly share one:
    occur twice are confirmed.  The documents are split into shards by a hash,
    and each shard learns one place of every confirmed window that it holds.
 3. Each shard compiles the passages at these places into an Aho-Corasick
-   automaton over word numbers and streams all its documents through it.  The
+   automaton over numbered words and streams all its documents through it.  The
    automaton finds every other occurrence, whole or in part, and compares it
    word by word; what an occurrence of a window or more covers is removed.
 """
@@ -19,8 +19,8 @@ from __future__ import annotations
 
 import hashlib
 from collections import defaultdict
-from collections.abc import Iterator
-from itertools import compress, repeat
+from collections.abc import Iterable, Iterator
+from itertools import chain, compress, repeat
 
 import ahocorasick
 import numpy as np
@@ -74,7 +74,7 @@ def hashed_windows(texts: list[bytes], window: int, anchor: int):
     split = [t.split() for t in texts]
     hashes = {w: xxh64_intdigest(w) for w in set().union(*split)}
     sizes = np.array([len(w) for w in split], np.int64)
-    words = np.fromiter((hashes[w] for doc in split for w in doc), np.uint64, int(sizes.sum()))
+    words = np.fromiter(map(hashes.__getitem__, chain.from_iterable(split)), np.uint64, int(sizes.sum()))
     if len(words) < window:
         none = np.zeros(0, np.int64)
         return none, none, none, none.view(np.uint64), none.view(np.uint64)
@@ -226,38 +226,63 @@ def _alike(one: np.ndarray, other: np.ndarray) -> int:
     return len(one)
 
 
+def _joined(runs: Iterable[tuple[int, int, int]]) -> dict[int, list[list[int]]]:
+    """First and last start word by key, of windows whose runs overlap or follow on each other as one run."""
+    joined: dict[int, list[list[int]]] = defaultdict(list)
+    for key, first, last in sorted(runs):
+        spans = joined[key]
+        if spans and first <= spans[-1][1] + 1:
+            spans[-1][1] = max(last, spans[-1][1])
+        else:
+            spans.append([first, last])
+    return joined
+
+
 class PassageFinder:
     """Finds where texts share at least a window of words with any of some passages.
 
     The automaton holds the passages in blocks of half a window, one after
     another: a window of a passage always holds a whole block.  From each block
     found, the text is compared with the passage in both directions.
+
+    A word is written as two letters, the first from ``LOW`` on and the second
+    below.  A state of the automaton looks through its next letters one by one,
+    and with a letter for each word the first state would have thousands.
     """
 
+    LOW = 256
+    UNKNOWN = "\0\0"
+
     def __init__(self, passages: list[list[bytes]], window: int):
         self.window, self.block = window, (window + 1) // 2
-        self.number: dict[bytes, int] = {}
-        numbered = {tuple(self.number.setdefault(w, len(self.number) + 1) for w in words) for words in passages}
-        places: dict[tuple[int, ...], list[tuple[int, int]]] = {}
-        for i, words in enumerate(numbered):
-            for at in range(0, len(words) - self.block + 1, self.block):
-                places.setdefault(words[at:at + self.block], []).append((i, at))
-        self.passages = [np.array(words, np.uint32) for words in numbered]
-        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+        self.letters = {word: chr(self.LOW + i // self.LOW) + chr(i % self.LOW)
+                        for i, word in enumerate(dict.fromkeys(chain.from_iterable(passages)))}
+        spelled = dict.fromkeys("".join(map(self.letters.__getitem__, words)) for words in passages)
+        places: dict[str, list[tuple[int, int]]] = {}
+        for i, passage in enumerate(spelled):
+            for at in range(0, len(passage) // 2 - self.block + 1, self.block):
+                places.setdefault(passage[2 * at:2 * (at + self.block)], []).append((i, at))
+        self.passages = [self._numbers(passage) for passage in spelled]
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY)
         for block, where in places.items():
             self.automaton.add_word(block, where)
         self.automaton.make_automaton()
 
+    @staticmethod
+    def _numbers(spelled: str) -> np.ndarray:
+        """One number for the two letters of each word."""
+        return np.frombuffer(spelled.encode("utf-32-le", "surrogatepass"), np.uint64)
+
     def covered(self, words: list[bytes]) -> bytearray:
         """A flag for every word of a text: 1 if it lies in such a shared stretch."""
         flags = bytearray(len(words))
         if not self.passages or len(words) < self.window:
             return flags
-        numbers = tuple(map(self.number.get, words, repeat(0)))
-        text = np.array(numbers, np.uint32)
+        spelled = "".join(map(self.letters.get, words, repeat(self.UNKNOWN)))
+        text = self._numbers(spelled)
         compared: dict[tuple[int, int], int] = {}
-        for end, places in self.automaton.iter(numbers):
-            start = end - self.block + 1
+        for end, places in self.automaton.iter(spelled):
+            start = end // 2 - self.block + 1
             for i, at in places:
                 passage = self.passages[i]
                 before, after = min(start, at), min(len(text) - start, len(passage) - at)
@@ -317,14 +342,12 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS, anchor: int = A
         return pa.RecordBatch.from_arrays(columns, names)
 
     def cut(shard: pa.Table, runs: pa.Table) -> pa.Table:
-        passages = defaultdict(list)
-        for key, first, last in zip(*(runs[c].to_pylist() for c in ("key", "first", "last")), strict=True):
-            passages[key].append((first, last + window))
+        passages = _joined(zip(*(runs[c].to_pylist() for c in ("key", "first", "last")), strict=True))
         texts, words = shard["text"].cast(pa.large_binary()), []
         for i, key in enumerate(shard["key"].to_pylist()):
             if spans := passages.pop(key, None):
                 split = texts[i].as_py().split()
-                words += [split[first:end] for first, end in spans]
+                words += [split[first:last + window] for first, last in spans]
         finder, found, at = PassageFinder(words, window), [], 0
         for part in text_slices(texts):
             split = [t.split() for t in part]

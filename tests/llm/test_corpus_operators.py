@@ -147,6 +147,20 @@ def test_passages_are_found_whole_and_in_part():
     assert not any(repeats.PassageFinder([], 9).covered(text))
 
 
+def test_very_many_words_leave_few_ways_on_from_a_state():
+    passages = [[b"w%d" % (9 * i + j) for j in range(9)] for i in range(10_000)]
+    finder = repeats.PassageFinder(passages, 9)
+    _, ways, _ = finder.automaton.dump()
+    assert max(Counter(state for state, _, _ in ways).values()) < 500
+    text = [b"new", *passages[9_999], b"new", *passages[4][:8], *passages[77]]
+    assert finder.covered(text) == bytes([0]) + bytes([1]) * 9 + bytes(9) + bytes([1]) * 9
+
+
+def test_overlapping_runs_of_windows_are_one_passage():
+    assert repeats._joined([(2, 5, 9), (1, 0, 3), (1, 9, 9), (1, 2, 6), (1, 7, 7), (1, 1, 2)]) == {
+        1: [[0, 7], [9, 9]], 2: [[5, 9]]}
+
+
 def test_vector_search_equals_brute_force(spark):
     rng = np.random.default_rng(6)
     rows = [(i, rng.normal(size=6).round(2).tolist()) for i in range(400)]
