@@ -28,15 +28,19 @@ a whole hot key.
   effect on the next chunk's entering state is then constant, identity or a
   swap, and the actual entering states follow from a running count of swaps
   and the last constant - two scans over one summary row per chunk.
+  A busy sensor may never pause that long, so its rows are also cut inside a
+  stretch without a gap, before a rising row at which the pending deadlines are
+  known whatever came before the scan segment (see ``_cut_finder``).  Levels that
+  never show such a row, as in an endless regular flicker, stay one chunk.
 """
 
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.operators.scan import Scan, column_stats, spread
+from rivulet.operators.scan import KEY, SEG, Scan, column_stats, spread
 from rivulet.session import cut_lineage, ship_package
 
 ALERT_SCHEMA = "id string, alert_ts long"
@@ -138,6 +142,57 @@ def _chunk_runner(policy: str, delay: int):
     return run
 
 
+# The deadlines are a text, since a column of arrays comes to Python slowly even where nearly all are null.
+CUT_SCHEMA = "cut_id string, cut_ts long, due string"
+
+
+def _cut_finder(delay: int):
+    """mapInPandas body: one row per (id, segment) before which its chunk can be cut, and the deadlines pending there.
+
+    More firings before a segment can only lead to more rises and more pending
+    deadlines in it.  So of two detectors, one starts as if no earlier deadline
+    were pending and one as if they fired before every row until all are past.
+    Once both wait for the same deadlines, so does the true one.  The row after
+    the cut rises, so it cancels none of them.
+    """
+    def run(batches):
+        part, found = None, []
+        for pdf in batches:
+            cols = zip(pdf["id"].tolist(), pdf["segment"].tolist(), pdf["ts"].tolist(),
+                       pdf["vc"].tolist(), pdf["prev_vc"].tolist())
+            for id_, segment, t, v, prev in cols:
+                if (id_, segment) != part:
+                    part, before, past, done = (id_, segment), t, t + delay, False
+                    fewest, most = RisingEach(delay), RisingEach(delay)
+                    fewest.last = None if prev is None or prev != prev else int(prev)
+                if done:
+                    continue
+                if before > past and t > before and v > prev and fewest.pending == most.pending:
+                    found.append((id_, t, " ".join(map(str, most.pending))))
+                    done = True
+                    continue
+                if before <= past:
+                    most.last = None
+                fewest.feed(t, v)
+                most.feed(t, v)
+                before = t
+        yield pd.DataFrame(found, columns=["cut_id", "cut_ts", "due"])
+    return run
+
+
+def _with_cuts(rows: DataFrame, delay: int) -> DataFrame:
+    """``rows`` of a chained scan with ``due``, the pending deadlines, on those that begin a chunk without a gap."""
+    part = Window.partitionBy(KEY, SEG)
+    unbroken = (rows.withColumn("_pauses", F.max("_gap").over(part)).where(~F.col("_pauses"))
+                    .sortWithinPartitions(KEY, SEG, "ts", "seq")
+                    .select("id", F.col(SEG).alias("segment"), "ts", "vc", "prev_vc"))
+    # At most one row per sensor and segment.
+    cuts = F.broadcast(cut_lineage(unbroken.mapInPandas(_cut_finder(delay), CUT_SCHEMA)))
+    first_at_its_time = F.col("ts") > F.col("prev_ts")
+    return rows.join(cuts, F.col("id").eqNullSafe(F.col("cut_id")) & (F.col("ts") == F.col("cut_ts"))
+                     & first_at_its_time, "left").drop("cut_id", "cut_ts")
+
+
 EACH_SCHEMA = "id string, chunk long, fresh_entry boolean, alert_ts long, exit_fresh boolean, exit_carry boolean"
 
 
@@ -147,9 +202,11 @@ def _two_entry_runner(delay: int):
     Emits the alerts of each entering state (``fresh_entry`` true / false)
     and one summary row per chunk (``alert_ts`` null) telling, for each
     entering state, whether the chunk ends with a firing (next chunk fresh).
+    A chunk that begins without a gap has one entering state, with deadlines
+    pending (``due``); the chunk before it has their alerts.
     """
     def run(batches):
-        key, machines, out = None, None, []
+        key, machines, own, out = None, None, 0, []
 
         def close():
             if machines is None:
@@ -157,22 +214,25 @@ def _two_entry_runner(delay: int):
             exits = []
             for fresh, m in zip((True, False), machines):
                 fired = m.finish()
-                out.extend((key[0], key[1], fresh, d, None, None) for d in fired)
+                out.extend((key[0], key[1], fresh, d, None, None) for d in fired if d >= own)
                 exits.append(bool(fired))
             out.append((key[0], key[1], None, None, exits[0], exits[1]))
 
         for pdf in batches:
             cols = zip(pdf["id"].tolist(), pdf["chunk"].tolist(), pdf["ts"].tolist(),
-                       pdf["vc"].tolist(), pdf["prev_vc"].tolist())
-            for id_, chunk, t, v, prev in cols:
+                       pdf["vc"].tolist(), pdf["prev_vc"].tolist(), pdf["due"].tolist())
+            for id_, chunk, t, v, prev, due in cols:
                 if (id_, chunk) != key:
                     close()
-                    key = (id_, chunk)
-                    carried = RisingEach(delay)
-                    carried.last = None if prev is None or prev != prev else int(prev)
-                    machines = (RisingEach(delay), carried)
+                    key, own = (id_, chunk), int(t) + delay
+                    machines = (RisingEach(delay), RisingEach(delay))
+                    machines[1].last = None if prev is None or prev != prev else int(prev)
+                    if isinstance(due, str):
+                        machines[0].last = machines[1].last
+                        for m in machines:
+                            m.pending = set(map(int, due.split()))
                 for fresh, m in zip((True, False), machines):
-                    out.extend((id_, chunk, fresh, d, None, None) for d in m.feed(int(t), int(v)))
+                    out.extend((id_, chunk, fresh, d, None, None) for d in m.feed(int(t), int(v)) if d >= own)
             if len(out) >= 10_000:
                 yield _each_frame(out)
                 out = []
@@ -226,9 +286,9 @@ def _alerts_frame(ids: list, times: list) -> pd.DataFrame:
     return pd.DataFrame({"id": pd.Series(ids, dtype="object"), "alert_ts": pd.Series(times, dtype="int64")})
 
 
-def _dealt(numbered: DataFrame, chunk: Column, rows: int) -> DataFrame:
+def _dealt(numbered: DataFrame, chunk: Column, rows: int, *more: str) -> DataFrame:
     """Every chunk in one task, its rows in order."""
-    chunked = numbered.select("id", "ts", "vc", "seq", "prev_vc", chunk.alias("chunk"))
+    chunked = numbered.select("id", "ts", "vc", "seq", "prev_vc", chunk.alias("chunk"), *more)
     return spread(chunked, rows, "id", "chunk").sortWithinPartitions("id", "chunk", "ts", "seq")
 
 
@@ -246,15 +306,17 @@ def rising_alerts(readings: DataFrame, policy: str = "single", delay: int = 5000
     rising = F.col("_p").isNull() | (F.col("vc") > F.col("_p.vc"))
     gap = F.col("_p").isNotNull() & ((F.col("ts") - F.col("_p.ts")) > delay)
     step1 = (step1.withColumn("_rise", rising).withColumn("_gap", gap)
-                  .withColumn("prev_vc", F.col("_p.vc")).drop("_p"))
+                  .withColumn("prev_vc", F.col("_p.vc")).withColumn("prev_ts", F.col("_p.ts")).drop("_p"))
     if policy == "single":
         step2 = (Scan(step1, ["id"], order, segments)
                  .sum("_after_fall", (~F.col("_rise")).cast("long"), inclusive=False)
                  .sum("_gaps", F.col("_gap").cast("long")).build())
         chunk = F.coalesce(F.col("_after_fall"), F.lit(0)) + F.col("_gaps")
     elif policy == "each":
-        step2 = Scan(step1, ["id"], order, segments).sum("_chunk", F.col("_gap").cast("long")).build()
-        chunked = _dealt(step2, F.col("_chunk"), column_stats(rows, "ts")[0])
+        begins = F.col("_gap") | F.col("due").isNotNull()
+        step2 = (Scan(_with_cuts(step1, delay), ["id"], order, segments)
+                 .sum("_chunk", begins.cast("long")).build())
+        chunked = _dealt(step2, F.col("_chunk"), column_stats(rows, "ts")[0], "due")
         runs = chunked.mapInPandas(_two_entry_runner(delay), EACH_SCHEMA)
         runs = cut_lineage(runs)
         summary = runs.where(F.col("alert_ts").isNull()).select("id", "chunk", "exit_fresh", "exit_carry")

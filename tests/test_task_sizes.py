@@ -1,10 +1,13 @@
 """No task sorts more of a table than its share, even if one key has all rows."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from rivulet.operators import alerts, windows
 from rivulet.plans import customers, sensors
+from models import rising_alerts_model
 from tables import at, write_tables
 
 ROWS = 6000
@@ -49,3 +52,23 @@ def test_rows_of_one_sensor_are_dealt_to_many_tasks(small_tasks, name):
     base = write_tables(small_tasks, water_readings=[(i, "s", i * 10_000, 20 * (i % 2) + 1, at(i)) for i in range(ROWS)])
     found = JOBS[name](small_tasks, base)
     assert largest_share(found) < 1 / 3
+
+
+LEVELS = {
+    "any": lambda i, rng: rng.randrange(1000),
+    "slow": lambda i, rng: 500 + i // 40 % 9 + rng.randrange(3),
+    "flicker": lambda i, rng: i % 2,
+}
+
+
+@pytest.mark.parametrize("levels", LEVELS)
+def test_a_sensor_that_never_pauses_is_dealt_to_many_tasks(small_tasks, monkeypatch, levels):
+    deal, dealt = alerts._dealt, []
+    monkeypatch.setattr(alerts, "_dealt", lambda *args: dealt.append(deal(*args)) or dealt[0])
+    rng = random.Random(5)
+    rows = [(i, "s", i // 3 * 900, LEVELS[levels](i, rng), at(i)) for i in range(ROWS)]
+    base = write_tables(small_tasks, water_readings=rows)
+    found = alerts.rising_alerts(sensors.readings(small_tasks, base), "each")
+    assert sorted(map(tuple, found.collect())) == rising_alerts_model([(i, ts, vc, seq) for seq, i, ts, vc, _ in rows], "each")
+    if levels != "flicker":        # its alerts depend on all earlier ones
+        assert largest_share(dealt[0]) < 1 / 3
