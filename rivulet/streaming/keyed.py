payment_reconciliation: one call matches many transactions

Symptom: Matching payments and receipts spent most of its time in Python, called anew for every transaction.
Evidence: Over 360,084 rows, Python took 1,222 CPU seconds per input GB and the JVM 108. A profile showed fields looked up by name, and a state key and an output batch for each transaction.
Fix: Transactions are dealt to 4,096 groups. One call serves a group's new rows as plain tuples, and each waiting row has its own entry in the group's state map. A checkpoint written before this change cannot be resumed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1512 -> 968 s, shuffle 0.13 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.56 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6904 -> 3520 s, shuffle 0.80 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 3.25 GB, longest task 34 -> 19 s, peak JVM execution memory of a task 36 -> 38 MB; with hot keys, at 1 GB of input CPU 1584 -> 1158 s, shuffle 0.13 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 18 -> 23 s, peak JVM execution memory of a task 75 -> 84 MB.

@@ -1,10 +1,10 @@
 """Keyed streams whose state lives in Spark's state store and outlasts a stop.
 
 ``InArrivalOrder`` carries one small state per key through the key's rows as
-they arrive.  ``InEventOrder`` first holds rows back until no earlier one can
-come, and wakes up at deadlines that later rows may cancel.  A key's new rows of
-one micro-batch are sorted in memory, so the source's limit per trigger bounds
-them; everything older is in the state store.  Where one key may have a large
+they arrive, many keys at a time.  ``InEventOrder`` first holds rows back until
+no earlier one can come, and wakes up at deadlines that later rows may cancel.
+A key's new rows of one micro-batch are sorted in memory, so the source's limit
+per trigger bounds them; everything older is in the state store.  Where one key may have a large
 part of all rows, as a busy sensor has, rows come and go as frames: they are held
 as columns, and results leave in portions.
 """
@@ -28,34 +28,55 @@ from rivulet.session import ship_package
 
 
 class InArrivalOrder(StatefulProcessor):
-    """Calls ``step(kept, row)`` for a key's rows by ``seq``; it returns the new state and the rows to emit."""
+    """Calls ``step(kept, key, row)`` for a key's rows by ``seq``; it returns the new state and the rows to emit.
+
+    Keys are dealt to ``SHARES`` groups, and one call serves all new rows of a
+    group: with few rows per key, a call for each key would take longer than its
+    rows.  Every key has an entry of its own in the group's map, so that only the
+    states of keys with new rows are read and written, however many there are.
+
+    Rows hold the key, ``seq`` and what ``step`` needs.  It gets them from ``seq``
+    on, by position: looking up the fields by name would take most of the time.
+    """
 
     STATE: str
+    SHARES = 4096
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.kept = handle.getValueState("kept", self.STATE)
+        self.kept = handle.getMapState("kept", "key string", self.STATE)
 
     def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        saved = self.kept.get()
-        before = kept = None if saved is None else tuple(saved)
-        for row in sorted(rows, key=lambda r: r.seq):
-            kept, out = self.step(kept, row)
-            yield from out
-        if kept is None and before is not None:
-            self.kept.clear()
-        elif kept != before:
-            self.kept.update(kept)
+        new = defaultdict(list)
+        for who, *row, _ in rows:      # the last field is the group
+            new[who].append(tuple(row))
+        for who, arrived in new.items():
+            saved = self.kept.getValue((who,))
+            before = kept = None if saved is None else tuple(saved)
+            for row in sorted(arrived, key=itemgetter(0)):
+                kept, out = self.step(kept, who, row)
+                yield from out
+            if kept is None and before is not None:
+                self.kept.removeKey((who,))
+            elif kept != before:
+                self.kept.updateValue((who,), kept)
 
     def close(self) -> None:
         pass
 
 
-class FramesInArrivalOrder(InArrivalOrder):
-    """As ``InArrivalOrder``, with the rows in frames, for keys with very many.  Their columns hold no nulls."""
+class FramesInArrivalOrder(StatefulProcessor):
+    """Calls ``step(kept, row)`` for a key's rows by ``seq``, with the rows in frames, for keys with very many.
+
+    Their columns hold no nulls.
+    """
 
+    STATE: str
     OUTPUT: str
     AT_ONCE = 10_000
 
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.kept = handle.getValueState("kept", self.STATE)
+
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         saved = self.kept.get()
         before = kept = None if saved is None else tuple(saved)
@@ -79,21 +100,23 @@ class FramesInArrivalOrder(InArrivalOrder):
         if kept != before:
             self.kept.update(kept)
 
+    def close(self) -> None:
+        pass
+
 
 class MatchOnce(InArrivalOrder):
     """A payment and a receipt of one transaction, each used once; the latest unmatched row waits."""
 
-    STATE = "side string, seq long, order_id long, pay_channel string, event_time long"
+    STATE = "seq long, side string, order_id long, pay_channel string, event_time long"
     OUTPUT = ("tx_id string, order_id long, order_seq long, order_time long, receipt_seq long, "
               "pay_channel string, receipt_time long")
 
-    def step(self, kept, row):
-        new = (row.side, row.seq, row.order_id, row.pay_channel, row.event_time)
-        if kept is None or kept[0] == row.side:
-            return new, []
-        order, receipt = (kept, new) if row.side == "receipt" else (new, kept)
-        return None, [Row(tx_id=row.tx_id, order_id=order[2], order_seq=order[1], order_time=order[4],
-                          receipt_seq=receipt[1], pay_channel=receipt[3], receipt_time=receipt[4])]
+    def step(self, kept, tx_id, row):
+        if kept is None or kept[1] == row[1]:
+            return row, []
+        order, receipt = (kept, row) if row[1] == "receipt" else (row, kept)
+        return None, [Row(tx_id=tx_id, order_id=order[2], order_seq=order[0], order_time=order[4],
+                          receipt_seq=receipt[0], pay_channel=receipt[3], receipt_time=receipt[4])]
 
 
 class LevelJumps(FramesInArrivalOrder):
@@ -389,7 +412,7 @@ def processed(rows: DataFrame, key: str, processor: StatefulProcessor, time_mode
     # Spark also starts the processor beside the driver, where shipped packages are not seen: its code goes along.
     for module in {sys.modules[__name__], sys.modules[type(processor).__module__], *used}:
         cloudpickle.register_pickle_by_value(module)
-    if isinstance(processor, InEventOrder):
+    if isinstance(processor, (InArrivalOrder, InEventOrder)):
         share = F.pmod(F.xxhash64(key), F.lit(processor.SHARES))
         grouped = rows.withColumn("share", share).withColumn(key, F.col(key).cast("string")).groupBy("share")
     else:
@@ -402,9 +425,9 @@ def processed(rows: DataFrame, key: str, processor: StatefulProcessor, time_mode
 def reconciled(payments: DataFrame, receipts: DataFrame) -> DataFrame:
     """Matches of two streams by transaction id; rows without one are left out."""
     valid = F.col("tx_id").isNotNull() & (F.col("tx_id") != "")
-    both = (payments.where(valid).select(F.lit("order").alias("side"), "seq", "tx_id", "order_id",
+    both = (payments.where(valid).select("tx_id", "seq", F.lit("order").alias("side"), "order_id",
                                          F.lit(None).cast("string").alias("pay_channel"), "event_time")
-            .unionByName(receipts.where(valid).select(F.lit("receipt").alias("side"), "seq", "tx_id",
+            .unionByName(receipts.where(valid).select("tx_id", "seq", F.lit("receipt").alias("side"),
                                                       F.lit(None).cast("long").alias("order_id"),
                                                       "pay_channel", "event_time")))
     return processed(both, "tx_id", MatchOnce())

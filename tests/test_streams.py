@@ -63,6 +63,25 @@ def test_reconciliation_stream_survives_restart(spark):
     assert rows(jobs.appended(spark, out, wanted.columns)) == rows(wanted)
 
 
+def test_repeated_and_incomplete_payments_are_matched_once(spark):
+    # Transactions made up for the test: repeated, without an order or a channel, and without an id.
+    steps = [([(1, 2**60 + 1, "pay", "a", 10), (2, None, "pay", "a", 11), (3, 7, "pay", "", 12), (4, 8, "pay", None, 13),
+               (5, 9, "pay", "b", 14)], [(6, "c", None, 15), (7, "", "x", 15)]),
+             ([(8, 2**60 + 1, "pay", "c", 16), (9, 9, "pay", "b", 17)],
+              [(10, "a", None, 18), (11, "a", "x", 19), (12, "b", "y", None), (13, "b", "y", 20)])]
+    out, ckpt, pays, recs = (tempfile.mkdtemp() for _ in range(4))
+    for new_pays, new_recs in steps:
+        spark.createDataFrame(new_pays, ORDER_EVENTS).write.mode("append").parquet(pays)
+        spark.createDataFrame(new_recs, RECEIPT_EVENTS).write.mode("append").parquet(recs)
+        both = keyed.reconciled(spark.readStream.schema(ORDER_EVENTS).parquet(pays),
+                                spark.readStream.schema(RECEIPT_EVENTS).parquet(recs))
+        jobs.run_to_end(jobs.start(both, out, ckpt, "append"))
+    found = jobs.appended(spark, out, ["tx_id", "order_id", "order_seq", "order_time", "receipt_seq", "pay_channel",
+                                       "receipt_time"])
+    assert rows(found) == [("a", None, 2, 11, 10, None, 18), ("b", 9, 9, 17, 12, "y", None),
+                           ("c", 2**60 + 1, 8, 16, 6, None, 15)]
+
+
 @pytest.mark.parametrize("table, job, batch", [
     ("water_readings", keyed.first_of_each_level, sensors.first_of_each_level),
     ("water_readings", keyed.level_jumps, sensors.level_jump_alerts),
@@ -348,7 +367,7 @@ class Store:
 
     def getValue(self, place):
         self.asked += 1
-        return self.map[place]
+        return self.map.get(place)
 
     def updateValue(self, place, value):
         self.asked += 1
@@ -376,6 +395,18 @@ def in_event_order(processor, made, watermark):
     return [r for frame in found for r in frame.itertuples(index=False, name=None)], store
 
 
+def test_many_transactions_are_matched_in_one_call():
+    processor, store, n = keyed.MatchOnce(), Store(None), 3000
+    processor.init(store)
+    receipts = [Row(tx_id=f"t{i}", seq=n + i, side="receipt", order_id=None, pay_channel="x", event_time=2, share=0)
+                for i in range(n)]
+    payments = [Row(tx_id=f"t{i}", seq=i, side="order", order_id=i, pay_channel=None, event_time=1, share=0)
+                for i in range(n + 1)]
+    found = list(processor.handleInputRows((0,), iter(receipts + payments), None))
+    assert sorted((r.order_id, r.order_seq, r.receipt_seq) for r in found) == [(i, i, n + i) for i in range(n)]
+    assert store.map == {(f"t{n}",): (n, "order", n, None, 1)}
+
+
 def order_rows(orders, second):
     """Each order is created at its number's second and has a second event of the given kind 10 s later."""
     for i in range(orders):
