cumulative_level_sum: readings are shuffled once

Symptom: The cumulative level per sensor shuffled several times as much as it read.
Evidence: Over 4 million readings it shuffled 325 MB. The levels were first summed per sensor and time, which was computed again for the row count, the quantiles and a saved copy; the readings were then shuffled once more to join them.
Fix: The running sum takes the readings as they are. Its window includes all rows of the same time, so they share one value without the sums before it and the join after it.
Effect: at 1 GB of input CPU 928 -> 342 s, shuffle 3.53 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 0.97 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 369 -> 118 MB; at 6 GB of input CPU 4461 -> 1231 s, shuffle 25.10 -> 4.08 GB, spill 0.00 -> 0.00 GB, read 6.48 -> 5.82 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 604 -> 537 MB; with hot keys, at 1 GB of input CPU 863 -> 363 s, shuffle 3.56 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.96 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 369 -> 201 MB.

@@ -24,10 +24,13 @@ def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
-                out: str, segments: int | None = None) -> DataFrame:
-    """Sum of ``value`` so far per key, as bigint (nulls skipped)."""
+                out: str, segments: int | None = None, peers: bool = False) -> DataFrame:
+    """Sum of ``value`` so far per key, as bigint (nulls skipped).
+
+    With ``peers``, rows that are equal in ``order`` share the sum after the last of them.
+    """
     expr = F.col(value).cast("long")
-    return Scan(df, list(keys), list(order), segments).sum(out, expr).build()
+    return Scan(df, list(keys), list(order), segments).sum(out, expr, peers=peers).build()
 
 
 def running_avg(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,

@@ -134,6 +134,7 @@ class _Spec:
     kind: str
     expr: Column | None
     inclusive: bool = True
+    peers: bool = False
 
 
 @dataclass
@@ -142,7 +143,7 @@ class Scan:
 
     ``order[0]`` must be numeric: it drives the segments.  Rows with equal
     ``order`` values are not ordered further, so callers pass a unique tail
-    such as ``seq``.
+    such as ``seq``, or ask for a sum that such rows share.
     """
 
     df: DataFrame
@@ -152,8 +153,9 @@ class Scan:
     specs: list[_Spec] = field(default_factory=list)
 
     # -- requests ---------------------------------------------------------
-    def sum(self, name: str, expr: Column, inclusive: bool = True) -> "Scan":
-        self.specs.append(_Spec(name, "sum", expr, inclusive))
+    def sum(self, name: str, expr: Column, inclusive: bool = True, peers: bool = False) -> "Scan":
+        """Running sum; with ``peers`` it includes all rows that are equal in ``order``, so they share one value."""
+        self.specs.append(_Spec(name, "sum", expr, inclusive, peers))
         return self
 
     def count(self, name: str, inclusive: bool = True) -> "Scan":
@@ -307,6 +309,8 @@ class Scan:
 
     def _local(self, s: _Spec, local: Window, carried: bool) -> Column:
         run = local.rowsBetween(Window.unboundedPreceding, 0 if s.inclusive else -1)
+        if s.peers:
+            run = local.rangeBetween(Window.unboundedPreceding, Window.currentRow)
         carry = F.col(f"_carry_{self.specs.index(s)}") if carried else None
         if s.kind in ("sum", "count"):
             mine = F.sum(s.expr).over(run)

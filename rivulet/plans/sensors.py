@@ -14,7 +14,6 @@ from rivulet.functions.text import java_string
 from rivulet.operators import alerts, lateness, patterns, running, windows
 from rivulet.operators.joins import label_by_latest_control
 from rivulet.operators.routing import add_route, partition_by_key, rebalance, write_routes
-from rivulet.operators.scan import column_stats, spread
 from rivulet.operators.timers import timer_notices
 from rivulet.operators.topk import top_n_labelled
 from rivulet.session import fresh_path
@@ -245,14 +244,10 @@ def sum_by_id_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
 def cumulative_level_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cumulative level per sensor in event-time order; equal times share one value.
 
-    Rows are first summed per (sensor, ts), the running sum runs over those
-    (a range frame), and each reading picks up the value of its ts.
+    Readings without a sensor or time have no place in that order and are left out.
     """
-    r = readings(spark, base_dir).select("seq", "id", "ts", "vc")
-    per_ts = r.groupBy("id", "ts").agg(F.sum(F.col("vc").cast("long")).alias("_s"))
-    cum = running.running_sum(per_ts, ["id"], ["ts"], "_s", "cum_sum").drop("_s")
-    return (spread(r, column_stats(r, "seq")[0], "id", "ts").join(cum, ["id", "ts"])
-            .select("seq", "id", "ts", "cum_sum"))
+    r = readings(spark, base_dir).select("seq", "id", "ts", "vc").where("id is not null and ts is not null")
+    return running.running_sum(r, ["id"], ["ts"], "vc", "cum_sum", peers=True).select("seq", "id", "ts", "cum_sum")
 
 
 def top2_levels(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -40,6 +40,16 @@ def test_cumulative_sum_shares_equal_times(spark):
     assert got == [30, 30, 35]
 
 
+def test_cumulative_sum_of_missing_levels_and_repeated_readings(spark):
+    # Readings made up for the test: without a level, sensor or time, and one that comes twice.
+    rows = [(1, "a", 5, None, at(0)), (2, "a", 7, 3, at(1)), (3, "a", 7, None, at(2)), (4, "a", 6, None, at(3)),
+            (5, "a", 9, 4, at(4)), (5, "a", 9, 4, at(4)), (6, None, 1, 8, at(5)), (7, "a", None, 8, at(6)),
+            (8, "A", 8, 2**31 - 1, at(7)), (9, "A", 9, 2**31 - 1, at(8)), (10, "b", 9, None, at(9))]
+    base = write_tables(spark, water_readings=rows)
+    got = [(r.seq, r.cum_sum) for r in sensors.cumulative_level_sum(spark, base).orderBy("seq").collect()]
+    assert got == [(1, None), (2, 3), (3, 3), (4, None), (5, 11), (5, 11), (8, 2**31 - 1), (9, 2**32 - 2), (10, None)]
+
+
 def test_running_top3(spark):
     base = write_tables(spark, water_readings=readings([(1, 5), (2, 9), (3, 9), (4, 1), (5, 7)]))
     got = [r.top3 for r in sensors.running_top3_levels(spark, base).orderBy("seq").collect()]

@@ -52,6 +52,13 @@ def test_global_scans_keep_raw_rows_partitioned(segmented, job):
     assert "Exchange hashpartitioning(_seg" in text, text
 
 
+def test_cumulative_sum_shuffles_readings_once(spark):
+    text = plan(sensors.cumulative_level_sum(spark, BASE))
+    # One shuffle of the readings, the others of one row per sensor and segment.
+    assert "Exchange hashpartitioning(ts" not in text and "Exchange hashpartitioning(id" not in text, text
+    assert text.count("REPARTITION_BY_COL") == 1 and text.count("Exchange") <= 4, text
+
+
 def test_csv_messages_keep_spaces_in_ids(spark):
     from rivulet.sinks.topics import csv_messages
 
