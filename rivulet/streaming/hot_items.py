@@ -1,7 +1,7 @@
 """The most viewed items of the last hour, kept up to date by a stream.
 
 Spark's state store holds the views per window and item.  Each micro-batch
-ranks the items whose counts it changed together with the list before it:
+ranks the items that it has new views of together with the list before it:
 counts only grow, so no other item can enter a list.
 """
 
@@ -20,10 +20,23 @@ LIST_DDL = "window_start bigint, place int, item_id bigint, views bigint, batch_
 
 
 def views_per_window(behavior: DataFrame) -> DataFrame:
-    """Updating page views per hour window (a new one every five minutes) and item."""
-    return (behavior.where(F.col("behavior") == "pv")
-            .select(F.explode(window_starts(F.col("ts"), HOUR, RENEWED)).alias("window_start"), "item_id")
-            .groupBy("window_start", "item_id").agg(F.count(F.lit(1)).alias("views")))
+    """Updating page views per hour window (a new one every five minutes) and item.
+
+    A view lies in twelve windows, but these start in only two clock hours.  The
+    windows of a clock hour are counted side by side in one row per item, and
+    become rows of their own after the counts have been shuffled and kept.
+    """
+    ts, hour = F.col("ts"), F.col("hour")
+    starts = {f"views_{after}": hour + after for after in range(0, HOUR, RENEWED)}
+    counted = [F.count_if((ts >= start) & (ts < start + HOUR)).alias(name) for name, start in starts.items()]
+    # A view without a time is in no known window.  It counts for as many unknown ones, half of them in either hour.
+    starts["views_unknown"] = F.lit(None).cast("long")
+    counted.append((F.count_if(ts.isNull()) * (HOUR // RENEWED // 2)).alias("views_unknown"))
+    counts = (behavior.where(F.col("behavior") == "pv")
+              .select(F.explode(window_starts(ts, 2 * HOUR, HOUR)).alias("hour"), "ts", "item_id")
+              .groupBy("hour", "item_id").agg(*counted))
+    windows = F.array(*[F.struct(start.alias("window_start"), F.col(name).alias("views")) for name, start in starts.items()])
+    return counts.select("item_id", F.inline(windows)).where("views > 0").select("window_start", "item_id", "views")
 
 
 def latest_lists(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
