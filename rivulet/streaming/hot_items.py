@@ -49,18 +49,30 @@ def latest_lists(spark: SparkSession, out_dir: str, before: int | None = None) -
             .select("window_start", "place", "item_id", "views"))
 
 
+def _lists(items: DataFrame) -> DataFrame:
+    """The most viewed items of every window, with their places."""
+    order = Window.partitionBy("window_start").orderBy(F.desc("views"), "item_id")
+    return items.withColumn("place", F.row_number().over(order)).where(F.col("place") <= PLACES)
+
+
 def list_writer(out_dir: str) -> Callable[[DataFrame, int], None]:
     """Writes the lists that a micro-batch changes to its own folder; a repeated batch replaces it."""
+    def save(lists: DataFrame, batch_id: int) -> None:
+        lists.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+
     def write(changed: DataFrame, batch_id: int) -> None:
-        items = changed.select("window_start", "item_id", "views")
-        if batch_id > 0:
-            before = latest_lists(changed.sparkSession, out_dir, batch_id).drop("place")
-            touched = items.select("window_start").distinct()
-            items = (items.unionByName(before.join(touched, "window_start", "left_semi"))
-                     .groupBy("window_start", "item_id").agg(F.max("views").alias("views")))
-        order = Window.partitionBy("window_start").orderBy(F.desc("views"), "item_id")
-        (items.withColumn("place", F.row_number().over(order)).where(F.col("place") <= PLACES)
-         .write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}"))
+        new = _lists(changed.select("window_start", "item_id", "views"))
+        if batch_id == 0:
+            save(new, batch_id)
+            return
+        # Only the first of the changed items can enter a list, so just these few meet the lists before.
+        new.persist()      # used twice, and the state is to be read and written once
+        try:
+            before = latest_lists(changed.sparkSession, out_dir, batch_id).join(new, "window_start", "left_semi")
+            both = new.unionByName(before).groupBy("window_start", "item_id").agg(F.max("views").alias("views"))
+            save(_lists(both), batch_id)
+        finally:
+            new.unpersist()
     return write
 
 

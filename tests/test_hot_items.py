@@ -1,6 +1,8 @@
 """The live item lists are the same however the stream is cut, and a repeated batch changes nothing."""
 
+import random
 import tempfile
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -43,6 +45,24 @@ def test_a_repeated_batch_replaces_its_lists(spark):
     assert rows(latest_lists(spark, out)) == [(0, 1, 1, 5), (0, 2, 2, 4), (0, 3, 4, 4)]
 
 
+def test_lists_hold_the_most_viewed_items_after_every_batch(spark):
+    out, rng, views = tempfile.mkdtemp(prefix="rivulet-case-"), random.Random(3), Counter()
+    write = list_writer(out)
+    for batch in range(5):
+        seen = Counter((rng.choice([0, 300, 600]), rng.randrange(9)) for _ in range(12))
+        views += seen
+        made = [(*key, views[key]) for key in seen]
+        read = spark.sparkContext.accumulator(0)
+        counted = spark.sparkContext.parallelize(made, 2).map(lambda row, read=read: read.add(1) or row)
+        write(spark.createDataFrame(counted, "window_start long, item_id long, views long"), batch)
+        assert read.value == len(made)      # each batch is computed once
+        wanted = []
+        for start in sorted({start for start, _ in views}):
+            items = sorted((-n, item) for (at, item), n in views.items() if at == start)
+            wanted += [(start, place, item, -n) for place, (n, item) in enumerate(items[:3], 1)]
+        assert rows(latest_lists(spark, out)) == wanted
+
+
 def behavior(spark, *views):
     """Page views of (item, time)."""
     made = [(i, 1, item, 1, "pv", ts) for i, (item, ts) in enumerate(views)]
